@@ -41,12 +41,14 @@ def group_mode_table(
     mode_col: str = "mode",
     count_col: str = "mode_count",
     rows_col: str | None = "group_rows",
+    missing_col: str | None = None,
     keep_without_mode: bool = False,
 ) -> DataFrame:
     """One row per group: its most frequent non-null ``target`` and that count.
 
     ``rows_col`` (when given) counts all rows of the group, null targets
-    included.  Groups whose targets are all null are dropped unless
+    included; ``missing_col`` (when given) counts the rows whose target is
+    null.  Groups whose targets are all null are dropped unless
     ``keep_without_mode``, in which case their mode and count are null.
     """
     keys = _keys(group)
@@ -57,12 +59,13 @@ def group_mode_table(
     aggs = [best.alias("_best")]
     if rows_col:
         aggs.append(F.sum("count").alias(rows_col))
+    if missing_col:
+        aggs.append(F.sum(F.when(F.col(target).isNull(), F.col("count")).otherwise(0)).alias(missing_col))
     out = pairs.groupBy(*keys).agg(*aggs)
     if not keep_without_mode:
         out = out.filter(F.col("_best").isNotNull())
     cols = [*keys, F.col("_best.v").alias(mode_col), (-F.col("_best.neg")).alias(count_col)]
-    if rows_col:
-        cols.append(F.col(rows_col))
+    cols += [F.col(c) for c in (rows_col, missing_col) if c]
     return out.select(*cols)
 
 
@@ -77,9 +80,10 @@ def group_modes_table(
     keys = _keys(group)
     pairs = value_pair_counts(df.filter(F.col(target).isNotNull()), keys, target)
     best = pairs.groupBy(*keys).agg(F.max("count").alias("_max"))
-    cond = [pairs[k].eqNullSafe(best[k]) for k in keys] + [pairs["count"] == best["_max"]]
-    joined = pairs.join(broadcast_if_small(best), cond, "inner")
-    return joined.select(*[pairs[k] for k in keys], pairs[target], pairs["count"].alias(count_col))
+    joined = join_group_table(pairs, best, keys, how="inner")
+    return joined.filter(F.col("count") == F.col("_max")).select(
+        *keys, target, F.col("count").alias(count_col)
+    )
 
 
 def join_group_table(
