@@ -27,7 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scrubline.session import broadcast_if_small, materialize
+from scrubline.session import materialize
 
 # Largest number of copies one task expands at once.
 EXPAND_CHUNK = 1 << 20
@@ -55,7 +55,7 @@ def number_runs(
     totals = runs.groupBy(*bnames).agg(F.sum("_n").alias("_bn"))
     prefix = Window.orderBy(*bnames).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = totals.select(*bnames, (F.sum("_bn").over(prefix) - F.col("_bn") + F.lit(start)).alias("_boff"))
-    offsets = broadcast_if_small(offsets)
+    # One row per block; adaptive execution broadcasts it on its measured size.
 
     inner = Window.partitionBy(*bnames).orderBy(*total_order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -116,3 +116,39 @@ def block_bits(n_rows: int, target: int = 1 << 16) -> int:
     while bits < 20 and (n_rows >> bits) > target:
         bits += 1
     return bits
+
+
+def running_scan(
+    df: DataFrame,
+    key: str,
+    order: str,
+    value: str,
+    out: str,
+    how: str = "sum",
+    inclusive: bool = False,
+    width: int = 1 << 16,
+) -> DataFrame:
+    """Running sum or max of ``value`` within each ``key``, in ``order`` order.
+
+    ``order`` must be an integer position (a line number).  The scan is split
+    into blocks of ``width`` positions: block totals are scanned on the small
+    table of blocks and carried into a window over each block, so no task
+    holds more than one block even when one key holds most rows.
+    ``inclusive`` includes the current row; the exclusive sum of the first
+    row is 0 and the exclusive max is null.
+    """
+    agg = {"sum": F.sum, "max": F.max}[how]
+    d = df.withColumn("_blk", F.floor(F.col(order) / width))
+    totals = d.groupBy(key, "_blk").agg(agg(value).alias("_bv"))
+    earlier = Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per block: adaptive execution broadcasts it on its measured size.
+    carry = totals.select(key, "_blk", agg("_bv").over(earlier).alias("_carry"))
+    upto = Window.partitionBy(key, "_blk").orderBy(order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow if inclusive else -1
+    )
+    local = d.withColumn("_loc", agg(value).over(upto)).join(carry, [key, "_blk"], "inner")
+    if how == "sum":
+        combined = F.coalesce(F.col("_carry"), F.lit(0)) + F.coalesce(F.col("_loc"), F.lit(0))
+    else:
+        combined = F.greatest(F.col("_carry"), F.col("_loc"))
+    return local.withColumn(out, combined).drop("_blk", "_carry", "_loc")
