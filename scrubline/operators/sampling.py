@@ -17,6 +17,8 @@ independent pseudo-random draw.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from decimal import Decimal
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
@@ -45,36 +47,52 @@ def exact_sample(
     fraction: float = DEFAULT_FRACTION,
     seed: int = DEFAULT_SEED,
     id_col: str = "row_id",
+    group_cols: Sequence[str] = (),
 ) -> DataFrame:
     """Exactly ``round(fraction * N)`` rows of ``numbered``, a seeded uniform choice.
 
-    ``numbered`` must carry distinct ids in ``id_col``.  Its columns are
-    returned unchanged.
+    With ``group_cols`` each group gets its own quota, ``round(fraction *
+    N_group)``, as if it were sampled alone.  ``numbered`` must carry ids in
+    ``id_col`` that are distinct within a group.  Columns are returned
+    unchanged.
+
+    The cut is found on a histogram of hash prefixes per group (a table of
+    at most groups x 2^bits rows); whole buckets below the cut are kept and
+    only the rows of each group's cut bucket are ranked.
     """
     cols = numbered.columns
+    groups = list(group_cols)
     n_rows = numbered.count()
-    k = sample_size(n_rows, fraction)
     bits = block_bits(n_rows, target=1 << 12)
     hashed = numbered.withColumn("_h", row_hash(seed, id_col)).withColumn("_bucket", hash_block(F.col("_h"), bits))
-
-    hist = hashed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hist = materialize(hist.withColumn("_below", F.sum("_cnt").over(before) - F.col("_cnt")))
-    # The one bucket in which the cut falls (none when k is 0).
-    cut = hist.filter((F.col("_below") < k) & (F.col("_below") + F.col("_cnt") >= k)).collect()
-    if k == 0 or not cut:
-        return numbered.limit(0)
-    cut_bucket, need = cut[0]["_bucket"], k - cut[0]["_below"]
-
-    whole = hashed.filter(F.col("_bucket") < cut_bucket)
-    rank = Window.partitionBy("_bucket").orderBy("_h", id_col)
+    if not groups:
+        hashed, groups = hashed.withColumn("_all", F.lit(0)), ["_all"]
+
+    hist = hashed.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
+    before = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_group = Window.partitionBy(*groups)
+    quota = F.bround(F.sum("_cnt").over(whole_group).cast("decimal(38,0)") * F.lit(Decimal(str(fraction))), 0)
+    hist = hist.select(
+        *groups, "_bucket", "_cnt",
+        (F.sum("_cnt").over(before) - F.col("_cnt")).alias("_below"),
+        quota.cast("bigint").alias("_k"),
+    )
+    # Per group: the bucket in which its cut falls, and how many rows of it to keep.
+    cuts = materialize(
+        hist.filter((F.col("_below") < F.col("_k")) & (F.col("_below") + F.col("_cnt") >= F.col("_k"))).select(
+            *groups, F.col("_bucket").alias("_cut"), (F.col("_k") - F.col("_below")).alias("_need")
+        )
+    )
+    # One row per group; adaptive execution broadcasts it on its measured size.
+    marked = hashed.join(cuts, groups, "inner")
+    whole = marked.filter(F.col("_bucket") < F.col("_cut"))
+    rank = Window.partitionBy(*groups, "_bucket").orderBy("_h", id_col)
     edge = (
-        hashed.filter(F.col("_bucket") == cut_bucket)
+        marked.filter(F.col("_bucket") == F.col("_cut"))
         .withColumn("_r", F.row_number().over(rank))
-        .filter(F.col("_r") <= need)
-        .drop("_r")
+        .filter(F.col("_r") <= F.col("_need"))
     )
-    return whole.unionByName(edge).select(*cols)
+    return whole.select(*cols).unionByName(edge.select(*cols))
 
 
 def bernoulli_sample(

@@ -56,3 +56,10 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     if df.count() <= limit:
         return F.broadcast(df)
     return df
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder name under the session's shared checkpoint folder."""
+    import uuid
+
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
