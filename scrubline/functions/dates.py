@@ -3,9 +3,10 @@
 Outcome times are written ``M/d/yyyy h:mm:ss a`` (month, day and hour with
 one or two digits, 12-hour clock with AM or PM) and birth dates ``M/d/yyyy``.
 Both are read as local wall-clock times without a time zone, so no
-daylight-saving shift can move them.  Parsing is built from a shape check,
-``split`` and ``try_make_timestamp_ntz``: all JVM expressions, independent of
-the session time zone.
+daylight-saving shift can move them.  A shape check and one rewrite into
+ISO order feed a cast to ``timestamp_ntz`` (null for dates that do not
+exist, such as 02/30): JVM expressions, each evaluated
+once per value, independent of the session time zone.
 
 ``try_parse_*`` return null for text that does not fit or names no real
 date; ``parse_*`` fail the job on such text, as a strict reader would.
@@ -22,67 +23,50 @@ from scrubline.functions.nulls import _col, null_if_token
 DATETIME_PATTERN = "M/d/yyyy h:mm:ss a"
 DATE_PATTERN = "M/d/yyyy"
 
-_DATETIME_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}:[0-9]{2} (AM|PM)$"
-_DATE_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+# Whole-text shapes; the groups feed the rewrite into ISO form.  The hour of
+# the 12-hour clock is 1 to 12, minutes and seconds 00 to 59.
+_DATETIME_SHAPE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) (0?[1-9]|1[0-2]):([0-5][0-9]):([0-5][0-9]) (AM|PM)$"
+_DATE_SHAPE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 _ISO_DATETIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 _ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
-def _int(parts: Column, i: int) -> Column:
-    return F.get(parts, i).cast("int")
-
-
-def _make(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Column) -> Column:
-    # Seconds of 60 would roll over into the next minute; reject them instead.
-    ok = (mi < 60) & (s < 60) & (h < 24)
-    return F.when(ok, F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
-
-
 def try_parse_timestamp(c: str | Column, day_first: bool = False) -> Column:
     """``M/d/yyyy h:mm:ss a`` (or ``d/M/...`` when ``day_first``) as timestamp_ntz, else null."""
     c = _col(c)
-    p = F.split(c, "[/ :]")
-    mo, d = (_int(p, 1), _int(p, 0)) if day_first else (_int(p, 0), _int(p, 1))
-    h12 = _int(p, 3)
-    hour = F.pmod(h12, F.lit(12)) + F.when(F.get(p, 6) == "PM", 12).otherwise(0)
-    valid = c.rlike(_DATETIME_SHAPE) & (h12 >= 1) & (h12 <= 12)
-    return F.when(valid, _make(_int(p, 2), mo, d, hour, _int(p, 4), _int(p, 5)))
+    iso = F.regexp_replace(c, _DATETIME_SHAPE, "$3-$2-$1 $4:$5:$6" if day_first else "$3-$1-$2 $4:$5:$6")
+    # The rewrite changes every text of the right shape and nothing else.
+    clock = F.when(iso != c, iso.try_cast("timestamp_ntz"))
+    # 12 AM is hour 0 and 1 PM to 11 PM are hours 13 to 23.
+    hour = F.substring_index(F.substring_index(iso, " ", -1), ":", 1)
+    shift = F.when(c.endswith(" PM"), 12).otherwise(0) - F.when(hour.isin("12"), 12).otherwise(0)
+    return clock + F.make_dt_interval(hours=shift)
 
 
 def try_parse_date(c: str | Column, day_first: bool = False) -> Column:
     """``M/d/yyyy`` (or ``d/M/yyyy``) as timestamp_ntz at midnight, else null."""
     c = _col(c)
-    p = F.split(c, "/")
-    mo, d = (_int(p, 1), _int(p, 0)) if day_first else (_int(p, 0), _int(p, 1))
-    zero = F.lit(0)
-    return F.when(c.rlike(_DATE_SHAPE), _make(_int(p, 2), mo, d, zero, zero, zero))
+    iso = F.regexp_replace(c, _DATE_SHAPE, "$3-$2-$1" if day_first else "$3-$1-$2")
+    return F.when(iso != c, iso.try_cast("timestamp_ntz"))
 
 
 def try_parse_iso_timestamp(c: str | Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` as timestamp_ntz, else null."""
     c = _col(c)
-    p = F.split(c, "[- :]")
-    return F.when(
-        c.rlike(_ISO_DATETIME_SHAPE),
-        _make(_int(p, 0), _int(p, 1), _int(p, 2), _int(p, 3), _int(p, 4), _int(p, 5)),
-    )
+    return F.when(c.rlike(_ISO_DATETIME_SHAPE), c.try_cast("timestamp_ntz"))
 
 
 def try_parse_iso_date(c: str | Column) -> Column:
     """``yyyy-MM-dd`` as timestamp_ntz at midnight, else null."""
     c = _col(c)
-    p = F.split(c, "-")
-    zero = F.lit(0)
-    return F.when(
-        c.rlike(_ISO_DATE_SHAPE), _make(_int(p, 0), _int(p, 1), _int(p, 2), zero, zero, zero)
-    )
+    return F.when(c.rlike(_ISO_DATE_SHAPE), c.try_cast("timestamp_ntz"))
 
 
 def _strict(c: Column, parsed: Column, what: str) -> Column:
-    return F.when(
-        c.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit(f"cannot parse {what} '"), c, F.lit("'"))),
-    ).otherwise(parsed)
+    # coalesce evaluates the parse once and reaches the error only for a
+    # present value that did not parse.
+    failure = F.raise_error(F.concat(F.lit(f"cannot parse {what} '"), c, F.lit("'")))
+    return F.coalesce(parsed, F.when(c.isNotNull(), failure))
 
 
 def parse_timestamp(c: str | Column) -> Column:
