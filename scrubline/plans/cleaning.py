@@ -86,18 +86,21 @@ def fill_from_type_mode(
     group_keys: Sequence[str] = (),
     fill_scope: str = "all",
     missing_subtype: str = UNKNOWN,
+    modes: DataFrame | None = None,
 ) -> DataFrame:
     """Fill nulls from the type's subtype mode, then a null subtype with ``missing_subtype``.
 
     ``df`` must already hold nulls for missing values.  The modes are a
     small table (one row per type, or per file and type) joined back on the
     records: broadcast when its size is proven small, a shuffle join with
-    adaptive skew splitting otherwise.
+    adaptive skew splitting otherwise.  ``modes`` (keys and ``_mode``) may be
+    given instead, for example modes learned from earlier data.
     """
     if fill_scope not in ("all", "target"):
         raise ValueError("fill_scope must be 'all' or 'target'")
     keys = [*group_keys, TYPE]
-    modes = type_modes(df, group_keys)
+    if modes is None:
+        modes = type_modes(df, group_keys)
     targets = _string_columns(df, exclude=keys) if fill_scope == "all" else [SUBTYPE]
     joined = join_group_table(df, modes, keys)
     filled = joined.withColumns({c: F.coalesce(F.col(c), F.col("_mode")) for c in targets})
