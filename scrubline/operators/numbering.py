@@ -38,19 +38,31 @@ def number_runs(
     order_cols: Sequence[str],
     block_cols: Sequence[Column],
     start: int = 0,
+    unique: bool = False,
 ) -> DataFrame:
     """Collapse identical rows into runs and give each run its first number.
 
     Returns the columns of ``df`` plus ``_start`` (first number of the run)
     and ``_n`` (its copy count), checkpointed.  ``block_cols`` must be
     expressions over ``df`` that never decrease along ``order_cols``.
+    ``unique`` promises that no two rows share their ``order_cols`` values;
+    the collapse is then skipped and every row is a run of one.
     """
     cols = df.columns
-    total_order = [*order_cols, *[c for c in cols if c not in order_cols]]
     blocks = [b.alias(f"_b{i}") for i, b in enumerate(block_cols)]
     bnames = [f"_b{i}" for i in range(len(blocks))]
 
-    runs = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).select(*cols, "_n", *blocks)
+    # Runs that tie on ``order_cols`` are ordered by a hash of the whole row:
+    # one long to sort instead of every column.  The runs table is
+    # checkpointed, so whatever order it fixes is the one every reader sees.
+    if unique:
+        runs = df.select(*cols, F.lit(1).cast("bigint").alias("_n"), *blocks)
+        total_order = list(order_cols)
+    else:
+        runs = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).select(
+            *cols, "_n", *blocks, F.xxhash64(*cols).alias("_tie")
+        )
+        total_order = [*order_cols, "_tie"]
 
     totals = runs.groupBy(*bnames).agg(F.sum("_n").alias("_bn"))
     prefix = Window.orderBy(*bnames).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -96,13 +108,15 @@ def dense_number(
     block_cols: Sequence[Column],
     id_col: str,
     start: int = 0,
+    unique: bool = False,
 ) -> DataFrame:
     """Number every row of ``df`` ``start .. start + N - 1`` in ``order_cols`` order.
 
     Rows equal in every column are interchangeable and get consecutive
-    numbers.  See the module notes for how the work is spread.
+    numbers.  ``unique`` promises distinct ``order_cols`` (no copies to
+    collapse).  See the module notes for how the work is spread.
     """
-    return expand_runs(number_runs(df, order_cols, block_cols, start), id_col)
+    return expand_runs(number_runs(df, order_cols, block_cols, start, unique), id_col)
 
 
 def hash_block(h: Column, bits: int) -> Column:

@@ -34,14 +34,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint folder and cut its lineage.
+    """Write ``df`` as a parquet table in the shared checkpoint folder and read it back.
 
-    Used for small derived tables (modes, offsets, histograms) that are read
-    more than once and must not change between reads, even when an executor
-    is lost and a stage is recomputed.
+    Used for derived tables that are read more than once and must not
+    change between reads, even when an executor is lost and a stage is
+    recomputed.  Writing a table computes ``df`` once (an RDD checkpoint of
+    an uncached frame computes it twice), cuts the lineage, and gives the
+    planner the table's real size.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "stage")
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

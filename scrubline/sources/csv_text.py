@@ -127,7 +127,11 @@ def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         *[F.get(F.col("fields"), F.array_position("header", F.lit(c)).cast("int") - 1).alias(c) for c in EXPORT_COLUMNS],
     )
     numbered = dense_number(
-        mapped, ["file_id", "first_line_no"], [F.col("file_id"), F.floor(F.col("first_line_no") / 65536)], "_g"
+        mapped,
+        ["file_id", "first_line_no"],
+        [F.col("file_id"), F.floor(F.col("first_line_no") / 65536)],
+        "_g",
+        unique=True,
     )
     first = numbered.groupBy("file_id").agg(F.min("_g").alias("_g0"))
     records = numbered.join(first, "file_id").select(
