@@ -478,3 +478,80 @@ SELECT f.file_id, f.file_uri, f.received_at, records, distinct_records, first_ou
   unknown_types, missing_subtypes
 FROM export_files f JOIN s USING (file_id)
 """
+
+_DT_SHAPE = r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) (0?[1-9]|1[0-2]):([0-5][0-9]):([0-5][0-9]) (AM|PM)"
+_D_SHAPE = r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})"
+
+# (column, format, candidate index, DuckDB test that the value parses).
+_FORMAT_TESTS = (
+    ("datetime", "M/d/yyyy h:mm:ss a", 0,
+     f"regexp_full_match(datetime, '{_DT_SHAPE}') AND try_strptime(datetime, '%m/%d/%Y %I:%M:%S %p') IS NOT NULL"),
+    ("datetime", "d/M/yyyy h:mm:ss a", 1,
+     f"regexp_full_match(datetime, '{_DT_SHAPE}') AND try_strptime(datetime, '%d/%m/%Y %I:%M:%S %p') IS NOT NULL"),
+    ("datetime", "yyyy-MM-dd HH:mm:ss", 2,
+     "regexp_full_match(datetime, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
+     "AND try_strptime(datetime, '%Y-%m-%d %H:%M:%S') IS NOT NULL"),
+    ("date_of_birth", "M/d/yyyy", 0,
+     f"regexp_full_match(date_of_birth, '{_D_SHAPE}') AND try_strptime(date_of_birth, '%m/%d/%Y') IS NOT NULL"),
+    ("date_of_birth", "d/M/yyyy", 1,
+     f"regexp_full_match(date_of_birth, '{_D_SHAPE}') AND try_strptime(date_of_birth, '%d/%m/%Y') IS NOT NULL"),
+    ("date_of_birth", "yyyy-MM-dd", 2,
+     "regexp_full_match(date_of_birth, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+     "AND try_strptime(date_of_birth, '%Y-%m-%d') IS NOT NULL"),
+)
+
+
+def _format_scores_sql(keys: str) -> str:
+    select_keys = f"{keys}, " if keys else ""
+    group = f" GROUP BY {keys}" if keys else ""
+    return " UNION ALL ".join(
+        f"SELECT {select_keys}'{col}' AS column_name, '{fmt}' AS format, {i} AS candidate, "
+        f"count(*) FILTER (WHERE {test}) AS parsed, count({col}) AS non_missing FROM n{group}"
+        for col, fmt, i, test in _FORMAT_TESTS
+    )
+
+
+DETECT_DATETIME_FORMAT_SQL = f"""
+WITH n AS ({NULLED_OUTCOMES}), s AS ({_format_scores_sql("")})
+SELECT column_name, format, parsed, non_missing,
+  row_number() OVER (PARTITION BY column_name ORDER BY parsed DESC, candidate) = 1 AS chosen
+FROM s
+"""
+
+DETECT_DATETIME_FORMAT_PER_FILE_SQL = f"""
+WITH n AS ({NULLED_OUTCOMES}), s AS ({_format_scores_sql("file_id")})
+SELECT file_id, column_name, format, parsed, non_missing FROM s
+QUALIFY row_number() OVER (PARTITION BY file_id, column_name ORDER BY parsed DESC, candidate) = 1
+"""
+
+CSV_INFER_SCHEMA_SQL = f"""
+WITH n AS ({NULLED_OUTCOMES})
+""" + " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name,
+  CASE WHEN count({c}) = 0 THEN 'double'
+       WHEN count(*) FILTER (WHERE {c} IS NOT NULL AND NOT (regexp_full_match({c}, '[+-]?[0-9]+')
+            AND TRY_CAST({c} AS BIGINT) IS NOT NULL)) = 0 THEN 'bigint'
+       WHEN count(*) FILTER (WHERE {c} IS NOT NULL AND NOT regexp_full_match({c},
+            '[+-]?(([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?|[iI][nN][fF]([iI][nN][iI][tT][yY])?)')) = 0 THEN 'double'
+       WHEN count(*) FILTER (WHERE {c} IS NOT NULL
+            AND {c} NOT IN ('True', 'False', 'TRUE', 'FALSE', 'true', 'false')) = 0 THEN 'boolean'
+       ELSE 'string' END AS inferred_type,
+  count({c}) AS non_null
+FROM n"""
+    for c in EXPORT_COLUMNS
+)
+
+NAME_CLEANING_AUDIT_SQL = f"""
+WITH c AS (
+  SELECT name, {nulled('name')} IS NULL AS missing,
+    regexp_replace(name, '[^a-zA-Z0-9]', '', 'g') AS cleaned
+  FROM outcome_rows
+)
+SELECT CASE WHEN missing THEN 'missing'
+            WHEN cleaned = '' THEN 'emptied'
+            WHEN cleaned = name THEN 'unchanged'
+            WHEN regexp_matches(regexp_replace(name, '[\\x00-\\x7F]', '', 'g'), '[\\p{{L}}\\p{{Nd}}]') THEN 'non_ascii_lost'
+            ELSE 'changed' END AS kind,
+  count(*) AS records
+FROM c GROUP BY 1
+"""
