@@ -67,7 +67,7 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     """Physical lines (file_id, line_no, line) to logical records (file_id, first_line_no, text)."""
     once = lines.dropDuplicates(["file_id", "line_no"])
     text = F.regexp_replace(F.col("line"), "\r$", "")
-    text = F.when(F.col("line_no") == 0, F.regexp_replace(text, "^﻿", "")).otherwise(text)
+    text = F.when(F.col("line_no") == 0, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
     quotes = F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
     clean = once.select("file_id", "line_no", text.alias("text"), (quotes % 2).alias("_q"))
     parity = running_scan(clean, "file_id", "line_no", "_q", "_before", how="sum")
