@@ -4,10 +4,10 @@ The export files follow CSV quoting: a field holding commas, quotes, line
 breaks or edge white space is double-quoted, with inner quotes doubled.  A
 quoted field with a line break spans several physical lines, so a record is
 found from the quote parity of the lines before it: a line starts a record
-when an even number of quotes precedes it in its file.  Both the parity and
-the "last record start so far" are per-file running scans, done in blocks
-(see ``running_scan``), so a file holding most of the lines is still spread
-over many tasks.
+when an even number of quotes precedes it in its file.  Only lines with an
+odd number of quotes change that parity; they are scanned per file in
+blocks (see ``running_scan``), so a file holding most of the lines is still
+spread over many tasks.
 
 Rules:
 
@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from scrubline.functions.nulls import NULL_TOKENS
 from scrubline.operators.numbering import dense_number, running_scan
-from scrubline.session import materialize
+from scrubline.session import broadcast_if_small, materialize
 from scrubline.sources.tables import EXPORT_COLUMNS
 
 # Commas outside double quotes: a comma followed by an even number of quotes.
@@ -64,21 +64,52 @@ def split_fields(text) -> F.Column:
 
 
 def assemble_records(lines: DataFrame) -> DataFrame:
-    """Physical lines (file_id, line_no, line) to logical records (file_id, first_line_no, text)."""
+    """Physical lines (file_id, line_no, line) to logical records (file_id, first_line_no, text).
+
+    Only lines with an odd number of quotes change whether the next line is
+    inside a quoted field, and they are rare: the i-th such line of a file
+    opens a multi-line record when i is even and closes it when i is odd.
+    So only those lines are scanned (in blocks, per file); the lines they
+    enclose are attached through a join with the small table of enclosed
+    line numbers, and only multi-line records are grouped.  Every other line
+    is a record by itself and never leaves its task.
+    """
     once = lines.dropDuplicates(["file_id", "line_no"])
     text = F.regexp_replace(F.col("line"), "\r$", "")
     text = F.when(F.col("line_no") == 0, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
     quotes = F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
-    clean = once.select("file_id", "line_no", text.alias("text"), (quotes % 2).alias("_q"))
-    parity = running_scan(clean, "file_id", "line_no", "_q", "_before", how="sum")
-    starts = parity.withColumn("_start_at", F.when(F.col("_before") % 2 == 0, F.col("line_no")))
-    owned = running_scan(starts, "file_id", "line_no", "_start_at", "first_line_no", how="max", inclusive=True)
-    grouped = owned.groupBy("file_id", "first_line_no").agg(
-        F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("_parts")
+    clean = once.select("file_id", "line_no", text.alias("text"), (quotes % 2 == 1).alias("_odd"))
+
+    toggles = clean.filter("_odd").select("file_id", "line_no", F.lit(1).alias("_one"))
+    toggles = running_scan(toggles, "file_id", "line_no", "_one", "_i", how="sum")
+    opens = toggles.filter(F.col("_i") % 2 == 0).select(
+        "file_id", (F.col("_i") / 2).cast("bigint").alias("_pair"), F.col("line_no").alias("_open")
+    )
+    closes = toggles.filter(F.col("_i") % 2 == 1).select(
+        "file_id", ((F.col("_i") - 1) / 2).cast("bigint").alias("_pair"), F.col("line_no").alias("_close")
+    )
+    last = clean.groupBy("file_id").agg(F.max("line_no").alias("_last"))
+    # An open quote that never closes runs to the end of its file.
+    spans = opens.join(closes, ["file_id", "_pair"], "left").join(last, "file_id").select(
+        "file_id", "_open", F.coalesce("_close", "_last").alias("_close")
+    )
+    enclosed = spans.select(
+        "file_id",
+        F.explode(F.sequence(F.col("_open"), F.col("_close"))).alias("line_no"),
+        F.col("_open").alias("_first"),
+    )
+    owned = clean.join(broadcast_if_small(enclosed), ["file_id", "line_no"], "left")
+
+    single = owned.filter(F.col("_first").isNull()).select(
+        "file_id", F.col("line_no").alias("first_line_no"), "text"
     )
-    return grouped.select(
-        "file_id", "first_line_no", F.array_join(F.transform("_parts", lambda p: p["text"]), "\n").alias("text")
+    grouped = (
+        owned.filter(F.col("_first").isNotNull())
+        .groupBy("file_id", F.col("_first").alias("first_line_no"))
+        .agg(F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("_parts"))
+        .select("file_id", "first_line_no", F.array_join(F.transform("_parts", lambda p: p["text"]), "\n").alias("text"))
     )
+    return single.unionByName(grouped)
 
 
 def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
