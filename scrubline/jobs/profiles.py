@@ -555,3 +555,86 @@ SELECT CASE WHEN missing THEN 'missing'
   count(*) AS records
 FROM c GROUP BY 1
 """
+
+
+def type_spelling_variants(spark: SparkSession, base: str) -> DataFrame:
+    """Outcome-type spellings that differ only in case or edge white space.
+
+    Cleaning compares types exactly, so 'Adoption', 'adoption' and
+    'Adoption ' get separate modes and separate rows in every report.  This
+    groups the spellings by their trimmed lower-case form and names the most
+    frequent one (ties to the lowest code point) as the group's usual
+    spelling; only groups with more than one spelling are listed.
+    """
+    from scrubline.functions import trim_whitespace
+
+    df = _typed(spark, base).filter(F.col(TYPE).isNotNull())
+    counts = df.groupBy(TYPE).agg(F.count(F.lit(1)).alias("row_count")).withColumn(
+        "normalized_type", F.lower(trim_whitespace(TYPE))
+    )
+    groups = counts.groupBy("normalized_type").agg(
+        F.min(F.struct((-F.col("row_count")).alias("neg"), F.col(TYPE).alias("v"))).alias("_best"),
+        F.count(F.lit(1)).alias("_spellings"),
+    )
+    groups = groups.filter(F.col("_spellings") > 1).select(
+        "normalized_type", F.col("_best.v").alias("usual_spelling")
+    )
+    return counts.join(groups, "normalized_type").select("normalized_type", TYPE, "row_count", "usual_spelling")
+
+
+def subtype_fill_by_file(spark: SparkSession, base: str) -> DataFrame:
+    """Per export file and known type: the file's mode and how many missing subtypes it fills.
+
+    The per-file counterpart of ``imputation_report``, auditing the
+    cleaning that takes modes within each file.
+    """
+    df = _typed(spark, base, "file_id").withColumn(TYPE, F.coalesce(F.col(TYPE), F.lit(UNKNOWN)))
+    df = df.filter(F.col(TYPE) != UNKNOWN)
+    t = group_mode_table(
+        df, ["file_id", TYPE], SUBTYPE, rows_col="type_rows", missing_col="missing_subtypes", keep_without_mode=True
+    )
+    has_mode = F.col("mode").isNotNull()
+    return t.select(
+        "file_id",
+        TYPE,
+        "type_rows",
+        "missing_subtypes",
+        "mode",
+        F.when(has_mode, F.col("missing_subtypes")).otherwise(F.lit(0)).alias("filled_with_mode"),
+        F.when(~has_mode, F.col("missing_subtypes")).otherwise(F.lit(0)).alias("filled_with_unknown"),
+    )
+
+
+_WHITESPACE_SQL = "chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) " \
+    "|| ' ' || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) " \
+    "|| chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) " \
+    "|| chr(8239) || chr(8287) || chr(12288)"
+
+TYPE_SPELLING_VARIANTS_SQL = f"""
+WITH n AS ({NULLED_OUTCOMES}),
+c AS (
+  SELECT outcome_type, count(*) AS row_count, lower(trim(outcome_type, {_WHITESPACE_SQL})) AS normalized_type
+  FROM n WHERE outcome_type IS NOT NULL GROUP BY 1
+),
+g AS (
+  SELECT normalized_type, outcome_type AS usual_spelling FROM c
+  QUALIFY row_number() OVER (PARTITION BY normalized_type ORDER BY row_count DESC, outcome_type) = 1
+     AND count(*) OVER (PARTITION BY normalized_type) > 1
+)
+SELECT normalized_type, outcome_type, row_count, usual_spelling FROM c JOIN g USING (normalized_type)
+"""
+
+SUBTYPE_FILL_BY_FILE_SQL = f"""
+WITH n AS (SELECT * REPLACE (coalesce(outcome_type, 'Unknown') AS outcome_type) FROM ({NULLED_OUTCOMES})),
+modes AS (
+  SELECT file_id, outcome_type, outcome_subtype AS m FROM n WHERE outcome_subtype IS NOT NULL
+  GROUP BY 1, 2, 3
+  QUALIFY row_number() OVER (PARTITION BY file_id, outcome_type ORDER BY count(*) DESC, outcome_subtype) = 1
+),
+g AS (SELECT file_id, outcome_type, count(*) AS type_rows, count(*) - count(outcome_subtype) AS missing_subtypes
+      FROM n WHERE outcome_type <> 'Unknown' GROUP BY 1, 2)
+SELECT file_id, outcome_type, type_rows, missing_subtypes, m AS mode,
+  CASE WHEN m IS NOT NULL THEN missing_subtypes ELSE 0 END AS filled_with_mode,
+  CASE WHEN m IS NULL THEN missing_subtypes ELSE 0 END AS filled_with_unknown
+FROM g LEFT JOIN modes USING (file_id, outcome_type)
+"""
