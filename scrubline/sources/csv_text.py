@@ -20,7 +20,8 @@ Rules:
   underscores);
 * a short record is padded with nulls; a file with any record wider than
   its header is rejected (``long_record``), as is a file whose header does
-  not name the twelve export columns each once (``bad_header``);
+  not name the twelve export columns each once (``bad_header``) and a file
+  whose last quote never closes (``unclosed_quote``);
 * fields equal to a null token, quoted or not, become null;
 * ``record_no`` numbers a file's records from 0 in file order.
 """
@@ -63,9 +64,12 @@ def split_fields(text) -> F.Column:
     return F.transform(raw, lambda f: F.when(~_unquote(f).isin(*NULL_TOKENS), _unquote(f)))
 
 
-def assemble_records(lines: DataFrame) -> DataFrame:
+def assemble_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Physical lines (file_id, line_no, line) to logical records (file_id, first_line_no, text).
 
+    Also returns the files whose last quote never closes, with the line
+    where it opens.
+
     Only lines with an odd number of quotes change whether the next line is
     inside a quoted field, and they are rare: the i-th such line of a file
     opens a multi-line record when i is even and closes it when i is odd.
@@ -88,12 +92,13 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     closes = toggles.filter(F.col("_i") % 2 == 1).select(
         "file_id", ((F.col("_i") - 1) / 2).cast("bigint").alias("_pair"), F.col("line_no").alias("_close")
     )
-    last = clean.groupBy("file_id").agg(F.max("line_no").alias("_last"))
-    # An open quote that never closes runs to the end of its file.
-    spans = opens.join(closes, ["file_id", "_pair"], "left").join(last, "file_id").select(
-        "file_id", "_open", F.coalesce("_close", "_last").alias("_close")
+    spans = opens.join(closes, ["file_id", "_pair"], "left")
+    # A quote that never closes would turn the rest of its file into one
+    # field; such a file is rejected rather than gathered into one record.
+    unclosed = spans.filter(F.col("_close").isNull()).groupBy("file_id").agg(
+        F.min("_open").alias("first_line_no")
     )
-    enclosed = spans.select(
+    enclosed = spans.filter(F.col("_close").isNotNull()).select(
         "file_id",
         F.explode(F.sequence(F.col("_open"), F.col("_close"))).alias("line_no"),
         F.col("_open").alias("_first"),
@@ -109,7 +114,7 @@ def assemble_records(lines: DataFrame) -> DataFrame:
         .agg(F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("_parts"))
         .select("file_id", "first_line_no", F.array_join(F.transform("_parts", lambda p: p["text"]), "\n").alias("text"))
     )
-    return single.unionByName(grouped)
+    return single.unionByName(grouped), unclosed
 
 
 def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -119,7 +124,8 @@ def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     that cannot be read as the export schema: ``file_id``, ``reason``
     ('bad_header' or 'long_record') and ``first_line_no``.
     """
-    recs = assemble_records(lines).filter((F.col("first_line_no") == 0) | (F.col("text") != ""))
+    recs, unclosed = assemble_records(lines)
+    recs = recs.filter((F.col("first_line_no") == 0) | (F.col("text") != ""))
     # Parsed once and checkpointed: the header check, the width check and the
     # mapping all read it, and no later read repeats the line scans.
     parsed = materialize(
@@ -149,9 +155,15 @@ def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     long_only = long.join(bad.select("file_id"), "file_id", "left_anti").select(
         "file_id", F.lit("long_record").alias("reason"), F.col("first_line_no").cast("bigint")
     )
-    rejected = bad.unionByName(long_only)
+    open_only = (
+        unclosed.join(bad.select("file_id"), "file_id", "left_anti")
+        .join(long.select("file_id"), "file_id", "left_anti")
+        .select("file_id", F.lit("unclosed_quote").alias("reason"), F.col("first_line_no").cast("bigint"))
+    )
+    rejected = bad.unionByName(long_only).unionByName(open_only)
 
-    good = fields.filter("header_ok").join(long.select("file_id"), "file_id", "left_anti")
+    dropped = long.select("file_id").unionByName(unclosed.select("file_id"))
+    good = fields.filter("header_ok").join(dropped, "file_id", "left_anti")
     mapped = good.select(
         "file_id",
         "first_line_no",

@@ -53,9 +53,10 @@ def test_rejects_long_records_and_bad_headers(spark):
         2: [HEADER.replace("Color", "Colour"), "A1,a,b,c,d,e,f,g,h,i,j,k"],
         3: [HEADER, 'A1,"multi', 'line",b,c,d,e,f,g,h,i,j,k,l'],
         4: [HEADER, "A1,a,b,c,d,e,f,g,h,i,j,k"],
+        5: [HEADER, "A1,a,b,c,d,e,f,g,h,i,j,k", 'A2,"never closed,b,c', "d,e,f"],
     }
     records, rejected = parse_export_lines(lines_df(spark, files))
     assert sorted(tuple(r) for r in rejected.collect()) == [
-        (1, "long_record", 2), (2, "bad_header", 0), (3, "long_record", 1),
+        (1, "long_record", 2), (2, "bad_header", 0), (3, "long_record", 1), (5, "unclosed_quote", 2),
     ]
     assert sorted({r.file_id for r in records.collect()}) == [4]
