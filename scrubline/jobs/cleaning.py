@@ -275,3 +275,54 @@ WITH n AS ({NULLED_OUTCOMES}), modes AS ({TYPE_MODES})
 SELECT file_id, line_no, outcome_type, coalesce(outcome_subtype, m) AS outcome_subtype
 FROM n LEFT JOIN modes USING (outcome_type)
 """
+
+
+def distinct_types(spark: SparkSession, base: str) -> DataFrame:
+    """The distinct non-missing outcome types, compared exactly."""
+    df = outcome_rows(spark, base).select(null_if_token("outcome_type").alias("outcome_type"))
+    return df.dropna().distinct()
+
+
+def assign_columns(spark: SparkSession, base: str) -> DataFrame:
+    """Records with the name replaced in place by its cleaned form and month and year appended."""
+    df = outcome_rows(spark, base)
+    month, year = split_month_year("month_year")
+    return df.withColumns({"name": clean_name("name"), "month": month, "year": year})
+
+
+def drop_columns(spark: SparkSession, base: str) -> DataFrame:
+    """Records without the month-year text, which cleaning replaces by month and year."""
+    return outcome_rows(spark, base).drop("month_year")
+
+
+def union_all(spark: SparkSession, base: str) -> DataFrame:
+    """Export records from both sources stacked by column name, duplicates kept.
+
+    ``outcome_rows`` are exported records already split into fields;
+    ``export_lines`` holds raw files, parsed here.  The parsed records'
+    ``record_no`` plays the part of ``line_no``.
+    """
+    from scrubline.sources.csv_text import parse_export_lines
+    from scrubline.sources.tables import export_lines
+
+    parsed, _ = parse_export_lines(export_lines(spark, base))
+    rows = nullify_tokens(outcome_rows(spark, base))
+    return rows.unionByName(parsed.withColumnRenamed("record_no", "line_no"))
+
+
+DISTINCT_TYPES_SQL = f"""
+SELECT DISTINCT {nulled('outcome_type')} AS outcome_type FROM outcome_rows
+WHERE {nulled('outcome_type')} IS NOT NULL
+"""
+
+ASSIGN_COLUMNS_SQL = f"""
+SELECT file_id, line_no, animal_id,
+  coalesce(regexp_replace({nulled('name')}, '[^a-zA-Z0-9]', '', 'g'), 'Unknown') AS name,
+  datetime, month_year, date_of_birth, outcome_type, outcome_subtype, animal_type,
+  sex_upon_outcome, age_upon_outcome, breed, color,
+  string_split({nulled('month_year')}, ' ')[1] AS month,
+  string_split({nulled('month_year')}, ' ')[2] AS year
+FROM outcome_rows
+"""
+
+DROP_COLUMNS_SQL = "SELECT * EXCLUDE (month_year) FROM outcome_rows"

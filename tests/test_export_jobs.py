@@ -58,3 +58,17 @@ def test_clean_export_files_counts(spark, sf_dir):
     got = exports.clean_export_files(spark, sf_dir).toPandas()
     assert len(got) == len(kept)
     assert got.outcome_subtype.notna().all() and got.name.notna().all()
+
+
+def test_union_all_stacks_both_sources(spark, sf_dir):
+    expected, _ = brute_force(sf_dir)
+    n_rows = duckdb.sql(f"SELECT count(*) FROM read_parquet('{sf_dir}/outcome_rows.parquet')").fetchall()[0][0]
+    got = exports_union(spark, sf_dir)
+    assert got.count() == n_rows + len(expected)
+    assert got.columns == ["file_id", "line_no", *EXPORT_COLUMNS]
+
+
+def exports_union(spark, base):
+    from scrubline.jobs.cleaning import union_all
+
+    return union_all(spark, base)
