@@ -36,7 +36,7 @@ def clean_name(c: str | Column, missing: str = "Unknown") -> Column:
     """Clean an animal name: null tokens become ``missing``, then keep only [A-Za-z0-9].
 
     The strip runs before the fill, so a name of only punctuation cleans to
-    the empty string, not to ``missing``.  The trailing trim of the original
-    rule has nothing left to remove once only ASCII letters and digits remain.
+    the empty string, not to ``missing``.  No trim is needed afterwards: only
+    ASCII letters and digits remain.
     """
     return F.coalesce(strip_non_alnum(null_if_token(c)), F.lit(missing))

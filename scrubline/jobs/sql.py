@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference queries of the jobs (DuckDB dialect)."""
+"""SQL fragments shared by the SQL statements of the jobs' results (DuckDB dialect)."""
 
 from scrubline.functions.nulls import NULL_TOKENS
 from scrubline.sources.tables import EXPORT_COLUMNS
