@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from scrubline.functions import (
     clean_name,
-    is_missing,
     null_if_token,
     nullify_tokens,
     parse_date,

@@ -24,7 +24,7 @@ from scrubline.functions import (
     try_parse_timestamp,
 )
 from scrubline.functions.dates import try_parse_iso_date, try_parse_iso_timestamp
-from scrubline.jobs.sql import DATE_SQL, DATETIME_SQL, NULLED_OUTCOMES, TYPE_MODES, TOKEN_LIST, nulled
+from scrubline.jobs.sql import DATETIME_SQL, NULLED_OUTCOMES, TYPE_MODES, TOKEN_LIST, nulled
 from scrubline.operators.modes import group_mode_table, group_modes_table, value_pair_counts
 from scrubline.plans.cleaning import UNKNOWN, split_unknown_types
 from scrubline.sources.tables import EXPORT_COLUMNS, export_files, outcome_rows

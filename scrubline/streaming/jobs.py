@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.functions import clean_name, is_missing, null_if_token, nullify_tokens, try_parse_timestamp
+from scrubline.functions import clean_name, null_if_token, nullify_tokens, try_parse_timestamp
 from scrubline.plans import cleaning
 from scrubline.streaming import state
 from scrubline.streaming.source import outcome_stream, run_until_caught_up

@@ -11,7 +11,6 @@ so replays see the state they saw the first time.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 BATCH_COL = "batch_id"
 

@@ -1,7 +1,6 @@
 """Column functions on small rows built here, odd values included."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from scrubline.functions import (
     NULL_TOKENS,

@@ -1,7 +1,5 @@
 """Numbering, sampling and ordering jobs on the sf0.01 tables, checked by brute force."""
 
-import pandas as pd
-
 from scrubline.jobs import sampling
 from scrubline.jobs.cleaning import CLEAN_RECORDS_SQL
 from scrubline.jobs.sql import NULLED_OUTCOMES

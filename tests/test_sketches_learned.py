@@ -1,9 +1,5 @@
 """Approximate and learned jobs, checked against exact answers computed in DuckDB."""
 
-import os
-
-import pandas as pd
-
 from scrubline.jobs import learned, sketches
 from scrubline.jobs.sql import NULLED_OUTCOMES
 from tests.helpers import duck
