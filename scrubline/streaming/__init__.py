@@ -2,6 +2,8 @@
 
 Export files land in a folder as they arrive; each landed file holds one
 export file's rows.  The streams read that folder with the file source,
-one landed file per micro-batch (oldest first), so every batch is exactly
-one arrival and a file's rows always travel together.
+oldest file first, so a file's rows always travel together.  Streams that
+compare event times with the watermark of each arrival take one landed
+file per micro-batch; the others take several, since grouping arrivals
+does not change their results.
 """

@@ -20,10 +20,17 @@ from scrubline.streaming.source import outcome_stream, run_until_caught_up
 TYPE, SUBTYPE = "outcome_type", "outcome_subtype"
 DEFAULT_DELAY_DAYS = 30
 
+# Landed files per micro-batch for streams whose result does not depend on
+# how arrivals are grouped.  Streams that compare event times with the
+# watermark of each arrival read one file per batch.
+FILES_PER_BATCH = 16
 
-def stream_clean_names_dates(spark: SparkSession, landing: str, sink: str, checkpoint: str) -> DataFrame:
+
+def stream_clean_names_dates(
+    spark: SparkSession, landing: str, sink: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Names and dates cleaned row by row, appended to a parquet sink exactly once."""
-    rows = outcome_stream(spark, landing)
+    rows = outcome_stream(spark, landing, files_per_batch)
     cleaned = cleaning.clean_dates(rows.withColumn("name", clean_name("name"))).select(
         "file_id", "line_no", "name", "datetime", "date_of_birth", "month", "year"
     )
@@ -32,10 +39,10 @@ def stream_clean_names_dates(spark: SparkSession, landing: str, sink: str, check
 
 
 def stream_quarantine_unknown_types(
-    spark: SparkSession, landing: str, sink: str, checkpoint: str
+    spark: SparkSession, landing: str, sink: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Records with a missing or 'Unknown' type diverted, unchanged, to a quarantine sink."""
-    quarantined = cleaning.dropped_unknown_types(outcome_stream(spark, landing))
+    quarantined = cleaning.dropped_unknown_types(outcome_stream(spark, landing, files_per_batch))
     run_until_caught_up(quarantined.writeStream.format("parquet").outputMode("append"), checkpoint, sink)
     return spark.read.parquet(sink)
 
@@ -48,22 +55,26 @@ def _snapshot_writer(path: str, build=None):
     return write
 
 
-def stream_type_counts(spark: SparkSession, landing: str, sink: str, checkpoint: str) -> DataFrame:
+def stream_type_counts(
+    spark: SparkSession, landing: str, sink: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Running row counts per outcome type, kept in the stream's state store.
 
     After every arrival the full count table is written as a new version;
     the result is the latest version.
     """
-    rows = outcome_stream(spark, landing).select(null_if_token(TYPE).alias(TYPE))
+    rows = outcome_stream(spark, landing, files_per_batch).select(null_if_token(TYPE).alias(TYPE))
     counts = rows.filter(F.col(TYPE).isNotNull()).groupBy(TYPE).agg(F.count(F.lit(1)).alias("row_count"))
     writer = counts.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(sink))
     run_until_caught_up(writer, checkpoint)
     return state.read_latest(spark, sink, f"{TYPE} string, row_count bigint")
 
 
-def stream_group_mode(spark: SparkSession, landing: str, sink: str, checkpoint: str) -> DataFrame:
+def stream_group_mode(
+    spark: SparkSession, landing: str, sink: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Each type's subtype mode, maintained from (type, subtype) counts in the state store."""
-    rows = outcome_stream(spark, landing).select(
+    rows = outcome_stream(spark, landing, files_per_batch).select(
         null_if_token(TYPE).alias(TYPE), null_if_token(SUBTYPE).alias(SUBTYPE)
     )
     pairs = rows.filter(F.col(TYPE).isNotNull()).groupBy(TYPE, SUBTYPE).agg(F.count(F.lit(1)).alias("n"))
@@ -205,13 +216,16 @@ def stream_clean_records(spark: SparkSession, landing: str, sink: str, checkpoin
     return spark.read.parquet(sink).drop(state.BATCH_COL)
 
 
-def incremental_clean_exports(spark: SparkSession, landing: str, sink: str, checkpoint: str) -> DataFrame:
+def incremental_clean_exports(
+    spark: SparkSession, landing: str, sink: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Each landed export file cleaned once, on its own, into a persistent output table.
 
-    One arrival is one micro-batch; its cleaned rows are written as that
+    A micro-batch takes up to ``files_per_batch`` landed files and cleans
+    each file on its own (modes per file); its rows are written as that
     batch's version of the sink, and the stream's checkpoint records the
-    file as done only after the write.  A run stopped at any point replays
-    the unfinished file into the same version, so every file appears
+    files as done only after the write.  A run stopped at any point replays
+    the unfinished batch into the same version, so every file appears
     exactly once however often the job is restarted.
     """
 
@@ -219,5 +233,6 @@ def incremental_clean_exports(spark: SparkSession, landing: str, sink: str, chec
         cleaned = cleaning.clean_records(batch, group_keys=("file_id",))
         state.write_version(cleaned, sink, batch_id)
 
-    run_until_caught_up(outcome_stream(spark, landing).writeStream.foreachBatch(process), checkpoint)
+    stream = outcome_stream(spark, landing, files_per_batch)
+    run_until_caught_up(stream.writeStream.foreachBatch(process), checkpoint)
     return spark.read.parquet(sink).drop(state.BATCH_COL)
