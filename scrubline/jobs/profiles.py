@@ -638,3 +638,40 @@ SELECT file_id, outcome_type, type_rows, missing_subtypes, m AS mode,
   CASE WHEN m IS NULL THEN missing_subtypes ELSE 0 END AS filled_with_unknown
 FROM g LEFT JOIN modes USING (file_id, outcome_type)
 """
+
+
+def duplicate_record_runs(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of consecutive re-delivered records per export file.
+
+    A record is re-delivered when its (file_id, line_no) occurs more than
+    once.  Consecutive re-delivered line numbers form a run (gaps and
+    islands): numbering the re-delivered lines of each file in order, a run
+    is where ``line_no - number`` stays constant.  The numbering is the
+    blocked, distributed one, so a file with many copies is not sorted in
+    one task.  One row per run: its first and last line, its length in
+    lines and the extra copies it holds.
+    """
+    from scrubline.operators.numbering import dense_number
+
+    keys = outcome_rows(spark, base).groupBy("file_id", "line_no").agg(F.count(F.lit(1)).alias("copies"))
+    repeated = keys.filter(F.col("copies") > 1)
+    numbered = dense_number(
+        repeated, ["file_id", "line_no"], [F.col("file_id"), F.floor(F.col("line_no") / 65536)], "_k", unique=True
+    )
+    first = numbered.groupBy("file_id").agg(F.min("_k").alias("_k0"))
+    islands = numbered.join(first, "file_id").withColumn("_island", F.col("line_no") - (F.col("_k") - F.col("_k0")))
+    return islands.groupBy("file_id", "_island").agg(
+        F.min("line_no").alias("first_line_no"),
+        F.max("line_no").alias("last_line_no"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.col("copies") - 1).alias("extra_copies"),
+    ).drop("_island")
+
+
+DUPLICATE_RECORD_RUNS_SQL = """
+WITH k AS (SELECT file_id, line_no, count(*) AS copies FROM outcome_rows GROUP BY 1, 2 HAVING count(*) > 1),
+i AS (SELECT *, line_no - row_number() OVER (PARTITION BY file_id ORDER BY line_no) AS island FROM k)
+SELECT file_id, min(line_no) AS first_line_no, max(line_no) AS last_line_no, count(*) AS lines,
+  sum(copies - 1) AS extra_copies
+FROM i GROUP BY file_id, island
+"""
