@@ -1,12 +1,18 @@
 """Numbering, sampling and ordering jobs on the sf0.01 tables, checked by brute force."""
 
+import os
+
+import pytest
+
 from scrubline.jobs import sampling
 from scrubline.jobs.cleaning import CLEAN_RECORDS_SQL
 from scrubline.jobs.sql import NULLED_OUTCOMES
 from tests.helpers import duck
 
 
-def test_load_sample_exact_and_unchanged(spark, sf_dir):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_load_sample_exact_and_unchanged(spark, data_root, scale):
+    sf_dir = os.path.join(data_root, scale)
     got = sampling.load_sample(spark, sf_dir).toPandas()
     con = duck(sf_dir)
     n = con.execute("SELECT count(*) FROM outcome_rows").fetchone()[0]
