@@ -48,7 +48,7 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(df: DataFrame, limit: int | None = None) -> DataFrame:
     """Materialize a side table and mark it for broadcast when its size is proven small.
 
     The table is checkpointed first, so counting it is cheap and the count is
@@ -56,6 +56,7 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     returned unhinted: the join then shuffles on its keys and adaptive
     execution splits any skewed partition.
     """
+    limit = BROADCAST_ROW_LIMIT if limit is None else limit
     df = materialize(df)
     if df.count() <= limit:
         return F.broadcast(df)
