@@ -7,10 +7,13 @@ compressed stream cannot be split), decompressed by codec and emitted as
 whole in memory.  The lines then go through the same record parser as any
 other export text.
 
-Supported URIs: ``file://`` and plain paths, ``http://`` and ``https://``.
-Supported codecs: none, gzip, bzip2, zstd, xz and zip (first member).
-A file that cannot be fetched or decoded produces no lines and one row in
-the failure report.
+Files on a Hadoop file system (``hdfs://``, ``s3a://``, ``abfss://``,
+``gs://``, ``file://``...) that are plain, gzip or bzip2 with the matching
+file suffix are read by Spark's own text reader instead: it splits plain
+files across tasks and needs no Python.  Everything else (``http(s)://``,
+zstd, xz, zip (first member), suffixes that do not match the codec) is
+fetched by the Python tasks.  A file that cannot be fetched or decoded
+produces no lines and one row in the failure report.
 """
 
 from __future__ import annotations
@@ -19,16 +22,22 @@ import bz2
 import gzip
 import io
 import lzma
+import sys
 import urllib.request
 import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.sources.csv_text import parse_export_lines
 
+# The fetch functions run in Python workers: ship this module's code with
+# the task instead of requiring the package to be installed on executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LINES_PER_CHUNK = 65_536
 FETCH_TIMEOUT_SECONDS = 60
 
@@ -96,19 +105,84 @@ def _fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield from _file_lines(int(file_id), uri, codec)
 
 
+# File systems Spark reads directly, and the codecs it decodes by file suffix
+# without native libraries.
+HADOOP_SCHEMES = ("file:", "hdfs:", "s3a:", "s3:", "abfs:", "abfss:", "gs:", "wasb:", "wasbs:")
+SPARK_CODEC_SUFFIXES = {"gzip": ".gz", "bzip2": ".bz2"}
+COMPRESSED_SUFFIXES = (".gz", ".bz2", ".zst", ".xz", ".zip", ".deflate", ".lz4", ".snappy")
+
+
+def _read_by_spark(uri: F.Column, codec: F.Column) -> F.Column:
+    on_hadoop = F.lower(uri).rlike("^(" + "|".join(HADOOP_SCHEMES) + ")")
+    plain = codec.isNull() & ~F.lower(uri).rlike("(" + "|".join(x.replace(".", r"\.") for x in COMPRESSED_SUFFIXES) + ")$")
+    suffixed = F.lit(False)
+    for name, suffix in SPARK_CODEC_SUFFIXES.items():
+        suffixed = suffixed | ((codec == name) & F.lower(uri).endswith(suffix))
+    return on_hadoop & (plain | suffixed)
+
+
+def _spark_path(uri: F.Column) -> F.Column:
+    """The form Spark reports a file path in (``file:///x`` is ``file:/x``)."""
+    return F.regexp_replace(uri, "^file://(?=/)", "file:")
+
+
+def _existing(spark, paths: list[str]) -> list[str]:
+    """The paths that exist, checked through Hadoop's file system API."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for p in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(p)
+        try:
+            if hpath.getFileSystem(conf).exists(hpath):
+                out.append(p)
+        except Exception:
+            # No file system for the scheme, or no access: reported as missing.
+            continue
+    return out
+
+
+def read_listed_with_spark(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(lines, failures) for listed files Spark can read itself.
+
+    Paths are checked for existence first (the same metadata work Spark's
+    file listing does); lines are numbered straight from the scan and only
+    then mapped to the listing's ``file_id`` by path.
+    """
+    from scrubline.sources.csv_files import number_text_lines
+
+    spark = files.sparkSession
+    listing = files.select("file_id", _spark_path(F.col("file_uri")).alias("_path"))
+    paths = _existing(spark, [r["_path"] for r in listing.select("_path").distinct().collect()])
+    if paths:
+        raw = spark.read.option("lineSep", "\n").text(paths)
+        numbered = number_text_lines(raw, keep_path=True).drop("file_id")
+        lines = numbered.join(listing, "_path", "inner").select("file_id", "line_no", "line")
+    else:
+        lines = spark.createDataFrame([], "file_id bigint, line_no bigint, line string")
+    found = lines.select("file_id").distinct()
+    missing = listing.join(found, "file_id", "left_anti").select(
+        "file_id", F.lit("missing or empty file").alias("reason")
+    )
+    return lines, missing
+
+
 def fetch_export_lines(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(lines, failures) for the files listed in ``files`` (file_id, file_uri, codec).
 
-    The listing is spread one file per task, so downloads run in parallel
-    across the cluster.
+    Files Spark can read go to its text reader; the rest are spread one
+    file per task, so downloads run in parallel across the cluster.
     """
-    listing = files.select("file_id", "file_uri", "codec")
+    listed = files.select("file_id", "file_uri", "codec")
+    direct = listed.filter(_read_by_spark(F.col("file_uri"), F.col("codec")))
+    spark_lines, spark_failures = read_listed_with_spark(direct)
+    listing = listed.filter(~_read_by_spark(F.col("file_uri"), F.col("codec")))
     n_files = listing.count()
     spread = listing.repartition(max(1, n_files), "file_id")
     fetched = spread.mapInPandas(_fetch_partition, FETCHED_SCHEMA)
     lines = fetched.filter(F.col("error").isNull()).select("file_id", "line_no", "line")
     failures = fetched.filter(F.col("error").isNotNull()).select("file_id", F.col("error").alias("reason"))
-    return lines, failures
+    return lines.unionByName(spark_lines), failures.unionByName(spark_failures)
 
 
 def ingest_listed_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -28,16 +28,18 @@ def test_ingest_all_codecs(spark, tmp_path):
         "zstd": lambda p: p.write_bytes(zstandard.ZstdCompressor().compress(text)),
         "zip": lambda p: zipfile.ZipFile(p, "w").writestr("part.csv", text),
     }
+    suffixes = {None: ".csv", "gzip": ".csv.gz", "bzip2": ".csv.bz2", "xz": ".csv.xz", "zstd": ".csv.zst", "zip": ".zip"}
     listing = []
     for i, (codec, write) in enumerate(writers.items()):
-        path = tmp_path / f"f{i}"
-        write(path)
-        listing.append((i, f"file://{path}", codec))
+        # Files with the usual suffix, and the same files without one.
+        for fid, name in ((i, f"f{i}{suffixes[codec]}"), (10 + i, f"g{i}")):
+            write(tmp_path / name)
+            listing.append((fid, f"file://{tmp_path / name}", codec))
     listing.append((99, f"file://{tmp_path}/missing.csv", None))
     files = spark.createDataFrame(listing, "file_id bigint, file_uri string, codec string")
     records, failed = ingest_listed_files(files)
     rows = records.collect()
-    assert sorted({r.file_id for r in rows}) == list(range(6))
-    assert len(rows) == 12
+    assert sorted({r.file_id for r in rows}) == [*range(6), *range(10, 16)]
+    assert len(rows) == 24
     assert {r.color for r in rows if r.animal_id == "A1"} == {"Black\nsee notes"}
     assert [r.file_id for r in failed.collect()] == [99]
