@@ -3,8 +3,9 @@
 Every report is one or two aggregations.  Aggregations run with map-side
 partial aggregation, so a hot key (a dominant type, the placeholder animal
 id, the empty name) only costs one partial row per task before the shuffle.
-Windows used for ranking run on aggregated tables whose size is the number
-of distinct keys, never on the records themselves.
+Rankings run on aggregated tables, never on the records themselves: type
+positions come from a distributed sort of the distinct types, and windows
+only rank small tables (a top-k list, the candidates of a format check).
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from scrubline.functions import (
 from scrubline.functions.dates import try_parse_iso_date, try_parse_iso_timestamp
 from scrubline.jobs.sql import DATETIME_SQL, NULLED_OUTCOMES, TYPE_MODES, TOKEN_LIST, nulled
 from scrubline.operators.modes import group_mode_table, group_modes_table, value_pair_counts
+from scrubline.operators.numbering import number_in_order
 from scrubline.plans.cleaning import UNKNOWN, split_unknown_types
 from scrubline.sources.tables import EXPORT_COLUMNS, export_files, outcome_rows
 
@@ -45,8 +47,7 @@ def value_counts(spark: SparkSession, base: str) -> DataFrame:
     counts = _typed(spark, base).filter(F.col(TYPE).isNotNull()).groupBy(TYPE).agg(
         F.count(F.lit(1)).alias("row_count")
     )
-    rank = Window.orderBy(F.col("row_count").desc(), F.col(TYPE))
-    return counts.withColumn("position", F.row_number().over(rank).cast("bigint"))
+    return number_in_order(counts, [F.col("row_count").desc(), F.col(TYPE)], "position", start=1)
 
 
 def type_subtype_counts(spark: SparkSession, base: str) -> DataFrame:

@@ -189,3 +189,23 @@ def running_scan(
     else:
         combined = F.greatest(F.col("_carry"), F.col("_loc"))
     return local.withColumn(out, combined).drop("_blk", "_carry", "_loc")
+
+
+def number_in_order(df: DataFrame, order: Sequence[Column], id_col: str, start: int = 0) -> DataFrame:
+    """Number the rows of ``df`` ``start ..`` in a total ``order``, with a distributed sort.
+
+    For tables whose rows are distinct in ``order`` (such as aggregated
+    keys).  The sort range-partitions the rows; ``monotonically_increasing_id``
+    taken right after it holds each row's partition and its position inside
+    the sorted partition.  The result is written once, then each partition's
+    offset comes from a table of one row per partition.
+    """
+    mask = (1 << 33) - 1
+    tagged = materialize(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
+    tagged = tagged.withColumn("_pid", F.shiftright("_mid", 33))
+    sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = sizes.select("_pid", (F.sum("_c").over(before) - F.col("_c") + F.lit(start)).alias("_off"))
+    # One row per partition of the sort; adaptive execution broadcasts it.
+    out = tagged.join(offsets, "_pid").withColumn(id_col, F.col("_off") + F.col("_mid").bitwiseAND(F.lit(mask)))
+    return out.drop("_pid", "_mid", "_off")

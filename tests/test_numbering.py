@@ -106,3 +106,15 @@ def test_shuffle_positions_permutation(spark):
     assert sorted(a.position) == list(range(3000))
     assert list(a.position) == list(b.position)
     assert list(a.position) != list(range(3000))
+
+
+def test_number_in_order_matches_sort(spark):
+    from scrubline.operators.numbering import number_in_order
+
+    rnd = random.Random(5)
+    rows = [(f"k{i}", rnd.randint(0, 9)) for i in range(500)]
+    df = spark.createDataFrame(rows, "k string, c bigint").repartition(7)
+    got = number_in_order(df, [F.col("c").desc(), F.col("k")], "pos", start=1).toPandas().sort_values("pos")
+    expected = sorted(rows, key=lambda r: (-r[1], r[0]))
+    assert list(got.pos) == list(range(1, 501))
+    assert list(zip(got.k, got.c)) == expected
