@@ -119,7 +119,10 @@ def impute_group_mode(
     """
     keys = _keys(group)
     if modes is None:
-        modes = group_mode_table(df, keys, target, mode_col="_mode", count_col="_mode_count", rows_col=None)
+        keyed = df
+        for k in keys:
+            keyed = keyed.filter(F.col(k).isNotNull())
+        modes = group_mode_table(keyed, keys, target, mode_col="_mode", count_col="_mode_count", rows_col=None)
     else:
         modes = modes.select(*keys, F.col("mode").alias("_mode"))
     modes = modes.select(*keys, "_mode")

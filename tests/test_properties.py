@@ -23,9 +23,10 @@ def test_impute_keeps_rows_and_values(spark, rows):
         assert out[i].t == t
         if s is not None:
             assert out[i].s == s
-    # Every filled value is a value the group already had.
+    # Every filled value is a value the group already had; a null group keeps its nulls.
     seen = {(t, s) for t, s in rows if s is not None}
     assert all(r.s is None or (r.t, r.s) in seen for r in out.values())
+    assert all(out[i].s is None for i, (t, s) in enumerate(rows) if t is None and s is None)
 
 
 @SETTINGS
