@@ -110,5 +110,6 @@ def shuffle_positions(
     n_rows = numbered.count()
     bits = block_bits(n_rows)
     hashed = numbered.withColumn("_h", row_hash(seed, id_col))
-    out = dense_number(hashed, ["_h", id_col], [hash_block(F.col("_h"), bits)], position_col)
+    # Ids are distinct, so there are no copies to collapse.
+    out = dense_number(hashed, ["_h", id_col], [hash_block(F.col("_h"), bits)], position_col, unique=True)
     return out.drop("_h")
