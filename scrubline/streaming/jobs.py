@@ -60,8 +60,8 @@ def stream_type_counts(
 ) -> DataFrame:
     """Running row counts per outcome type, kept in the stream's state store.
 
-    After every arrival the full count table is written as a new version;
-    the result is the latest version.
+    After every micro-batch the full count table is written as a new
+    version; the result is the latest version.
     """
     rows = outcome_stream(spark, landing, files_per_batch).select(null_if_token(TYPE).alias(TYPE))
     counts = rows.filter(F.col(TYPE).isNotNull()).groupBy(TYPE).agg(F.count(F.lit(1)).alias("row_count"))
