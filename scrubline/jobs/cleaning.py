@@ -39,43 +39,52 @@ def clean_each_export(spark: SparkSession, base: str) -> DataFrame:
 
 
 def clean_names(spark: SparkSession, base: str) -> DataFrame:
+    """Every record's name reduced to ASCII letters and digits; missing names become 'Unknown'."""
     return outcome_rows(spark, base).select("file_id", "line_no", clean_name("name").alias("name"))
 
 
 def clean_dates(spark: SparkSession, base: str) -> DataFrame:
+    """Outcome time and birth date parsed strictly; month-year split into month and year."""
     df = outcome_rows(spark, base).select("file_id", "line_no", "datetime", "date_of_birth", "month_year")
     return cleaning.clean_dates(df)
 
 
 def clean_categories(spark: SparkSession, base: str) -> DataFrame:
+    """Unknown types dropped and every null filled from the type's subtype mode; no other cleaning."""
     return cleaning.clean_categories(outcome_rows(spark, base))
 
 
 def null_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """Every record with null-like field texts turned into real nulls."""
     return nullify_tokens(outcome_rows(spark, base))
 
 
 def strip_names(spark: SparkSession, base: str) -> DataFrame:
+    """The name with every character other than ASCII letters and digits removed."""
     df = outcome_rows(spark, base)
     return df.select("file_id", "line_no", strip_non_alnum("name").alias("name_stripped"))
 
 
 def trim_names(spark: SparkSession, base: str) -> DataFrame:
+    """The name without leading and trailing Unicode white space."""
     df = outcome_rows(spark, base)
     return df.select("file_id", "line_no", trim_whitespace("name").alias("name_trimmed"))
 
 
 def parse_outcome_times(spark: SparkSession, base: str) -> DataFrame:
+    """The outcome time as a timestamp without zone; unparseable text fails the job."""
     df = outcome_rows(spark, base)
     return df.select("file_id", "line_no", parse_timestamp("datetime").alias("outcome_time"))
 
 
 def parse_birth_dates(spark: SparkSession, base: str) -> DataFrame:
+    """The birth date as a timestamp at midnight; unparseable text fails the job."""
     df = outcome_rows(spark, base)
     return df.select("file_id", "line_no", parse_date("date_of_birth").alias("birth_time"))
 
 
 def split_month_years(spark: SparkSession, base: str) -> DataFrame:
+    """The month-year text split into month and year; more than two tokens fail the job."""
     df = outcome_rows(spark, base)
     month, year = split_month_year("month_year")
     return df.select("file_id", "line_no", month.alias("month"), year.alias("year"))
@@ -113,6 +122,7 @@ def filter_equal(spark: SparkSession, base: str, value: str = "Transfer") -> Dat
 
 
 def dropped_unknown_types(spark: SparkSession, base: str) -> DataFrame:
+    """The records type cleaning drops, unchanged, with the reason."""
     return cleaning.dropped_unknown_types(outcome_rows(spark, base))
 
 
