@@ -12,8 +12,8 @@ wins, ties going to the shallower chain, so a type never does worse on
 validation than its plain mode.  The model is then refitted on all training
 rows.
 
-Every level is one ``group_mode_table`` aggregation and predictions are
-joins on the group keys, so training and scoring are ordinary Spark
+All levels are fitted by one grouping-sets aggregation, and predictions
+are joins on the group keys, so training and scoring are ordinary Spark
 aggregations and joins over the whole table.
 """
 
@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scrubline.operators.modes import group_mode_table, join_group_table
+from scrubline.operators.modes import join_group_table
 from scrubline.session import materialize
 
 TYPE, SUBTYPE = "outcome_type", "outcome_subtype"
@@ -45,12 +45,46 @@ def age_unit(age: str | Column) -> Column:
     return F.regexp_replace(F.lower(F.split_part(c, F.lit(" "), F.lit(2))), "s$", "")
 
 
-def _attach_levels(rows: DataFrame, train: DataFrame, depth: int, prefix: str) -> DataFrame:
+def _feature_columns() -> list[str]:
+    cols: list[str] = []
+    for level in LEVELS:
+        cols += [c for c in level if c not in cols]
+    return cols
+
+
+def _level_ids(cols: list[str]) -> list[int]:
+    """``grouping_id()`` of each level's grouping set over ``cols`` (bit set = not grouped)."""
+    ids = []
+    for level in LEVELS:
+        grouped = {TYPE, SUBTYPE, *level}
+        ids.append(sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in grouped))
+    return ids
+
+
+def fit_levels(train: DataFrame) -> DataFrame:
+    """Training modes of every level in one table: (``_gid``, type, features..., ``_mode``).
+
+    One grouping-sets aggregation counts (type, level features, subtype) for
+    all levels at once, tagged by ``grouping_id()``; a second aggregation
+    picks each group's mode.  The table is written once and every level
+    reads its own slice.
+    """
+    feats = _feature_columns()
+    cols = [TYPE, *feats, SUBTYPE]
+    sets = [[TYPE, *level, SUBTYPE] for level in LEVELS]
+    pairs = train.groupingSets(sets, *cols).agg(F.count(F.lit(1)).alias("_n"), F.grouping_id().alias("_gid"))
+    best = F.min(F.struct((-F.col("_n")).alias("neg"), F.col(SUBTYPE).alias("v")))
+    modes = pairs.groupBy("_gid", TYPE, *feats).agg(best.alias("_best"))
+    return materialize(modes.select("_gid", TYPE, *feats, F.col("_best.v").alias("_mode")))
+
+
+def _attach_levels(rows: DataFrame, levels: DataFrame, depth: int, prefix: str) -> DataFrame:
     """Attach each level's training mode (``prefix0`` .. ``prefix<depth>``) to ``rows``."""
+    ids = _level_ids([TYPE, *_feature_columns(), SUBTYPE])
     for level in range(depth + 1):
         keys = [TYPE, *LEVELS[level]]
-        modes = group_mode_table(train, keys, SUBTYPE, mode_col=f"{prefix}{level}", rows_col=None)
-        rows = join_group_table(rows, modes.drop("mode_count"), keys)
+        table = levels.filter(F.col("_gid") == ids[level]).select(*keys, F.col("_mode").alias(f"{prefix}{level}"))
+        rows = join_group_table(rows, table, keys)
     return rows
 
 
@@ -79,7 +113,7 @@ def fit_predict(
     fit_part, val_part = train.filter(~holdout), train.filter(holdout)
 
     top = max(depths)
-    scored = _attach_levels(val_part, fit_part, top, "_v")
+    scored = _attach_levels(val_part, fit_levels(fit_part), top, "_v")
     hits = [F.sum((_chain("_v", d) == F.col(SUBTYPE)).cast("int")).alias(f"_a{d}") for d in depths]
     acc = scored.groupBy(TYPE).agg(*hits)
     # The shallowest depth with the best validation accuracy, per type.
@@ -92,7 +126,7 @@ def fit_predict(
     choice = materialize(acc.select(TYPE, best.alias("_depth")))
 
     rows = join_group_table(targets, choice, [TYPE]).withColumn("_depth", F.coalesce("_depth", F.lit(depths[0])))
-    rows = _attach_levels(rows, train, top, "_t")
+    rows = _attach_levels(rows, fit_levels(train), top, "_t")
     pick = F.lit(None).cast("string")
     for d in depths:
         pick = F.when(F.col("_depth") == d, _chain("_t", d)).otherwise(pick)
