@@ -676,3 +676,45 @@ SELECT file_id, min(line_no) AS first_line_no, max(line_no) AS last_line_no, cou
   sum(copies - 1) AS extra_copies
 FROM i GROUP BY file_id, island
 """
+
+
+def subtype_drift_by_year(spark: SparkSession, base: str) -> DataFrame:
+    """Per known type and outcome year: that year's subtype mode and its share.
+
+    The cleaning job fills every year from one mode per type; this shows
+    whether recording practice changed over the years.  ``share`` is the
+    mode's rows over the year's rows of the type with a subtype; years whose
+    rows all lack a subtype are left out.  Rows with a missing or
+    unparseable outcome time are left out.
+    """
+    df = outcome_rows(spark, base).select(
+        null_if_token(TYPE).alias(TYPE),
+        null_if_token(SUBTYPE).alias(SUBTYPE),
+        F.year(try_parse_timestamp(null_if_token("datetime"))).alias("outcome_year"),
+    )
+    df = df.filter(F.col(TYPE).isNotNull() & (F.col(TYPE) != UNKNOWN) & F.col("outcome_year").isNotNull())
+    modes = group_mode_table(
+        df, [TYPE, "outcome_year"], SUBTYPE, rows_col="year_rows", missing_col="_missing"
+    )
+    labelled = F.col("year_rows") - F.col("_missing")
+    return modes.select(
+        TYPE, "outcome_year", "mode", "mode_count", labelled.alias("labelled_rows"),
+        (F.col("mode_count") / labelled).alias("share"),
+    )
+
+
+SUBTYPE_DRIFT_BY_YEAR_SQL = f"""
+WITH n AS (
+  SELECT outcome_type, outcome_subtype, CAST(year(try_strptime(datetime, '%m/%d/%Y %I:%M:%S %p')) AS INTEGER) AS outcome_year
+  FROM ({NULLED_OUTCOMES})
+),
+k AS (SELECT * FROM n WHERE outcome_type IS NOT NULL AND outcome_type <> 'Unknown' AND outcome_year IS NOT NULL),
+m AS (
+  SELECT outcome_type, outcome_year, outcome_subtype AS mode, count(*) AS mode_count FROM k
+  WHERE outcome_subtype IS NOT NULL GROUP BY 1, 2, 3
+  QUALIFY row_number() OVER (PARTITION BY outcome_type, outcome_year ORDER BY count(*) DESC, outcome_subtype) = 1
+),
+l AS (SELECT outcome_type, outcome_year, count(outcome_subtype) AS labelled_rows FROM k GROUP BY 1, 2)
+SELECT outcome_type, outcome_year, mode, mode_count, labelled_rows, mode_count / labelled_rows AS share
+FROM m JOIN l USING (outcome_type, outcome_year)
+"""
