@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from scrubline.functions.nulls import NULL_TOKENS
 from scrubline.operators.numbering import dense_number, running_scan
-from scrubline.session import broadcast_if_small, materialize
+from scrubline.session import materialize
 from scrubline.sources.tables import EXPORT_COLUMNS
 
 # Commas outside double quotes: a comma followed by an even number of quotes.
@@ -85,7 +85,9 @@ def assemble_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     clean = once.select("file_id", "line_no", text.alias("text"), (quotes % 2 == 1).alias("_odd"))
 
     toggles = clean.filter("_odd").select("file_id", "line_no", F.lit(1).alias("_one"))
-    toggles = running_scan(toggles, "file_id", "line_no", "_one", "_i", how="sum")
+    # Few lines have an odd number of quotes, and the pairing below reads
+    # them three times: they are written once.
+    toggles = materialize(running_scan(toggles, "file_id", "line_no", "_one", "_i", how="sum"))
     opens = toggles.filter(F.col("_i") % 2 == 0).select(
         "file_id", (F.col("_i") / 2).cast("bigint").alias("_pair"), F.col("line_no").alias("_open")
     )
@@ -103,7 +105,9 @@ def assemble_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.explode(F.sequence(F.col("_open"), F.col("_close"))).alias("line_no"),
         F.col("_open").alias("_first"),
     )
-    owned = clean.join(broadcast_if_small(enclosed), ["file_id", "line_no"], "left")
+    # Enclosed lines are the few lines of multi-line records; adaptive
+    # execution broadcasts that table on its measured size.
+    owned = clean.join(enclosed, ["file_id", "line_no"], "left")
 
     single = owned.filter(F.col("_first").isNull()).select(
         "file_id", F.col("line_no").alias("first_line_no"), "text"
