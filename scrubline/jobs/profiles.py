@@ -606,6 +606,9 @@ def subtype_fill_by_file(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+# The Unicode white space removed by functions.text.trim_whitespace, as DuckDB
+# chr() calls: tab to CR, U+001C-U+001F, space, U+0085, U+00A0, U+1680,
+# U+2000-U+200A, U+2028, U+2029, U+202F, U+205F and U+3000.
 _WHITESPACE_SQL = "chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) " \
     "|| ' ' || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) " \
     "|| chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) " \
