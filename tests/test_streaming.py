@@ -84,3 +84,24 @@ def test_quarantine_and_incremental_restart(spark, tmp_path):
     # Modes per file: file 1 fills from Foster, file 3 has no missing subtype.
     assert got == [(1, 0, "Foster"), (1, 1, "Foster"), (1, 1, "Foster"), (2, 0, "Partner"), (3, 0, "Offsite"), (3, 1, "Offsite")]
     assert inc.filter(F.col("name") != "Rex").count() == 0
+
+
+def test_clean_records_uses_modes_seen_so_far(spark, tmp_path):
+    files = [
+        [record(1, 0, "03/01/2020 10:00:00 AM", "Adoption", "Foster"),
+         record(1, 1, "03/02/2020 10:00:00 AM", "Adoption", "")],
+        [record(2, 0, "03/03/2020 10:00:00 AM", "Adoption", "Offsite"),
+         record(2, 1, "03/04/2020 10:00:00 AM", "Adoption", "Offsite"),
+         record(2, 2, "03/05/2020 10:00:00 AM", "Adoption", "NULL")],
+    ]
+    landing, sink, ckpt = str(tmp_path / "landing"), str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    ddl = ", ".join(f"{c} {'bigint' if c in ('file_id', 'line_no') else 'string'}" for c in COLS)
+    for i, rows in enumerate(files):
+        path = os.path.join(landing, f"arrival={i:03d}")
+        spark.createDataFrame(rows, ddl).coalesce(1).write.parquet(path)
+        for f in os.listdir(path):
+            os.utime(os.path.join(path, f), (1_600_000_000 + 60 * i,) * 2)
+        out = jobs.stream_clean_records(spark, f"{landing}/arrival=*/*.parquet", sink, ckpt)
+    got = {(r.file_id, r.line_no): r.outcome_subtype for r in out.collect()}
+    # The first arrival only knew Foster; the second saw Offsite twice by then.
+    assert got == {(1, 0): "Foster", (1, 1): "Foster", (2, 0): "Offsite", (2, 1): "Offsite", (2, 2): "Offsite"}
