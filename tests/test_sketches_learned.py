@@ -71,3 +71,27 @@ def test_learned_imputation_beats_type_mode(spark, sf_dir):
     model_acc = (ev.predicted_subtype == ev.outcome_subtype).mean()
     base_acc = (ev.outcome_type.map(mode).fillna("Unknown") == ev.outcome_subtype).mean()
     assert model_acc >= base_acc
+
+
+def test_sketches_with_many_distinct_subtypes(spark):
+    from pyspark.sql import functions as F
+
+    from scrubline.operators.sketches import top_items
+
+    # Made-up rows: three heavy subtypes (30%, 20%, 6%) and 20,000 rare ones.
+    n = 100_000
+    ids = spark.range(n)
+    subtype = (
+        F.when(F.col("id") % 100 < 30, F.lit("heavy-a"))
+        .when(F.col("id") % 100 < 50, F.lit("heavy-b"))
+        .when(F.col("id") % 100 < 56, F.lit("heavy-c"))
+        .otherwise(F.concat(F.lit("rare-"), (F.col("id") % 20_000).cast("string")))
+    )
+    df = ids.select(F.lit("T").alias("outcome_type"), subtype.alias("outcome_subtype"))
+    top = top_items(df, ["outcome_type"], "outcome_subtype", k=32).collect()[0]
+    counts = {it["item"]: it["count"] for it in top["_top"]}
+    assert top["_rows"] == n
+    assert counts["heavy-a"] >= 30_000 - 0.01 * n and counts["heavy-a"] <= 30_000 + 0.01 * n
+    heavy = {k for k, v in counts.items() if v / n >= sketches.HEAVY_SHARE}
+    assert heavy == {"heavy-a", "heavy-b", "heavy-c"}
+    assert max(counts, key=counts.get) == "heavy-a"
