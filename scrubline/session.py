@@ -1,66 +1,46 @@
-"""Session-level helpers: checkpoint storage and size-checked broadcasts."""
+"""Where jobs keep derived tables between their steps."""
 
 from __future__ import annotations
 
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest number of rows a materialized side table may have before a join
-# stops broadcasting it and falls back to a shuffle join (AQE then splits
-# skewed partitions).  At ~100 bytes per row this stays well under 200 MB.
-BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's reliable checkpoint folder.
+    """The shared folder for derived tables, set up for this session.
 
-    A cluster names a shared folder in ``spark.checkpoint.dir``; that folder
-    is used as it is.  Only when nothing is configured (local runs and tests)
-    a fresh private folder is created for this session.
+    A cluster names it in ``spark.checkpoint.dir``. Only a session that runs
+    inside one process (``local[...]``) may leave it out and gets a temporary
+    folder; anywhere else executors could not see each other's files, so a
+    missing setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None
-    )
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = tempfile.mkdtemp(prefix="scrubline-ckpt-")
+        if sc.master != "local" and not sc.master.startswith("local["):
+            raise ValueError(
+                "spark.checkpoint.dir is not set: it must name a folder that the driver and "
+                "all executors share"
+            )
+        configured = tempfile.mkdtemp(prefix="scrubline-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` as a parquet table in the shared checkpoint folder and read it back.
-
-    Used for derived tables that are read more than once and must not
-    change between reads, even when an executor is lost and a stage is
-    recomputed.  Writing a table computes ``df`` once (an RDD checkpoint of
-    an uncached frame computes it twice), cuts the lineage, and gives the
-    planner the table's real size.
-    """
-    spark = df.sparkSession
-    path = scratch_path(spark, "stage")
-    df.write.mode("error").parquet(path)
-    return spark.read.parquet(path)
-
-
-def broadcast_if_small(df: DataFrame, limit: int | None = None) -> DataFrame:
-    """Materialize a side table and mark it for broadcast when its size is proven small.
+    """Compute ``df`` once and keep its rows in the shared checkpoint folder.
 
-    The table is checkpointed first, so counting it is cheap and the count is
-    exactly what the join will see.  Above ``limit`` rows the table is
-    returned unhinted: the join then shuffles on its keys and adaptive
-    execution splits any skewed partition.
+    For derived tables that are read more than once, or whose lineage should
+    end here. The rows outlive lost executors. Spark deletes the files when
+    nothing refers to the table any more, if the session was started with
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` on.
     """
-    limit = BROADCAST_ROW_LIMIT if limit is None else limit
-    df = materialize(df)
-    if df.count() <= limit:
-        return F.broadcast(df)
-    return df
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
