@@ -107,4 +107,7 @@ def clean_lines(docs: DataFrame) -> DataFrame:
     )
     failed = (F.col("n_words") < FEWEST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     left = F.length("cleaned") >= LEAST_LEFT * F.length(F.coalesce("row.text", F.lit("")))
-    return judged.select("*", failed.alias("base_failed"), (~failed & left).alias("kept"))
+    judged = judged.select("*", failed.alias("base_failed"), (~failed & left).alias("kept"))
+    # A generated column keeps the optimizer from moving a caller's filter below the steps
+    # above, where each use of an array would compute it anew for every element.
+    return judged.select(F.explode(F.array(F.struct("*"))).alias("found")).select("found.*")
