@@ -10,11 +10,12 @@ similarity of ``SIMILARITY`` percent or more; a group is what such links connect
 2. Documents with equal sets become one node.
 3. ``BANDS`` bands of ``ROWS`` bins each put nodes into buckets. Nodes of 80 %
    similarity share no bucket with a probability below 1 in 100,000.
-4. Each node is compared with the first node of its buckets. That links most
-   groups, with as many comparisons as nodes.
+4. Each node is compared with the first nodes of some of its buckets. That links
+   most groups, with a few comparisons for each node.
 5. Where a bucket still holds several groups, each of its nodes outside the
-   largest one is compared with all nodes of the larger groups, in blocks of
-   bounded size. No pair of groups that meet in a bucket is left unchecked.
+   largest one is compared with all nodes of that group, and then with the
+   others outside, in blocks of bounded size. So any two nodes that meet in a
+   bucket are either linked through others or compared.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ BANDS = 42
 ROWS = 6
 BINS = BANDS * ROWS
 
+# First nodes of different buckets that a node is compared with to begin with.
+FIRSTS = 3
 # Nodes of a group that one block of comparisons holds.
 BLOCK_NODES = 256
 TEXTS_AT_ONCE = 500
@@ -116,39 +119,72 @@ def _shingles(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _links_in_blocks(rows: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` from each asking node to the block's nodes, one per asking node at most.
+    """Links ``a``, ``b`` from each asking node to the other groups in its block, one per group.
 
-    ``rows``: ``block``, ``asks``, ``node`` and ``shingles``.
+    ``rows``: ``block``, ``asks``, ``node``, ``group`` and ``shingles``.
     """
 
     def link(members: list, askers: list) -> Iterator[tuple[int, int]]:
         if not members or not askers:
             return
-        sizes = np.array([len(s) for _, s in members])
-        every = np.concatenate([s for _, s in members])
+        nodes, groups, sets = zip(*members)
+        groups = np.array(groups)
+        sizes = np.array(list(map(len, sets)))
+        every = np.concatenate(sets)
         firsts = np.cumsum(sizes) - sizes
-        for node, shingles in askers:
+        for node, group, shingles in askers:
             at = np.minimum(np.searchsorted(shingles, every), len(shingles) - 1)
             common = np.add.reduceat((shingles[at] == every).astype(np.int64), firsts)
-            hits = np.flatnonzero(100 * common >= SIMILARITY * (sizes + len(shingles) - common))
-            if len(hits):
-                yield node, members[hits[0]][0]
+            alike = 100 * common >= SIMILARITY * (sizes + len(shingles) - common)
+            hits = np.flatnonzero(alike & (groups != group))
+            for hit in hits[np.unique(groups[hits], return_index=True)[1]]:
+                yield node, nodes[hit]
 
     def run(batches: Iterator) -> Iterator:
         block, members, askers, found = None, [], [], []
+        names = ("block", "asks", "node", "group")
         for batch in batches:
             sets = batch.column("shingles")
-            for i, (now, asks, node) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("block", "asks", "node")))):
+            for i, (now, asks, node, group) in enumerate(zip(*(batch.column(c).to_pylist() for c in names))):
                 if now != block:
                     found.extend(link(members, askers))
                     block, members, askers = now, [], []
-                shingles = np.sort(sets[i].values.to_numpy())
-                (askers if asks else members).append((node, shingles))
+                (askers if asks else members).append((node, group, np.sort(sets[i].values.to_numpy())))
         found.extend(link(members, askers))
         yield pa.record_batch([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
     together = rows.repartition("block").sortWithinPartitions("block")
-    return together.select("block", "asks", "node", "shingles").mapInArrow(run, "a long, b long")
+    return together.select("block", "asks", "node", "group", "shingles").mapInArrow(run, "a long, b long")
+
+
+def _grouped(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """``nodes`` with the group of each; a node without links is its own group."""
+    return nodes.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
+
+
+def _in_blocks(asked: DataFrame, askers: DataFrame, sizes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between the asking and the asked nodes of every set of comparisons.
+
+    ``asked`` and ``askers`` have the columns ``topic``, ``node`` and ``group``.
+    A topic's asked nodes, ``n`` by ``sizes``, are dealt to blocks of bounded
+    size; whoever asks about the topic asks in every block.
+    """
+    n_blocks = F.ceil(F.col("n") / BLOCK_NODES)
+    part = F.pmod(F.xxhash64("node"), n_blocks).alias("part")
+    every = F.explode(F.sequence(F.lit(0).cast("long"), n_blocks - 1)).alias("part")
+    columns = ["topic", "part", "asks", "node", "group"]
+    held = asked.join(sizes, "topic").select("*", part, F.lit(False).alias("asks")).select(columns)
+    put = askers.join(sizes, "topic").select("*", every, F.lit(True).alias("asks")).select(columns)
+    rows = held.unionByName(put).join(sets, "node")
+    return materialize(_links_in_blocks(rows.withColumn("block", F.xxhash64("topic", "part"))))
+
+
+def _outside_largest(members: DataFrame, own: DataFrame) -> DataFrame:
+    """The nodes of every bucket that aren't in its largest group: ``key``, ``node``, ``group``, ``largest``."""
+    met = members.select("key", "node").join(own, "node")
+    found = met.groupBy("key", "group").agg(F.count("*").alias("here"))
+    mixed = found.groupBy("key").agg(F.max(F.struct("here", "group"))["group"].alias("largest"), F.count("*").alias("groups"))
+    return materialize(met.join(mixed.filter("groups > 1"), "key").filter("group != largest").drop("groups"))
 
 
 def find_groups(docs: DataFrame, width: int = 5) -> DataFrame:
@@ -172,7 +208,9 @@ def find_groups(docs: DataFrame, width: int = 5) -> DataFrame:
     texts = docs.join(involved, docs["doc_id"] == involved["node"], "left_semi").dropDuplicates(["doc_id"])
     sets = materialize(_shingles(texts, width))
 
-    pairs = members.filter("node != first").select("node", "first").distinct()
+    firsts = F.sort_array(F.collect_set("first"))  # BANDS at most
+    pairs = members.filter("node != first").groupBy("node").agg(F.slice(firsts, 1, FIRSTS).alias("firsts"))
+    pairs = pairs.select("node", F.explode("firsts").alias("first"))
     ours, theirs = F.col("o.shingles"), F.col("t.shingles")
     common = F.size(F.array_intersect(ours, theirs))
     alike = 100 * common >= SIMILARITY * (F.size(ours) + F.size(theirs) - common)
@@ -180,28 +218,20 @@ def find_groups(docs: DataFrame, width: int = 5) -> DataFrame:
     links = materialize(compared.filter(alike).select(F.col("o.node").alias("a"), F.col("first").alias("b")))
     groups = components(links)
 
-    grouped = members.select("key", "node").join(groups, "node", "left").select(
-        "key", "node", F.coalesce("component", "node").alias("group")
-    )
-    sizes = involved.join(groups, "node", "left").groupBy(F.coalesce("component", "node").alias("group")).agg(F.count("*").alias("n"))
-    grouped = materialize(grouped.join(sizes, "group"))
-    met = grouped.groupBy("key", "group", "n").agg(F.lit(1).alias("one")).select("key", F.struct("n", "group").alias("larger"))
-    mixed = met.groupBy("key").agg(F.max("larger").alias("largest"), F.min("larger").alias("least")).filter("largest != least")
-    outside = grouped.join(mixed, "key").filter(F.struct("n", "group") < F.col("largest")).select("key", "node", "n", "group")
-    asking = outside.alias("o").join(met.alias("m"), "key").filter(F.struct("o.n", "o.group") < F.col("m.larger"))
-    asking = materialize(asking.select("node", "m.larger.group", "m.larger.n").distinct())
-
-    # A group's nodes are dealt to blocks; whoever asks about the group asks in every block.
-    n_blocks = lambda n: F.ceil(n / BLOCK_NODES)
-    asked = asking.select("group").distinct()
-    own = involved.join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("group"))
-    own = own.join(asked, "group").join(sizes, "group")
-    spread = F.pmod(F.xxhash64("node"), n_blocks(F.col("n")))
-    own = own.select(F.struct("group", spread.alias("part")).alias("block"), F.lit(False).alias("asks"), "node")
-    parts = F.explode(F.sequence(F.lit(0).cast("long"), n_blocks(F.col("n")) - 1)).alias("part")
-    askers = asking.select("node", "group", parts).select(F.struct("group", "part").alias("block"), F.lit(True).alias("asks"), "node")
-    rows = own.unionByName(askers).join(sets, "node").withColumn("block", F.xxhash64("block"))
-    more = materialize(_links_in_blocks(rows))
+    own = materialize(_grouped(involved, groups))
+    outside = _outside_largest(members, own)
+    askers = outside.select(F.col("largest").alias("topic"), "node", "group").distinct()
+    topics = askers.select("topic").distinct()
+    asked = own.join(topics, F.col("group") == F.col("topic"))
+    more = _in_blocks(asked, askers, asked.groupBy("topic").agg(F.count("*").alias("n")), sets)
+    if not more.isEmpty():
+        links = links.union(more)
+        groups = components(links)
+
+    rest = _grouped(outside.select(F.col("key").alias("topic"), "node"), groups)
+    apart = rest.groupBy("topic").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
+    apart = materialize(apart.filter("low != high").select("topic", "n"))
+    more = _in_blocks(rest, rest, apart, sets)
     if not more.isEmpty():
         groups = components(links.union(more))
 
