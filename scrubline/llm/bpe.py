@@ -16,8 +16,8 @@ import heapq
 import json
 import re
 from collections.abc import Iterator
-from itertools import accumulate, chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -97,15 +97,16 @@ class ByteBpe:
         return tuple([s for s in symbols if s >= 0])
 
     def encoder(self):
-        """A function from a text to the list of its ids, which remembers words."""
+        """A function from a text to its ids as packed 32-bit integers, which remembers words."""
+        packed = {i: i.to_bytes(4, "little") for i in self.pieces}.__getitem__
 
         class Words(dict):
-            def __missing__(words, text: str) -> tuple[int, ...]:
+            def __missing__(words, text: str) -> bytes:
                 parts = self.find_words(text)
                 if len(parts) > 1:
-                    ids = tuple(chain.from_iterable(map(words.__getitem__, parts)))
+                    ids = b"".join(map(words.__getitem__, parts))
                 else:
-                    ids = self.merge(text.encode())
+                    ids = b"".join(map(packed, self.merge(text.encode())))
                 if len(words) >= REMEMBERED_WORDS:
                     words.clear()
                 if len(text) < 64:
@@ -114,21 +115,17 @@ class ByteBpe:
 
         ids_of = Words().__getitem__
 
-        def encode(text: str) -> list[int]:
+        def encode(text: str) -> bytes:
             if self.special and any(map(text.__contains__, self.special)):
                 parts = self.split_special(text)
-                return [
-                    i
-                    for part in parts
-                    for i in ([self.special[part]] if part in self.special else encode(part))
-                ]
+                return b"".join(packed(self.special[x]) if x in self.special else encode(x) for x in parts)
             if self.find_inner_space(text):
                 words = self.find_words(text)
             else:
                 # A space after a character that is not white space always begins a word.
                 first, *rest = text.split(" ")
                 words = [first, *map(" ".__add__, rest)] if first else map(" ".__add__, rest)
-            return list(chain.from_iterable(map(ids_of, words)))
+            return b"".join(map(ids_of, words))
 
         return encode
 
@@ -144,13 +141,11 @@ def encode_text(text: Column, tokenizer_json: str) -> Column:
     Special tokens written out in a text become their own ids.
     """
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        import numpy as np
-
         one = ByteBpe(tokenizer_json).encoder()
         for texts in batches:
-            ids = [np.array(one(t.as_py() or ""), dtype=np.int32) for t in texts]
-            ends = np.fromiter(accumulate(map(len, ids), initial=0), dtype=np.int32, count=len(ids) + 1)
-            yield pa.ListArray.from_arrays(ends, np.concatenate([*ids, np.empty(0, dtype=np.int32)]))
+            ids = [one(t.as_py() or "") for t in texts]
+            ends = np.cumsum([0, *map(len, ids)]) // 4
+            yield pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(ids), dtype=np.int32))
 
     return F.arrow_udf(encode, ArrayType(IntegerType()))(text)
 
@@ -160,12 +155,6 @@ def decode_ids(ids: Column, tokenizer_json: str) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = ByteBpe(tokenizer_json)
         for lists in batches:
-            ids = lists.flatten().to_pylist()
-            lengths = lists.value_lengths().to_pylist()
-            ends = accumulate(length or 0 for length in lengths)
-            yield pa.array(
-                [None if n is None else bpe.decode(ids[end - n : end]) for n, end in zip(lengths, ends)],
-                pa.string(),
-            )
+            yield pa.array([bpe.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in lists], pa.string())
 
     return F.arrow_udf(decode, StringType())(ids)
