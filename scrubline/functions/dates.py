@@ -25,10 +25,10 @@ DATE_PATTERN = "M/d/yyyy"
 
 # Whole-text shapes; the groups feed the rewrite into ISO form.  The hour of
 # the 12-hour clock is 1 to 12, minutes and seconds 00 to 59.
-_DATETIME_SHAPE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) (0?[1-9]|1[0-2]):([0-5][0-9]):([0-5][0-9]) (AM|PM)$"
-_DATE_SHAPE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-_ISO_DATETIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_DATETIME_SHAPE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) (0?[1-9]|1[0-2]):([0-5][0-9]):([0-5][0-9]) (AM|PM)\z"
+_DATE_SHAPE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+_ISO_DATETIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def try_parse_timestamp(c: str | Column, day_first: bool = False) -> Column:

@@ -218,7 +218,7 @@ def month_year_mismatch(spark: SparkSession, base: str) -> DataFrame:
     parts = F.split(my, " ", -1)
     abbr = F.element_at(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.month(t))
     year = F.year(t).cast("string")
-    agree = F.coalesce((F.get(parts, 0) == abbr) & (F.get(parts, 1) == year), F.lit(False))
+    agree = F.coalesce((F.size(parts) == 2) & (F.get(parts, 0) == abbr) & (F.get(parts, 1) == year), F.lit(False))
     out = df.select(
         "file_id",
         "line_no",
@@ -283,8 +283,8 @@ def detect_datetime_format_per_file(spark: SparkSession, base: str) -> DataFrame
     return scores.filter("chosen").select("file_id", "column_name", "format", "parsed", "non_missing")
 
 
-_BIGINT_SHAPE = r"^[+-]?[0-9]+$"
-_DOUBLE_SHAPE = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|[iI][nN][fF]([iI][nN][iI][tT][yY])?)$"
+_BIGINT_SHAPE = r"^[+-]?[0-9]+\z"
+_DOUBLE_SHAPE = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|[iI][nN][fF]([iI][nN][iI][tT][yY])?)\z"
 _BOOLEAN_VALUES = ("True", "False", "TRUE", "FALSE", "true", "false")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.functions import null_if_token, try_parse_timestamp
+from scrubline.functions import null_if_token, parse_timestamp
 from scrubline.jobs.sql import TOKEN_LIST
 from scrubline.operators.sketches import distinct_estimate, top_items
 from scrubline.sources.tables import outcome_rows
@@ -29,7 +29,7 @@ def approx_distinct_animals(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct animals per (type, outcome year)."""
     df = outcome_rows(spark, base).select(
         null_if_token(TYPE).alias(TYPE),
-        F.year(try_parse_timestamp(null_if_token("datetime"))).alias("outcome_year"),
+        F.year(parse_timestamp("datetime")).alias("outcome_year"),
         "animal_id",
     )
     df = df.filter(F.col(TYPE).isNotNull() & F.col("outcome_year").isNotNull())

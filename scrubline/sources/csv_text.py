@@ -15,9 +15,7 @@ Rules:
 * one trailing CR is dropped from each line; lines of a record join with LF;
 * line 0 is the header; a leading U+FEFF is dropped from it;
 * blank records are skipped;
-* header names map to columns by name, in any order (``MonthYear`` to
-  ``month_year``, ``DateTime`` to ``datetime``, others lower case with
-  underscores);
+* header names map to columns by name, in any order (see ``HEADER_NAMES``);
 * a short record is padded with nulls; a file with any record wider than
   its header is rejected (``long_record``), as is a file whose header does
   not name the twelve export columns each once (``bad_header``) and a file
@@ -32,36 +30,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.functions.nulls import NULL_TOKENS
-from scrubline.operators.numbering import dense_number, running_scan
+from scrubline.operators.numbering import running_scan
 from scrubline.session import materialize
 from scrubline.sources.tables import EXPORT_COLUMNS
 
-# Commas outside double quotes: a comma followed by an even number of quotes.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
-
-# Header names whose column name is not the plain lower-case form.
-HEADER_RENAMES = {"MonthYear": "month_year", "DateTime": "datetime"}
+# The names that an export file's header gives the columns.
+HEADER_NAMES = {
+    "animal_id": "Animal ID",
+    "name": "Name",
+    "datetime": "DateTime",
+    "month_year": "MonthYear",
+    "date_of_birth": "Date of Birth",
+    "outcome_type": "Outcome Type",
+    "outcome_subtype": "Outcome Subtype",
+    "animal_type": "Animal Type",
+    "sex_upon_outcome": "Sex upon Outcome",
+    "age_upon_outcome": "Age upon Outcome",
+    "breed": "Breed",
+    "color": "Color",
+}
+
+# Put behind the last field of a record to tell where it ends.
+END = "\u0001end\u0001"
 
 RECORD_COLUMNS = ("file_id", "record_no", *EXPORT_COLUMNS)
 
 
-def _header_name(f):
-    plain = F.regexp_replace(F.lower(F.trim(f)), " ", "_")
-    expr = plain
-    for raw, name in HEADER_RENAMES.items():
-        expr = F.when(F.trim(f) == raw, F.lit(name)).otherwise(expr)
-    return expr
-
-
-def _unquote(f):
-    quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-    return F.when(quoted, F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f)
-
-
 def split_fields(text) -> F.Column:
-    """The fields of one CSV record, unquoted; null tokens become null."""
-    raw = F.split(text, FIELD_SEPARATOR, -1)
-    return F.transform(raw, lambda f: F.when(~_unquote(f).isin(*NULL_TOKENS), _unquote(f)))
+    """The fields of one CSV record, unquoted, with ``END`` behind the last; null if it has too many.
+
+    The array has one place more than the export has columns. Empty fields are null.
+    """
+    places = [f"f{i}" for i in range(len(EXPORT_COLUMNS) + 1)]
+    schema = ", ".join(f"{place} string" for place in places)
+    options = {"quote": '"', "escape": '"', "maxCharsPerColumn": "-1"}
+    parsed = F.from_csv(F.concat(text, F.lit("," + END)), F.lit(schema), options)
+    fields = F.transform(F.array(parsed), lambda p: F.array(*[p[place] for place in places]))[0]
+    return F.transform(F.array(fields), lambda f: F.when(F.array_contains(f, END), f))[0]
 
 
 def assemble_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -79,7 +84,7 @@ def assemble_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     is a record by itself and never leaves its task.
     """
     once = lines.dropDuplicates(["file_id", "line_no"])
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     text = F.when(F.col("line_no") == 0, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
     quotes = F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
     clean = once.select("file_id", "line_no", text.alias("text"), (quotes % 2 == 1).alias("_odd"))
@@ -132,25 +137,17 @@ def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     recs = recs.filter((F.col("first_line_no") == 0) | (F.col("text") != ""))
     # Parsed once and checkpointed: the header check, the width check and the
     # mapping all read it, and no later read repeats the line scans.
-    parsed = materialize(
-        recs.select(
-            "file_id",
-            "first_line_no",
-            F.when(F.col("first_line_no") == 0, F.transform(F.split("text", ",", -1), _header_name))
-            .otherwise(split_fields(F.col("text")))
-            .alias("fields"),
-        )
-    )
-    wanted = F.array(*[F.lit(c) for c in sorted(EXPORT_COLUMNS)])
+    parsed = materialize(recs.select("file_id", "first_line_no", split_fields(F.col("text")).alias("fields")))
+    wanted = F.array(*[F.lit(name) for name in sorted([*HEADER_NAMES.values(), END])])
     header = parsed.filter(F.col("first_line_no") == 0).select(
         "file_id",
         F.col("fields").alias("header"),
-        (F.array_sort("fields") == wanted).alias("header_ok"),
-        F.size("fields").alias("width"),
+        F.coalesce(F.array_sort("fields") == wanted, F.lit(False)).alias("header_ok"),
     )
     # One row per file; adaptive execution broadcasts it on its measured size.
     fields = parsed.filter(F.col("first_line_no") > 0).join(header, "file_id", "inner")
-    long = fields.filter(F.size("fields") > F.col("width")).groupBy("file_id").agg(
+    wide = fields.filter(F.col("fields").isNull()).join(unclosed, ["file_id", "first_line_no"], "left_anti")
+    long = wide.groupBy("file_id").agg(
         F.min("first_line_no").alias("first_line_no")
     )
     bad = header.filter(~F.col("header_ok")).select(
@@ -168,20 +165,15 @@ def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     dropped = long.select("file_id").unionByName(unclosed.select("file_id"))
     good = fields.filter("header_ok").join(dropped, "file_id", "left_anti")
+    # Places behind the end of a short record are null, as are missing values.
+    place = {c: F.array_position("header", F.lit(name)).cast("int") - 1 for c, name in HEADER_NAMES.items()}
+    field = lambda c: F.get("fields", place[c])
     mapped = good.select(
         "file_id",
         "first_line_no",
-        *[F.get(F.col("fields"), F.array_position("header", F.lit(c)).cast("int") - 1).alias(c) for c in EXPORT_COLUMNS],
-    )
-    numbered = dense_number(
-        mapped,
-        ["file_id", "first_line_no"],
-        [F.col("file_id"), F.floor(F.col("first_line_no") / 65536)],
-        "_g",
-        unique=True,
-    )
-    first = numbered.groupBy("file_id").agg(F.min("_g").alias("_g0"))
-    records = numbered.join(first, "file_id").select(
-        "file_id", (F.col("_g") - F.col("_g0")).alias("record_no"), *EXPORT_COLUMNS
+        *[F.when(~field(c).isin(*NULL_TOKENS, END), field(c)).alias(c) for c in EXPORT_COLUMNS],
+        F.lit(1).alias("_one"),
     )
+    numbered = running_scan(mapped, "file_id", "first_line_no", "_one", "record_no")
+    records = numbered.select("file_id", F.col("record_no").cast("bigint"), *EXPORT_COLUMNS)
     return records, rejected

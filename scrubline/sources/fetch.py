@@ -11,7 +11,7 @@ Files on a Hadoop file system (``hdfs://``, ``s3a://``, ``abfss://``,
 ``gs://``, ``file://``...) that are plain, gzip or bzip2 with the matching
 file suffix are read by Spark's own text reader instead: it splits plain
 files across tasks and needs no Python.  Everything else (``http(s)://``,
-zstd, xz, zip (first member), suffixes that do not match the codec) is
+zstd, xz, zip, suffixes that do not match the codec) is
 fetched by the Python tasks.  A file that cannot be fetched or decoded
 produces no lines and one row in the failure report.
 """
@@ -21,8 +21,11 @@ from __future__ import annotations
 import bz2
 import gzip
 import io
+import itertools
 import lzma
+import shutil
 import sys
+import tempfile
 import urllib.request
 import zipfile
 from collections.abc import Iterator
@@ -44,7 +47,9 @@ FETCH_TIMEOUT_SECONDS = 60
 FETCHED_SCHEMA = "file_id bigint, line_no bigint, line string, error string"
 
 
-def _open(uri: str):
+def _open(uri: str | io.BytesIO):
+    if not isinstance(uri, str):
+        return uri
     if uri.startswith(("http://", "https://")):
         return urllib.request.urlopen(uri, timeout=FETCH_TIMEOUT_SECONDS)
     return open(uri.removeprefix("file://"), "rb")
@@ -63,33 +68,64 @@ def _decoded(raw, codec: str | None):
         import zstandard
 
         return zstandard.ZstdDecompressor().stream_reader(raw)
-    if codec == "zip":
-        archive = zipfile.ZipFile(io.BytesIO(raw.read()))
-        return archive.open(archive.namelist()[0])
     raise ValueError(f"unknown codec {codec!r}")
 
 
-def _file_lines(file_id: int, uri: str, codec: str | None) -> Iterator[pd.DataFrame]:
-    """Chunks of one file's lines (line feed removed; a CR before it is kept)."""
-    chunk: list[str] = []
-    start = 0
-    try:
-        with _open(uri) as raw:
-            text = io.TextIOWrapper(_decoded(raw, codec), encoding="utf-8", newline="")
-            for line in text:
-                chunk.append(line[:-1] if line.endswith("\n") else line)
-                if len(chunk) == LINES_PER_CHUNK:
-                    yield _frame(file_id, start, chunk)
-                    start += len(chunk)
-                    chunk = []
-    except Exception as exc:
-        # Reported per file; one unreadable file never stops the others.
-        yield pd.DataFrame(
-            {"file_id": [file_id], "line_no": [None], "line": [None], "error": [f"{type(exc).__name__}: {exc}"]}
-        )
+def _unpack(raw, codec: str | None, target) -> None:
+    """Write the whole decompressed file to ``target``; an incomplete file raises an error.
+
+    The members of a zip archive are parts of one file: a later member's
+    header line must repeat the first one's, and is left out.
+    """
+    if codec != "zip":
+        shutil.copyfileobj(_decoded(raw, codec), target)
         return
-    if chunk:
-        yield _frame(file_id, start, chunk)
+    with tempfile.TemporaryFile() as packed:
+        shutil.copyfileobj(raw, packed)
+        archive = zipfile.ZipFile(packed)
+        header = None
+        for name in archive.namelist():
+            if name.endswith("/"):
+                continue
+            with archive.open(name) as member:
+                first = member.readline()
+                if header is None:
+                    header = first.rstrip(b"\r\n")
+                    target.write(first)
+                elif first.rstrip(b"\r\n") != header:
+                    raise ValueError(f"member {name!r} has another header")
+                last = first
+                for last in member:
+                    target.write(last)
+                if not last.endswith(b"\n"):
+                    target.write(b"\n")
+
+
+def _file_lines(file_id: int, uri: str | io.BytesIO, codec: str | None) -> Iterator[pd.DataFrame]:
+    """Chunks of one file's lines (line feed removed; a CR before it is kept).
+
+    The file is fetched, decompressed and decoded to its end before the first
+    line is given out, so a file that fails gives a report and no lines.
+    """
+    with tempfile.TemporaryFile() as whole:
+        try:
+            with _open(uri) as raw:
+                _unpack(raw, codec, whole)
+            whole.seek(0)
+            text = io.TextIOWrapper(whole, encoding="utf-8", newline="\n")
+            while text.read(1 << 20):
+                pass
+        except Exception as exc:
+            # Reported per file; one unreadable file never stops the others.
+            yield pd.DataFrame(
+                {"file_id": [file_id], "line_no": [None], "line": [None], "error": [f"{type(exc).__name__}: {exc}"]}
+            )
+            return
+        text.seek(0)
+        start = 0
+        while chunk := [line.removesuffix("\n") for line in itertools.islice(text, LINES_PER_CHUNK)]:
+            yield _frame(file_id, start, chunk)
+            start += len(chunk)
 
 
 def _frame(file_id: int, start: int, lines: list[str]) -> pd.DataFrame:
@@ -99,6 +135,17 @@ def _frame(file_id: int, start: int, lines: list[str]) -> pd.DataFrame:
     )
 
 
+def read_packed_lines(files: DataFrame) -> DataFrame:
+    """Lines, or the error, of whole files given as ``file_id``, ``codec`` and ``content`` (their bytes)."""
+
+    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for file_id, codec, content in batch[["file_id", "codec", "content"]].itertuples(index=False):
+                yield from _file_lines(int(file_id), io.BytesIO(content), codec)
+
+    return files.select("file_id", "codec", "content").mapInPandas(unpack, FETCHED_SCHEMA)
+
+
 def _fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for file_id, uri, codec in batch[["file_id", "file_uri", "codec"]].itertuples(index=False):

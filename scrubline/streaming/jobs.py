@@ -9,10 +9,10 @@ written twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.functions import clean_name, null_if_token, nullify_tokens, try_parse_timestamp
+from scrubline.functions import clean_name, null_if_token, nullify_tokens, parse_timestamp
 from scrubline.plans import cleaning
 from scrubline.streaming import state
 from scrubline.streaming.source import outcome_stream, run_until_caught_up
@@ -94,12 +94,17 @@ def _weighted_modes(counts: DataFrame) -> DataFrame:
 
 
 def _event_rows(batch: DataFrame) -> DataFrame:
-    return batch.withColumn("event_time", try_parse_timestamp(null_if_token("datetime")))
+    return batch.withColumn("event_time", parse_timestamp("datetime"))
 
 
 _WATERMARK_DDL = "max_event timestamp_ntz"
 
 
+def _wall_clock(value) -> Column:
+    """A time without zone as a column; passed as text, since a literal would be moved between zones."""
+    return F.lit(None if value is None else value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _previous_max_event(spark: SparkSession, wm_path: str, batch_id: int):
     """Greatest event time of all arrivals before ``batch_id`` (one value from a one-row state)."""
     return state.read_before(spark, wm_path, _WATERMARK_DDL, batch_id).agg(F.max("max_event")).first()[0]
@@ -108,7 +113,7 @@ def _previous_max_event(spark: SparkSession, wm_path: str, batch_id: int):
 def _flag_late(spark: SparkSession, batch: DataFrame, batch_id: int, wm_path: str, delay_days: int):
     """(rows with event_time and watermark, greatest event time so far) for one arrival."""
     seen = _previous_max_event(spark, wm_path, batch_id)
-    watermark = F.lit(seen).cast("timestamp_ntz") - F.make_dt_interval(days=F.lit(delay_days))
+    watermark = _wall_clock(seen) - F.make_dt_interval(days=F.lit(delay_days))
     rows = _event_rows(batch).withColumn("watermark", watermark)
     batch_max = rows.agg(F.max("event_time")).first()[0]
     newest = max([t for t in (seen, batch_max) if t is not None], default=None)
@@ -175,7 +180,7 @@ def stream_monthly_outcome_counts(
         if newest is None:
             done = F.lit(False)
         else:
-            new_wm = F.lit(newest).cast("timestamp_ntz") - F.make_dt_interval(days=F.lit(delay_days))
+            new_wm = _wall_clock(newest) - F.make_dt_interval(days=F.lit(delay_days))
             done = month_end <= new_wm
         merged = merged.withColumn("_done", done)
         state.write_version(merged.filter("_done").drop("_done"), sink, batch_id)

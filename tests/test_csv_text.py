@@ -60,3 +60,19 @@ def test_rejects_long_records_and_bad_headers(spark):
         (1, "long_record", 2), (2, "bad_header", 0), (3, "long_record", 1), (5, "unclosed_quote", 2),
     ]
     assert sorted({r.file_id for r in records.collect()}) == [4]
+
+
+def test_quotes_headers_and_line_ends(spark):
+    quoted = ",".join(f'"{name}"' for name in HEADER.split(","))
+    many = '"' + '""' * 10_000 + '"'
+    files = {
+        1: [quoted, f"A1,{many},b,c,d,e,f,g,h,i,j,k"],
+        2: [HEADER, "A1,a,b,c,d,e,f,g,h,i,j,k\r\r"],
+        3: [HEADER, "A1,a,b,c,d,e,f,g,h,i,j,k,"],
+        4: [HEADER.lower(), "A1,a,b,c,d,e,f,g,h,i,j,k"],
+    }
+    records, rejected = parse_export_lines(lines_df(spark, files))
+    rows = {r["file_id"]: r for r in records.collect()}
+    assert rows[1]["name"] == '"' * 10_000
+    assert "k\r" in rows[2].asDict().values()
+    assert sorted(tuple(r) for r in rejected.collect()) == [(3, "long_record", 1), (4, "bad_header", 0)]

@@ -43,3 +43,20 @@ def test_ingest_all_codecs(spark, tmp_path):
     assert len(rows) == 24
     assert {r.color for r in rows if r.animal_id == "A1"} == {"Black\nsee notes"}
     assert [r.file_id for r in failed.collect()] == [99]
+
+
+def test_incomplete_and_many_member_files(spark, tmp_path):
+    import gzip
+    import zipfile
+
+    from scrubline.sources.fetch import _file_lines
+
+    text = b"h\n" + b"".join(b"%d\n" % i for i in range(200_000))
+    (tmp_path / "cut.gz").write_bytes(gzip.compress(text)[:-2000])
+    with zipfile.ZipFile(tmp_path / "two.zip", "w") as archive:
+        archive.writestr("a.csv", "h\n1\n")
+        archive.writestr("b.csv", "h\n2\r3\n")
+    cut = list(_file_lines(1, str(tmp_path / "cut.gz"), "gzip"))
+    assert len(cut) == 1 and cut[0]["error"][0] and cut[0]["line"][0] is None
+    two = list(_file_lines(2, str(tmp_path / "two.zip"), "zip"))
+    assert [line for frame in two for line in frame["line"]] == ["h", "1", "2\r3"]

@@ -96,3 +96,12 @@ def test_split_month_year(spark):
         one_col(spark, ["May  2019"]).select(*split_month_year("v")).collect()
     lenient = split_month_year("v", strict=False)
     assert one_col(spark, ["May 1 2019"]).select(lenient[1].alias("y")).first().y == "1"
+
+
+def test_dates_with_line_ends_do_not_parse(spark):
+    from scrubline.functions.dates import try_parse_date, try_parse_timestamp
+
+    rows = [(f"04/09/2019 06:20:00 PM{end}", f"04/09/2019{end}") for end in ("", "\n", "\r")]
+    df = spark.createDataFrame(rows, "t string, d string")
+    parsed = df.select(try_parse_timestamp("t").isNotNull(), try_parse_date("d").isNotNull()).collect()
+    assert [tuple(r) for r in parsed] == [(True, True), (False, False), (False, False)]

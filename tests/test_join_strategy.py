@@ -1,8 +1,7 @@
-"""The mode join broadcasts only proven-small tables and falls back to a shuffle join."""
+"""The mode join leaves the choice between broadcast and shuffle to Spark, with the same result."""
 
 from pyspark.sql import functions as F
 
-from scrubline import session
 from scrubline.plans.cleaning import fill_from_type_mode
 
 
@@ -19,13 +18,12 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_broadcast_when_small_and_shuffle_beyond(spark, monkeypatch):
+def test_broadcast_when_small_and_shuffle_beyond(spark):
     df = skewed(spark).cache()
     small = fill_from_type_mode(df)
     broadcast_rows = sorted(tuple(r) for r in small.collect())
     assert "BroadcastHashJoin" in plan_of(small)
 
-    monkeypatch.setattr(session, "BROADCAST_ROW_LIMIT", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
