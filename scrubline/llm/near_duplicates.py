@@ -245,7 +245,8 @@ def find_groups(docs: DataFrame, width: int = 5) -> DataFrame:
 def keep_firsts(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """The rows of ``docs`` that :func:`find_groups` keeps, one of each id; all rows without an id."""
     dropped = groups.filter("not kept").select(F.col("doc_id").alias("dropped")).distinct()
-    left = docs.join(dropped, docs["doc_id"] == F.col("dropped"), "left_anti")
+    # The list of dropped ids grows with the corpus, so it is never broadcast.
+    left = docs.join(dropped.hint("merge"), docs["doc_id"] == F.col("dropped"), "left_anti")
     # Repeated ids are rare; only their rows are moved to be reduced to one.
     repeated = groups.filter("kept and doc_id is not null").groupBy(F.col("doc_id").alias("repeated")).count()
     repeated = materialize(repeated.filter("count > 1").select("repeated"))
