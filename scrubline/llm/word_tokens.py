@@ -36,6 +36,7 @@ class WordTokenizer:
             token.content.encode() for token in self.library.get_added_tokens_decoder().values()
         ]
         self.known: dict[bytes, bytes] = {}
+        self.words: dict[str, bytes] = {}
 
     def _encode_part(self, part: bytes) -> bytes:
         """The ids of a text without ASCII white space or special tokens."""
@@ -48,7 +49,14 @@ class WordTokenizer:
         else:
             normal = self.library.normalizer.normalize_str(text)
             words = [word for word, _ in self.library.pre_tokenizer.pre_tokenize_str(normal)]
-        return b"".join([self.packed[t.id] for word in words for t in self.tokenize(word)])
+        return b"".join(map(self._encode_word, words))
+
+    def _encode_word(self, word: str) -> bytes:
+        """The ids of one word as the tokenizer cuts them; parts with other signs or capitals share it."""
+        ids = self.words.get(word)
+        if ids is None:
+            ids = self.words[word] = b"".join([self.packed[t.id] for t in self.tokenize(word)])
+        return ids
 
     def encode(self, text: bytes) -> bytes:
         import numpy as np
@@ -64,6 +72,7 @@ class WordTokenizer:
             pass
         if len(known) >= REMEMBERED_PARTS:
             known.clear()
+            self.words.clear()
         for part in set(parts):
             if part not in known:
                 known[part] = self._encode_part(part)
