@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scrubline.llm import rans
-from scrubline.llm.word_tokens import WordTokenizer
+from scrubline.llm.word_tokens import shared_tokenizer
 from scrubline.session import materialize
 
 MAGIC = 0x3153474553444954  # "TIDSEGS1"
@@ -67,9 +67,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     File names ascend with the document ids; documents of equal id lie together
     in no set order, those without one come first. A null text counts as empty.
     """
+    worker_tokenizer = shared_tokenizer(docs.sparkSession, tokenizer_json)
 
     def segments(batches: Iterator) -> Iterator:
-        tokenizer = WordTokenizer(tokenizer_json)
+        tokenizer = worker_tokenizer()
         end = end_id.to_bytes(4, "little")
         names, ids, held = [], [], 0
         for batch in batches:

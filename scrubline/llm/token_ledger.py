@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from scrubline.llm.word_tokens import WordTokenizer
+from scrubline.llm.word_tokens import shared_tokenizer
 from scrubline.session import materialize
 
 TABLES = {
@@ -37,8 +37,10 @@ KEYS = ["source", "lang", "version"]
 
 def count_tokens(text: Column, tokenizer_json: str) -> Column:
     """The number of token ids of every text; a null text has none."""
+    worker_tokenizer = shared_tokenizer(SparkSession.active(), tokenizer_json)
+
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = WordTokenizer(tokenizer_json)
+        tokenizer = worker_tokenizer()
         for texts in batches:
             texts = texts.cast(pa.binary())
             yield pa.array([len(tokenizer.encode(t.as_py() or b"")) // 4 for t in texts], pa.int64())

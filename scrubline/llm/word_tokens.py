@@ -1,21 +1,24 @@
 """Token ids of whole texts from a word-level BPE tokenizer of the tokenizers library.
 
 For tokenizers that drop white space: a text's ids are then those of its
-white-space-separated parts in a row. Parts repeat, so each task tokenizes a
-part once and remembers its ids, in bounded memory.
+white-space-separated parts in a row. Parts repeat, so each Python worker
+tokenizes a part once and remembers its ids, in bounded memory.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from unicodedata import normalize
 
+from pyspark.sql import SparkSession
+
 from scrubline.llm.bpe import byte_letters
 
 # The tokenizer's word pattern, for text without white space.
 PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{L}\p{N}]+"
 
-# Parts whose ids a task remembers before it starts afresh.
-REMEMBERED_PARTS = 500_000
+# Parts whose ids a worker remembers before it starts afresh, some 200 MB.
+REMEMBERED_PARTS = 1_000_000
 
 
 class WordTokenizer:
@@ -77,3 +80,19 @@ class WordTokenizer:
             if part not in known:
                 known[part] = self._encode_part(part)
         return b"".join(map(known.__getitem__, parts))
+
+
+def shared_tokenizer(spark: SparkSession, tokenizer_json: str) -> Callable[[], WordTokenizer]:
+    """A function for tasks that gives their worker's tokenizer.
+
+    A worker keeps a broadcast value from task to task, and with it the
+    tokenizer and the parts it remembers.
+    """
+    kept = spark.sparkContext.broadcast({"json": tokenizer_json})
+
+    def tokenizer() -> WordTokenizer:
+        if "tokenizer" not in kept.value:
+            kept.value["tokenizer"] = WordTokenizer(kept.value["json"])
+        return kept.value["tokenizer"]
+
+    return tokenizer
