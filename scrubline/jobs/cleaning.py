@@ -15,6 +15,7 @@ from scrubline.functions import (
     strip_non_alnum,
     trim_whitespace,
 )
+from scrubline.functions.text import UNICODE_WHITESPACE
 from scrubline.jobs.sql import DATE_SQL, DATETIME_SQL, NULLED_OUTCOMES, TYPE_MODES, nulled
 from scrubline.operators.modes import group_mode_table, impute_group_mode
 from scrubline.plans import cleaning
@@ -33,6 +34,11 @@ def clean_records_target_scope(spark: SparkSession, base: str) -> DataFrame:
     return cleaning.clean_records(outcome_rows(spark, base), fill_scope="target")
 
 
+def clean_records_as_described(spark: SparkSession, base: str) -> DataFrame:
+    """Every record kept: ids used as names blanked, only missing subtypes filled."""
+    return cleaning.clean_records_as_described(outcome_rows(spark, base))
+
+
 def clean_each_export(spark: SparkSession, base: str) -> DataFrame:
     """Every export file cleaned on its own: modes are taken per file and type."""
     return cleaning.clean_records(outcome_rows(spark, base), group_keys=("file_id",))
@@ -174,6 +180,22 @@ SELECT file_id, line_no, animal_id,
 FROM kept LEFT JOIN modes USING (outcome_type)
 """
 
+CLEAN_RECORDS_AS_DESCRIBED_SQL = f"""
+WITH raw AS ({NULLED_OUTCOMES}),
+n AS (SELECT * REPLACE (coalesce(outcome_type, 'Unknown') AS outcome_type, trim(name, '{UNICODE_WHITESPACE}') AS name) FROM raw),
+modes AS ({TYPE_MODES})
+SELECT file_id, line_no, animal_id,
+  CASE WHEN regexp_full_match(name, 'A[0-9]+') THEN '' ELSE coalesce(name, 'Unknown') END AS name,
+  {DATETIME_SQL.format(c='datetime')} AS datetime,
+  {DATE_SQL.format(c='date_of_birth')} AS date_of_birth,
+  outcome_type,
+  coalesce(outcome_subtype, m, 'Unknown') AS outcome_subtype,
+  animal_type, sex_upon_outcome, age_upon_outcome, breed, color,
+  string_split(month_year, ' ')[1] AS month,
+  string_split(month_year, ' ')[2] AS year
+FROM n LEFT JOIN modes USING (outcome_type)
+"""
+
 CLEAN_EACH_EXPORT_SQL = f"""
 WITH n AS ({NULLED_OUTCOMES}),
 kept AS (SELECT * FROM n WHERE coalesce(outcome_type, 'Unknown') <> 'Unknown'),

@@ -214,20 +214,10 @@ def month_year_mismatch(spark: SparkSession, base: str) -> DataFrame:
     """Records whose month-year text disagrees with their outcome time, or is incomplete."""
     df = outcome_rows(spark, base).select("file_id", "line_no", "datetime", "month_year")
     t = parse_timestamp("datetime")
-    my = null_if_token("month_year")
-    parts = F.split(my, " ", -1)
-    abbr = F.element_at(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.month(t))
-    year = F.year(t).cast("string")
-    agree = F.coalesce((F.size(parts) == 2) & (F.get(parts, 0) == abbr) & (F.get(parts, 1) == year), F.lit(False))
-    out = df.select(
-        "file_id",
-        "line_no",
-        t.alias("t"),
-        F.concat_ws(" ", abbr, year).alias("expected"),
-        F.col("month_year").alias("found"),
-        agree.alias("agree"),
-    )
-    return out.filter(F.col("t").isNotNull() & ~F.col("agree")).select("file_id", "line_no", "expected", "found")
+    abbr = F.element_at(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.month("t"))
+    found = df.select("file_id", "line_no", t.alias("t"), F.col("month_year").alias("found")).filter("t is not null")
+    out = found.withColumn("expected", F.concat_ws(" ", abbr, F.date_format("t", "yyyy")))
+    return out.filter(~F.col("found").eqNullSafe(F.col("expected"))).select("file_id", "line_no", "expected", "found")
 
 
 # Candidate formats per date column, in preference order, with their parsers.
@@ -457,13 +447,12 @@ WHERE {nulled('date_of_birth')} IS NOT NULL AND try_strptime(date_of_birth, '%m/
 
 MONTH_YEAR_MISMATCH_SQL = f"""
 WITH p AS (
-  SELECT file_id, line_no, month_year,
-    {DATETIME_SQL.format(c=nulled('datetime'))} AS t,
-    string_split({nulled('month_year')}, ' ') AS parts
+  SELECT file_id, line_no, month_year AS found,
+    strftime({DATETIME_SQL.format(c=nulled('datetime'))}, '%b %Y') AS expected
   FROM outcome_rows
 )
-SELECT file_id, line_no, strftime(t, '%b %Y') AS expected, month_year AS found FROM p
-WHERE t IS NOT NULL AND NOT coalesce(parts[1] = strftime(t, '%b') AND parts[2] = strftime(t, '%Y'), false)
+SELECT file_id, line_no, expected, found FROM p
+WHERE expected IS NOT NULL AND found IS DISTINCT FROM expected
 """
 
 EXPORT_FILE_SUMMARY_SQL = f"""

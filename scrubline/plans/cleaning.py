@@ -29,13 +29,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scrubline.functions import clean_name, nullify_tokens, parse_date, parse_timestamp, split_month_year
+from scrubline.functions import (
+    clean_name,
+    nullify_tokens,
+    parse_date,
+    parse_timestamp,
+    split_month_year,
+    trim_whitespace,
+)
 from scrubline.operators.modes import group_mode_table, join_group_table
 
 UNKNOWN = "Unknown"
 TYPE = "outcome_type"
 SUBTYPE = "outcome_subtype"
 
+# An animal's id written in place of its name.
+ID_NAME_PATTERN = r"^A[0-9]+\z"
+
 
 def clean_names(df: DataFrame, column: str = "name", missing: str = UNKNOWN) -> DataFrame:
     """Clean the name column in place (null tokens count as missing)."""
@@ -141,6 +151,27 @@ def clean_records(
     return fill_from_type_mode(staged, group_keys, fill_scope)
 
 
+def clean_records_as_described(
+    df: DataFrame, blank_names: str = ID_NAME_PATTERN, keep_unknown: bool = True
+) -> DataFrame:
+    """The milder cleaning: real names and unknown types stay, only missing subtypes are filled.
+
+    Names are trimmed, and blanked where they match ``blank_names``. 'Unknown'
+    is a type like any other here; ``keep_unknown=False`` drops its rows.
+    """
+    df = nullify_tokens(df)
+    name = trim_whitespace("name")
+    named = df.withColumns(
+        {
+            "name": F.coalesce(F.when(name.rlike(blank_names), "").otherwise(name), F.lit(UNKNOWN)),
+            TYPE: F.coalesce(F.col(TYPE), F.lit(UNKNOWN)),
+        }
+    )
+    if not keep_unknown:
+        named = named.filter(F.col(TYPE) != UNKNOWN)
+    return fill_from_type_mode(clean_dates(named), fill_scope="target")
+
+
 def dropped_unknown_types(df: DataFrame) -> DataFrame:
     """The rows type cleaning drops, text unchanged, with a reason.
 

@@ -56,12 +56,12 @@ END = "\u0001end\u0001"
 RECORD_COLUMNS = ("file_id", "record_no", *EXPORT_COLUMNS)
 
 
-def split_fields(text) -> F.Column:
+def split_fields(text, width: int = len(EXPORT_COLUMNS)) -> F.Column:
     """The fields of one CSV record, unquoted, with ``END`` behind the last; null if it has too many.
 
-    The array has one place more than the export has columns. Empty fields are null.
+    The array has ``width`` places for fields and one more. Empty fields are null.
     """
-    places = [f"f{i}" for i in range(len(EXPORT_COLUMNS) + 1)]
+    places = [f"f{i}" for i in range(width + 1)]
     schema = ", ".join(f"{place} string" for place in places)
     options = {"quote": '"', "escape": '"', "maxCharsPerColumn": "-1"}
     parsed = F.from_csv(F.concat(text, F.lit("," + END)), F.lit(schema), options)

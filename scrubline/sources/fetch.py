@@ -64,29 +64,45 @@ def _decoded(raw, codec: str | None):
         return bz2.BZ2File(raw)
     if codec == "xz":
         return lzma.LZMAFile(raw)
-    if codec == "zstd":
-        import zstandard
-
-        return zstandard.ZstdDecompressor().stream_reader(raw)
     raise ValueError(f"unknown codec {codec!r}")
 
 
-def _unpack(raw, codec: str | None, target) -> None:
+def _unpack_zstd(raw, target) -> None:
+    """Decompress frame by frame: the library's stream reader takes a cut file for a whole one."""
+    import zstandard
+
+    frame = zstandard.ZstdDecompressor().decompressobj()
+    while chunk := raw.read(1 << 16):
+        while chunk:
+            if frame.eof:
+                frame = zstandard.ZstdDecompressor().decompressobj()
+            target.write(frame.decompress(chunk))
+            chunk = frame.unused_data
+    if not frame.eof:
+        raise EOFError("the compressed file is cut short")
+
+
+def _unpack(raw, codec: str | None, target, one_member: bool = False) -> None:
     """Write the whole decompressed file to ``target``; an incomplete file raises an error.
 
     The members of a zip archive are parts of one file: a later member's
-    header line must repeat the first one's, and is left out.
+    header line must repeat the first one's, and is left out. With ``one_member``, an
+    archive must hold exactly one file.
     """
+    if codec == "zstd":
+        _unpack_zstd(raw, target)
+        return
     if codec != "zip":
         shutil.copyfileobj(_decoded(raw, codec), target)
         return
     with tempfile.TemporaryFile() as packed:
         shutil.copyfileobj(raw, packed)
         archive = zipfile.ZipFile(packed)
+        names = [name for name in archive.namelist() if not name.endswith("/")]
+        if one_member and len(names) != 1:
+            raise ValueError(f"the archive holds {len(names)} files")
         header = None
-        for name in archive.namelist():
-            if name.endswith("/"):
-                continue
+        for name in names:
             with archive.open(name) as member:
                 first = member.readline()
                 if header is None:
@@ -101,7 +117,7 @@ def _unpack(raw, codec: str | None, target) -> None:
                     target.write(b"\n")
 
 
-def _file_lines(file_id: int, uri: str | io.BytesIO, codec: str | None) -> Iterator[pd.DataFrame]:
+def _file_lines(file_id: int, uri: str | io.BytesIO, codec: str | None, one_member: bool = False) -> Iterator[pd.DataFrame]:
     """Chunks of one file's lines (line feed removed; a CR before it is kept).
 
     The file is fetched, decompressed and decoded to its end before the first
@@ -110,7 +126,7 @@ def _file_lines(file_id: int, uri: str | io.BytesIO, codec: str | None) -> Itera
     with tempfile.TemporaryFile() as whole:
         try:
             with _open(uri) as raw:
-                _unpack(raw, codec, whole)
+                _unpack(raw, codec, whole, one_member)
             whole.seek(0)
             text = io.TextIOWrapper(whole, encoding="utf-8", newline="\n")
             while text.read(1 << 20):
@@ -135,13 +151,16 @@ def _frame(file_id: int, start: int, lines: list[str]) -> pd.DataFrame:
     )
 
 
-def read_packed_lines(files: DataFrame) -> DataFrame:
-    """Lines, or the error, of whole files given as ``file_id``, ``codec`` and ``content`` (their bytes)."""
+def read_packed_lines(files: DataFrame, one_member: bool = False) -> DataFrame:
+    """Lines, or the error, of whole files given as ``file_id``, ``codec`` and ``content`` (their bytes).
+
+    With ``one_member``, a zip archive must hold exactly one file.
+    """
 
     def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for file_id, codec, content in batch[["file_id", "codec", "content"]].itertuples(index=False):
-                yield from _file_lines(int(file_id), io.BytesIO(content), codec)
+                yield from _file_lines(int(file_id), io.BytesIO(content), codec, one_member)
 
     return files.select("file_id", "codec", "content").mapInPandas(unpack, FETCHED_SCHEMA)
 

@@ -2,7 +2,9 @@
 
 ``outcome_rows`` holds exported records with every field as the text found
 in the file; ``export_files`` lists delivered files; ``export_lines`` holds
-the raw text of further files, one row per physical line.  Each reader takes
+the raw text of further files, one row per physical line; ``delivered_files``
+holds whole files as bytes and ``paper_rows`` records typed in from paper forms.
+Each reader takes
 the folder holding the tables and selects columns explicitly, so Spark
 prunes the parquet scan to what a job uses.
 """
@@ -42,6 +44,14 @@ def outcome_rows(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "outcome_rows").select(*OUTCOME_COLUMNS)
 
 
+def paper_rows(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "paper_rows").select(*OUTCOME_COLUMNS)
+
+
+def delivered_files(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "delivered_files").select("file_id", "file_name", "content")
+
+
 def export_files(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "export_files").select(
         "file_id", "file_uri", "exported_at", "received_at", "codec"

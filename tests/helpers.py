@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("outcome_rows", "export_files", "export_lines", "orders")
+TABLES = ("outcome_rows", "export_files", "export_lines", "paper_rows", "orders")
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
