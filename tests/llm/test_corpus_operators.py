@@ -213,6 +213,17 @@ def test_perplexity_tells_prose_from_noise(spark):
     assert all(r.kept for r in perplexity.classify(df, spark.range(0).toDF("doc_id")).collect())
 
 
+def test_languages_with_little_trusted_text_keep_their_documents(spark):
+    rng = random.Random(4)
+    english = [(i, prose(rng, 80), "en") for i in range(60)]
+    other = "el viejo molino mira pasar barcas lentas mientras llueve sobre campos secos".split()
+    spanish = [(100 + i, " ".join(rng.choices(other, k=80)), lang) for i, lang in enumerate(["es"] * 10 + [None] * 10)]
+    df = spark.createDataFrame(english + spanish, "doc_id long, text string, lang string")
+    for n_spanish in (0, 1, 2):
+        trusted = spark.createDataFrame([(i,) for i in [*range(40), *range(100, 100 + n_spanish)]], "doc_id long")
+        assert all(r.kept for r in perplexity.classify(df, trusted).collect())
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicates.find_groups(none).isEmpty()
