@@ -224,6 +224,22 @@ def test_languages_with_little_trusted_text_keep_their_documents(spark):
         assert all(r.kept for r in perplexity.classify(df, trusted).collect())
 
 
+def test_classifier_knows_words_and_repeats(spark, monkeypatch):
+    rng = random.Random(6)
+    good = [prose(rng, 80) for _ in range(60)]
+    # Made up for the test: the letters of usual words in words that don't exist, and one sentence over and over.
+    mixed = [" ".join(a[:2] + b[1:] for a, b in zip(rng.choices(WORDS, k=80), rng.choices(WORDS, k=80))) for _ in range(5)]
+    texts = [*good, *mixed, *((prose(rng, 12) + " ") * 30 for _ in range(5)), good[3], mixed[0], None, ""]
+    df = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    trusted = spark.range(40).toDF("doc_id")
+    found = {r.row.doc_id: r for r in perplexity.classify(df, trusted).collect()}
+    assert [i for i in range(len(texts)) if not found[i].kept] == [*range(60, 70), 71]
+    # Values that are looked up and values that are joined give the same.
+    monkeypatch.setattr(perplexity, "FREQUENT", 8)
+    joined = {r.row.doc_id: r for r in perplexity.classify(df, trusted).collect()}
+    assert all(joined[i].perplexity == pytest.approx(found[i].perplexity) for i in found) and len(joined) == len(texts)
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicates.find_groups(none).isEmpty()
