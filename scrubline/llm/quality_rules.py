@@ -24,12 +24,17 @@ FEWEST_WORDS = 50
 # Share of a document's characters that has to be left after cleaning.
 LEAST_LEFT = 0.5
 
-# Navigation and boilerplate come in lines of up to so many characters.
+# In lines of up to so many characters, one sign of navigation or boilerplate is enough.
+# In longer ones, which may be whole paragraphs, it has to make up a share of the line.
 SHORT_LINE = 240
+# Separators for each word, and sentences with boilerplate for each sentence.
+MENU_SEPARATORS = 0.2
+MOST_BOILERPLATE = 0.5
+SEPARATORS = "[|»›>·•]"
 NAVIGATION = (
     r"(?i)^\W*(home|menu|log ?in|sign (in|up)|register|search|next|previous|back to top|share|print|"
     r"read more|skip to content|contact us|about us|subscribe)\b[^.!?]{0,60}$"
-    r"|(\S+ ?[|»›>·•] ?){3}"
+    rf"|(\S+ ?{SEPARATORS} ?){{3}}"
 )
 BOILERPLATE = (
     r"(?i)all rights reserved|copyright|©|terms of (use|service)|privacy policy|cookies|javascript|"
@@ -50,7 +55,11 @@ def _keeps_line(line: Column) -> Column:
     shouts = F.regexp_count(line, F.lit("!!+"))
     odd = (symbols > MOST_SYMBOLS * size) | (shouts > 2)
     short = size <= SHORT_LINE
-    return ~F.when(odd, True).when(short, line.rlike(NAVIGATION) | line.rlike(BOILERPLATE)).otherwise(False)
+    menu = F.regexp_count(line, F.lit(SEPARATORS)) >= MENU_SEPARATORS * F.regexp_count(line, F.lit(r"[^\s|»›>·•]+"))
+    sentences = F.split(line, r"(?<=[.!?])\s+")
+    notices = F.size(F.filter(sentences, lambda sentence: sentence.rlike(BOILERPLATE)))
+    notice = line.rlike(BOILERPLATE) & (notices >= MOST_BOILERPLATE * F.size(sentences))
+    return ~F.when(odd, True).when(short, line.rlike(NAVIGATION) | line.rlike(BOILERPLATE)).otherwise(menu | notice)
 
 
 def clean_lines(docs: DataFrame) -> DataFrame:

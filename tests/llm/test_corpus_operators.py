@@ -84,6 +84,22 @@ def test_line_rules_remove_menus_and_reject_what_is_left(spark):
     assert [(r.row.doc_id, r.cleaned) for r in found] == [(0, good)]
 
 
+def test_line_rules_judge_long_lines(spark):
+    said = [f"Report {i} tells something new about river {i * 7}, mill {i * 3} and boat {i}." for i in range(12)]
+    good = " ".join([*said[:6], "It also names the privacy policy of the mill."]) + "\n" + " ".join(said[6:])
+    # Made up for the test: a menu and a notice, each on one long line.
+    menu = " » ".join(f"Topic {i} · News {i}" for i in range(13))
+    notice = (
+        "We and our partners use cookies to measure visits, to remember your choices on this site and to show you offers that suit "
+        "you. By staying here you agree to this use. Our privacy policy says which data we keep, for how long we keep them, and how "
+        "you can have them deleted at any time."
+    )
+    assert len(menu) > 240 and len(notice) > 240
+    texts = [f"{menu}\n{good}\n{notice}", f"{menu}\n{notice}"]
+    found = quality_rules.clean_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [(r.cleaned, r.kept) for r in sorted(found, key=lambda r: r.row.doc_id)] == [(good, True), ("", False)]
+
+
 def test_ledger_follows_changes_once(spark, tmp_path):
     path = str(tmp_path / "ledger")
     token_ledger.create_ledger(spark, path)
