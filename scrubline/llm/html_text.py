@@ -3,8 +3,10 @@
 Pages of one host share a layout. Merging their element trees by style (the
 path of tags and classes) shows what varies: a branch that has the same inner
 layout and the same text on most pages says little about any one page. Each
-branch gets an importance from the entropy of its layouts and of its texts,
-and branches of low importance are removed from all pages of the host.
+branch gets an importance from the entropy of its layouts and of its texts over
+the different pages of the host, copies counted once. In branches of low
+importance, the texts that different pages share are removed; a text that only
+one page has always stays.
 
 Statistics need several pages and can't tell a changing advert from a
 paragraph, so what an element declares comes first: ``article`` and ``main``
@@ -14,6 +16,7 @@ names a menu, footer, advert, form, comment section or the like never do.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterator
@@ -48,7 +51,10 @@ NOISE_NAMES = (
 # A host needs this many pages with a branch before its statistics count.
 LEAST_PAGES = 5
 LEAST_IMPORTANCE = 0.3
-# Hosts with branches to remove, up to which their list goes to every task.
+# A text is shared if it is on two pages and on this share of the pages with its branch,
+# so that a branch has a hundred shared texts at most, however large the host.
+LEAST_SHARED = 0.01
+# Hosts with texts to remove, up to which their list goes to every task.
 FEW_HOSTS = 100_000
 
 
@@ -121,12 +127,23 @@ def branch(path: str) -> str:
     return path.rpartition("/")[0] or path
 
 
+def mark(*parts: str) -> int:
+    """A 64-bit hash of some strings in order."""
+    return int.from_bytes(hashlib.blake2b("\n".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def branches_of(blocks: list[tuple[str, bool, str]]) -> dict[str, list[tuple[str, str]]]:
+    """The style path and text of each block by the branch that it is in."""
+    branches: dict[str, list[tuple[str, str]]] = {}
+    for path, _, text in blocks:
+        branches.setdefault(branch(path), []).append((path, text))
+    return branches
+
+
 def _style_rows(pages: DataFrame) -> DataFrame:
-    """The text and layout of every branch of pages without a text holder, as hashes."""
+    """The text and layout of every branch of pages without a text holder, and all text of the page, as hashes."""
 
     def run(batches: Iterator) -> Iterator:
-        import zlib
-
         parser = PageParser()
         for batch in batches:
             rows = []
@@ -134,27 +151,24 @@ def _style_rows(pages: DataFrame) -> DataFrame:
                 blocks = list(parser.blocks(page or ""))
                 if any(held for _, held, _ in blocks):
                     continue
-                branches: dict[str, list] = {}
-                for path, _, text in blocks:
-                    branches.setdefault(branch(path), []).append((path, text))
-                for name, inside in branches.items():
-                    texts = "\n".join(text for _, text in inside).encode()
-                    layout = "\n".join(path for path, _ in inside).encode()
-                    rows.append((host, name, zlib.crc32(layout), zlib.crc32(texts)))
-            kinds = (pa.string(), pa.string(), pa.int64(), pa.int64())
+                whole = mark(*(text for _, _, text in blocks))
+                for name, inside in branches_of(blocks).items():
+                    rows.append((host, name, mark(*(path for path, _ in inside)), mark(name, *(text for _, text in inside)), whole))
+            kinds = (pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64())
             columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)]
-            yield pa.record_batch(columns, ["host", "branch", "layout", "content"])
+            yield pa.record_batch(columns, ["host", "branch", "layout", "content", "page"])
 
-    return pages.select("host", "html").mapInArrow(run, "host string, branch string, layout long, content long")
+    return pages.select("host", "html").mapInArrow(run, "host string, branch string, layout long, content long, page long")
 
 
-def unimportant_branches(pages: DataFrame) -> DataFrame:
-    """Per ``host`` the style paths of the branches that say little: ``branches``.
+def shared_texts(pages: DataFrame) -> DataFrame:
+    """Per ``host`` the hashes of the texts that say little: ``shared``.
 
+    They are in branches of low importance, and different pages have them.
     Importance is the mean of two entropies, those of a branch's layouts and of
-    its texts over the host's pages, each relative to its maximum.
+    its texts over the host's different pages, each relative to its maximum.
     """
-    rows = materialize(_style_rows(pages))
+    rows = materialize(_style_rows(pages).dropDuplicates(["host", "page", "branch"]))
 
     def entropy(column: str) -> DataFrame:
         counts = rows.groupBy("host", "branch", column).agg(F.count("*").alias("n"))
@@ -165,26 +179,30 @@ def unimportant_branches(pages: DataFrame) -> DataFrame:
 
     both = entropy("layout").join(entropy("content").drop("pages"), ["host", "branch"])
     importance = (F.col("layout_entropy") + F.col("content_entropy")) / 2
-    low = both.filter((F.col("pages") >= LEAST_PAGES) & (importance < LEAST_IMPORTANCE))
-    return low.groupBy("host").agg(F.collect_set("branch").alias("branches"))
+    low = both.filter((F.col("pages") >= LEAST_PAGES) & (importance < LEAST_IMPORTANCE)).select("host", "branch", "pages")
+    texts = rows.groupBy("host", "branch", "content").agg(F.count("*").alias("n")).filter("n > 1").join(low, ["host", "branch"])
+    return texts.filter(F.col("n") >= LEAST_SHARED * F.col("pages")).groupBy("host").agg(F.collect_set("content").alias("shared"))
 
 
-def _main_text(page: Column, removed: Column) -> Column:
+def _main_text(page: Column, shared: Column) -> Column:
     def extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         parser = PageParser()
-        for pages, branches in batches:
+        for pages, hashes in batches:
             texts = []
-            for one, low in zip(pages.to_pylist(), branches.to_pylist()):
+            for one, shared_here in zip(pages.to_pylist(), hashes.to_pylist()):
                 blocks = list(parser.blocks(one or ""))
                 if any(held for _, held, _ in blocks):
                     chosen = [text for _, held, text in blocks if held]
                 else:
-                    low = tuple(low or ())
+                    low = set()
+                    if shared_here:
+                        marks = {name: mark(name, *(text for _, text in inside)) for name, inside in branches_of(blocks).items()}
+                        low = {name for name, found in marks.items() if found in shared_here}
                     chosen = [text for path, _, text in blocks if branch(path) not in low]
                 texts.append("\n\n".join(chosen))
             yield pa.array(texts, pa.string())
 
-    return F.arrow_udf(extract, StringType())(page, removed)
+    return F.arrow_udf(extract, StringType())(page, shared)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -198,11 +216,11 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     named = pages.select(F.struct("*").alias("row"), host.alias("host"))
-    low = materialize(unimportant_branches(named.select("host", "row.html")))
+    low = materialize(shared_texts(named.select("host", "row.html")))
     hosts = low.count()
     if hosts:
         low = F.broadcast(low) if hosts <= FEW_HOSTS else low
         named = named.join(low, "host", "left")
     else:
-        named = named.withColumn("branches", F.array().cast("array<string>"))
-    return named.select("row", _main_text(F.col("row.html"), F.col("branches")).alias("text"))
+        named = named.withColumn("shared", F.array().cast("array<long>"))
+    return named.select("row", _main_text(F.col("row.html"), F.col("shared")).alias("text"))

@@ -181,6 +181,13 @@ def test_page_text(spark):
     assert texts == ["Head & more\n\nOne two three four\n\nFive", "", "", *(f"Text {i}" for i in range(8))]
 
 
+def test_copies_of_a_page_take_no_text_from_a_site(spark):
+    page = "<body><div class=top>Same site</div><div class=body><p>{}</p></div>"
+    said = ["Copied"] * 16 + [f"Text {i}" for i in range(4)]
+    df = spark.createDataFrame([(page.format(t), f"http://h.example/{i}") for i, t in enumerate(said)], "html string, url string")
+    assert [r.text for r in html_text.extract_text(df).collect()] == said
+
+
 def test_shards_are_even_and_stable(docs, rows):
     names = [f"s{i}" for i in range(10)]
     before, after = sharding.lookup_table(names), sharding.lookup_table(names[:-1])
