@@ -13,9 +13,11 @@ similarity of ``SIMILARITY`` percent or more; a group is what such links connect
 4. Each node is compared with the first nodes of some of its buckets. That links
    most groups, with a few comparisons for each node.
 5. Where a bucket still holds several groups, each of its nodes outside the
-   largest one is compared with all nodes of that group, and then with the
-   others outside, in blocks of bounded size. So any two nodes that meet in a
-   bucket are either linked through others or compared.
+   largest one is compared with all nodes of that group, in blocks of bounded size.
+6. The nodes outside are then compared with each other where they share one of their
+   rarest shingles. Two sets of 80 % similarity always do, while texts that have only
+   a template in common seldom do. So any two nodes that meet in a bucket are linked
+   through others, compared, or known to be less alike.
 """
 
 from __future__ import annotations
@@ -40,6 +42,8 @@ BINS = BANDS * ROWS
 FIRSTS = 3
 # Nodes of a group that one block of comparisons holds.
 BLOCK_NODES = 256
+# Nodes that ask in one block.
+BLOCK_ASKERS = 4096
 TEXTS_AT_ONCE = 500
 
 _EMPTY = np.uint64((1 << 64) - 1)
@@ -124,36 +128,39 @@ def _links_in_blocks(rows: DataFrame) -> DataFrame:
     ``rows``: ``block``, ``asks``, ``node``, ``group`` and ``shingles``.
     """
 
-    def link(members: list, askers: list) -> Iterator[tuple[int, int]]:
-        if not members or not askers:
-            return
+    def joined(members: list) -> tuple:
         nodes, groups, sets = zip(*members)
-        groups = np.array(groups)
         sizes = np.array(list(map(len, sets)))
-        every = np.concatenate(sets)
-        firsts = np.cumsum(sizes) - sizes
-        for node, group, shingles in askers:
-            at = np.minimum(np.searchsorted(shingles, every), len(shingles) - 1)
-            common = np.add.reduceat((shingles[at] == every).astype(np.int64), firsts)
-            alike = 100 * common >= SIMILARITY * (sizes + len(shingles) - common)
-            hits = np.flatnonzero(alike & (groups != group))
-            for hit in hits[np.unique(groups[hits], return_index=True)[1]]:
-                yield node, nodes[hit]
+        return nodes, np.array(groups), sizes, np.concatenate(sets), np.cumsum(sizes) - sizes
+
+    def link(asked: tuple, node: int, group: int, shingles: np.ndarray) -> Iterator[tuple[int, int]]:
+        nodes, groups, sizes, every, firsts = asked
+        at = np.minimum(np.searchsorted(shingles, every), len(shingles) - 1)
+        common = np.add.reduceat((shingles[at] == every).astype(np.int64), firsts)
+        alike = 100 * common >= SIMILARITY * (sizes + len(shingles) - common)
+        hits = np.flatnonzero(alike & (groups != group))
+        for hit in hits[np.unique(groups[hits], return_index=True)[1]]:
+            yield node, nodes[hit]
 
     def run(batches: Iterator) -> Iterator:
-        block, members, askers, found = None, [], [], []
+        # A block's asked nodes come first, so those that ask pass by one at a time.
+        block, members, asked = None, [], None
         names = ("block", "asks", "node", "group")
         for batch in batches:
+            found = []
             sets = batch.column("shingles")
             for i, (now, asks, node, group) in enumerate(zip(*(batch.column(c).to_pylist() for c in names))):
                 if now != block:
-                    found.extend(link(members, askers))
-                    block, members, askers = now, [], []
-                (askers if asks else members).append((node, group, np.sort(sets[i].values.to_numpy())))
-        found.extend(link(members, askers))
-        yield pa.record_batch([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
-
-    together = rows.repartition("block").sortWithinPartitions("block")
+                    block, members, asked = now, [], None
+                shingles = np.sort(sets[i].values.to_numpy())
+                if not asks:
+                    members.append((node, group, shingles))
+                elif members:
+                    asked = asked or joined(members)
+                    found.extend(link(asked, node, group, shingles))
+            yield pa.record_batch([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    together = rows.repartition("block").sortWithinPartitions("block", "asks")
     return together.select("block", "asks", "node", "group", "shingles").mapInArrow(run, "a long, b long")
 
 
@@ -166,17 +173,36 @@ def _in_blocks(asked: DataFrame, askers: DataFrame, sizes: DataFrame, sets: Data
     """Links between the asking and the asked nodes of every set of comparisons.
 
     ``asked`` and ``askers`` have the columns ``topic``, ``node`` and ``group``.
-    A topic's asked nodes, ``n`` by ``sizes``, are dealt to blocks of bounded
-    size; whoever asks about the topic asks in every block.
+    A topic's asked nodes, ``n`` by ``sizes``, and its asking ones are dealt to parts
+    of bounded size, and each part of the one kind meets each of the other in a block.
+    """
+    asking = askers.groupBy("topic").agg(F.count("*").alias("n_asking"))
+    sizes = materialize(sizes.join(asking, "topic"))
+    n_parts = F.ceil(F.col("n") / BLOCK_NODES)
+    n_lots = F.ceil(F.col("n_asking") / BLOCK_ASKERS)
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), n - 1))
+    dealt = lambda n: F.pmod(F.xxhash64("node"), n)
+    columns = ["topic", "part", "lot", "asks", "node", "group"]
+    held = asked.join(sizes, "topic").select("*", dealt(n_parts).alias("part"), every(n_lots).alias("lot"), F.lit(False).alias("asks"))
+    put = askers.join(sizes, "topic").select("*", every(n_parts).alias("part"), dealt(n_lots).alias("lot"), F.lit(True).alias("asks"))
+    rows = held.select(columns).unionByName(put.select(columns)).join(sets, "node")
+    return materialize(_links_in_blocks(rows.withColumn("block", F.xxhash64("topic", "part", "lot"))))
+
+
+def _rarest(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """``nodes`` once for each of its rarest shingles, the ``topic``.
+
+    Of a set's shingles, in one order for all sets, so many are taken that the others
+    are too few for the similarity: two sets that reach it share a shingle taken from both.
     """
-    n_blocks = F.ceil(F.col("n") / BLOCK_NODES)
-    part = F.pmod(F.xxhash64("node"), n_blocks).alias("part")
-    every = F.explode(F.sequence(F.lit(0).cast("long"), n_blocks - 1)).alias("part")
-    columns = ["topic", "part", "asks", "node", "group"]
-    held = asked.join(sizes, "topic").select("*", part, F.lit(False).alias("asks")).select(columns)
-    put = askers.join(sizes, "topic").select("*", every, F.lit(True).alias("asks")).select(columns)
-    rows = held.unionByName(put).join(sets, "node")
-    return materialize(_links_in_blocks(rows.withColumn("block", F.xxhash64("topic", "part"))))
+    each = sets.join(nodes.select("node"), "node", "left_semi").select("node", F.explode("shingles").alias("topic"))
+    common = each.groupBy("topic").agg(F.count("*").alias("n")).filter("n > 1")
+    # Shingles of one set only come first in the order and lead to no other set.
+    ranked = each.join(common, "topic").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "topic"))).alias("found"))
+    size = F.size("shingles")
+    taken = size - F.ceil(size * SIMILARITY / 100) + 1 - (size - F.size("found"))
+    first = ranked.join(sets, "node").select("node", F.slice("found", 1, F.greatest(taken, F.lit(0)).cast("int")).alias("found"))
+    return first.select("node", F.explode("found.topic").alias("topic")).join(nodes, "node")
 
 
 def _outside_largest(members: DataFrame, own: DataFrame) -> DataFrame:
@@ -229,9 +255,11 @@ def find_groups(docs: DataFrame, width: int = 5) -> DataFrame:
         groups = components(links)
 
     rest = _grouped(outside.select(F.col("key").alias("topic"), "node"), groups)
+    apart = rest.groupBy("topic").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+    unlinked = materialize(rest.join(apart.filter("low != high").select("topic"), "topic", "left_semi").select("node", "group").distinct())
+    rest = materialize(_rarest(unlinked, sets))
     apart = rest.groupBy("topic").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
-    apart = materialize(apart.filter("low != high").select("topic", "n"))
-    more = _in_blocks(rest, rest, apart, sets)
+    more = _in_blocks(rest, rest, apart.filter("low != high").select("topic", "n"), sets)
     if not more.isEmpty():
         groups = components(links.union(more))
 

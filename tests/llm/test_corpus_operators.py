@@ -64,6 +64,19 @@ def test_near_duplicates_match_brute_force(docs, rows):
     assert sorted(r.doc_id for r in left.collect()) == sorted(i for i in group if group[i] == i)
 
 
+def test_texts_with_one_template_are_not_all_compared(spark, monkeypatch):
+    template = " ".join(f"form{i}" for i in range(109))
+    texts = [f"{template} " + " ".join(f"own{i}x{k}" for k in range(32)) for i in range(150)]
+    texts += [texts[i] + " more" for i in range(140, 150)]
+    rows, link = [], near_duplicates._links_in_blocks
+    monkeypatch.setattr(near_duplicates, "BLOCK_NODES", 10)
+    monkeypatch.setattr(near_duplicates, "BLOCK_ASKERS", 20)
+    monkeypatch.setattr(near_duplicates, "_links_in_blocks", lambda df: rows.append(df.count()) or link(df))
+    found = near_duplicates.find_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 2).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i if i < 150 else i - 10 for i in range(160)}
+    assert sum(rows) < 20 * len(texts)
+
+
 def test_line_rules_count_as_stated(docs, rows):
     found = {r.row.doc_id: r for r in quality_rules.clean_lines(docs).collect()}
     for doc_id, text, *_ in rows:
