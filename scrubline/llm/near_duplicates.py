@@ -100,7 +100,7 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(sums, pa.int64()),
                  pa.array(others, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
                 ["doc_id", "n_shingles", "sum", "other", "keys"],
-            )
+            )
 
     schema = "doc_id long, n_shingles long, sum long, other long, keys array<long>"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)

@@ -11,10 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.llm import bpe, html_text, mixing, near_duplicates, nearest, perplexity, quality_rules, sharding
+from scrubline.llm import (
+    bpe, centroids, collocations, html_text, mixing, near_duplicates, nearest, perplexity, quality_rules, sharding,
+)
 from scrubline.llm import token_files as files
 from scrubline.llm import token_ledger as ledger
-from scrubline.session import scratch_path
+from scrubline.session import materialize, scratch_path
 
 END_OF_DOCUMENT = 2
 SHARDS = tuple(f"shard-{i:03d}" for i in range(64))
@@ -49,7 +51,7 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
     counted = docs.select(
         "doc_id", "source", "lang", F.lit(name).alias("version"),
         ledger.count_tokens(F.col("text"), tokenizer(f"{name}.json")).alias("n_tokens"),
-    )
+    )
     path = scratch_path(spark, "token-ledger")
     ledger.create_ledger(spark, path)
     ledger.commit_batch(path, 1, counted)
@@ -107,3 +109,27 @@ def fit_to_trusted_text(spark: SparkSession, folder: str) -> DataFrame:
     trusted = read(spark, folder, "labels").filter("quality = 1").select("doc_id")
     judged = perplexity.classify(read(spark, folder, "documents"), trusted)
     return judged.select("row.doc_id", "row.lang", "perplexity", "threshold", "kept")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector of 64 components, with how far vectors lie from their centroids."""
+    embeddings = read(spark, folder, "embeddings")
+    vectors = embeddings.select("vec_id", centroids.whole_vectors(F.col("embedding"), length=64).alias("vector"))
+    drawn = F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")), 256)
+    assigned, centres = centroids.cluster(vectors, first=drawn, k=16, rounds=3)
+    assigned = materialize(assigned)
+    spread = dict(assigned.groupBy("cluster").agg(F.sum("distance")).collect())
+    # One row per cluster.
+    sums = spark.createDataFrame(
+        [(c, spread.get(c, 0), sum(spread.values()), ",".join(map(str, centre))) for c, centre in enumerate(centres)],
+        "cluster int, cluster_inertia long, inertia long, centroid string",
+    )
+    sums = sums.withColumn("centroid_sha256", F.sha2("centroid", 256)).drop("centroid")
+    joined = assigned.join(F.broadcast(sums), "cluster")
+    return joined.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    found = collocations.find_phrases(read(spark, folder, "documents"), least=30)
+    return collocations.best_phrases(found, most=2000)

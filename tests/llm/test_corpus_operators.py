@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from scrubline.llm import (
     bpe, html_text, mixing, near_duplicates, nearest, perplexity, quality_rules, rans, sharding, token_files, token_ledger,
-)
+)
 from scrubline.llm.queries import tokenizer
 
 SCHEMA = "doc_id long, text string, lang string, source string, kept string, n_words string"
