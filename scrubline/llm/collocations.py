@@ -43,6 +43,9 @@ array_min(transform(
 ))
 """
 
+# Up to so many languages, their sizes are broadcast, so that phrases aren't shuffled by language.
+BROADCAST_LANGUAGES = 100_000
+
 WORD, SPACE, BREAK = 0, 1, 2
 _KINDS = np.full(256, WORD, dtype=np.uint8)
 _KINDS[[0x09, 0x20]] = SPACE
@@ -297,7 +300,9 @@ def find_phrases(docs: DataFrame, least: int = 30, longest: int = 4, cover: int
     counts = words.groupBy("lang", F.col("w.words").alias("word")).agg(F.sum("w.counts").alias("f"))
     frequent = materialize(number_in_order(counts.filter(F.col("f") >= least), [F.col("lang"), F.col("word")], "id", start=1))
 
-    total = sizes.agg(F.sum("n")).first()[0] or 0
+    total, languages = sizes.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    if languages <= BROADCAST_LANGUAGES:
+        sizes = F.broadcast(sizes)
     shard_bits = max(LEAST_SHARDS, total // SHARD_KEYS).bit_length() - 1
     own = F.array("f")
     # Heads and tails: how often the first and the last one, two, ... words of a phrase occur.
