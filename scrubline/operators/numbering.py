@@ -8,9 +8,9 @@ hash): every row of a lower block sorts before every row of a higher one.
 1. Rows equal in every column are collapsed into *runs* with a copy count.
    The aggregation combines map-side, so even a group of copies holding a
    large share of all rows costs one partial row per task.
-2. Block totals (one row per block) get their offsets in two levels:
-   super-blocks from a window over the super-block table, blocks from
-   windows inside their super-block.
+2. Block totals (one row per block) are sorted by range over many tasks and
+   get their offsets in two levels: from the totals of earlier ranges, and
+   from the earlier blocks of their own range.
 3. Inside a block, runs get their offset from a window partitioned by the
    block, whose size is bounded by the block width.
 4. Runs are expanded back into rows; a huge run is first cut into chunks
@@ -33,9 +33,6 @@ from scrubline.session import materialize
 # Largest number of copies one task expands at once.
 EXPAND_CHUNK = 1 << 20
 
-# Blocks per super-block when block offsets are summed in two levels.
-SUPER_BLOCK = 4096
-
 
 def number_runs(
     df: DataFrame,
@@ -82,24 +79,19 @@ def number_runs(
 def block_offsets(runs: DataFrame, bnames: list[str], start: int) -> DataFrame:
     """First number of every block: (block columns..., ``_boff``).
 
-    Two levels keep every window small: super-blocks (``SUPER_BLOCK``
-    consecutive values of the last block column) get their offsets from a
-    window over the super-block table, and blocks get theirs from windows
-    inside one super-block.  The last block column must be an integer.
+    The table of blocks is sorted by range over many tasks.  A block's offset
+    is the total of the ranges before its own, a table of one row per range,
+    plus a running sum inside the range.
     """
-    lead, last = bnames[:-1], bnames[-1]
-    totals = runs.groupBy(*bnames).agg(F.sum("_n").alias("_bn")).withColumn(
-        "_sb", F.floor(F.col(last) / SUPER_BLOCK)
-    )
-    supers = totals.groupBy(*lead, "_sb").agg(F.sum("_bn").alias("_sbn"))
-    before = Window.orderBy(*lead, "_sb").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    super_off = supers.select(*lead, "_sb", (F.sum("_sbn").over(before) - F.col("_sbn") + F.lit(start)).alias("_soff"))
-    inside = Window.partitionBy(*lead, "_sb").orderBy(last).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = totals.select(*bnames, "_sb", (F.sum("_bn").over(inside) - F.col("_bn")).alias("_bl"))
-    # Both sides hold one row per (super-)block; adaptive execution picks the join.
-    return local.join(super_off, [*lead, "_sb"], "inner").select(
-        *bnames, (F.col("_soff") + F.col("_bl")).alias("_boff")
-    )
+    totals = runs.groupBy(*bnames).agg(F.sum("_n").alias("_bn")).orderBy(*bnames)
+    ranged = materialize(totals.withColumn("_range", F.spark_partition_id()))
+    ranges = ranged.groupBy("_range").agg(F.sum("_bn").alias("_rn"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    range_offsets = ranges.select("_range", (F.coalesce(F.sum("_rn").over(earlier), F.lit(0)) + start).alias("_roff"))
+    inside = Window.partitionBy("_range").orderBy(*bnames).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_bl", F.coalesce(F.sum("_bn").over(inside), F.lit(0)))
+    # One row per range; adaptive execution picks the join.
+    return local.join(range_offsets, "_range").select(*bnames, (F.col("_roff") + F.col("_bl")).alias("_boff"))
 
 
 def expand_runs(runs: DataFrame, id_col: str) -> DataFrame:

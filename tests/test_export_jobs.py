@@ -3,14 +3,16 @@
 import csv
 import io
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import duckdb
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from scrubline.functions import NULL_TOKENS
 from scrubline.jobs import exports
+from scrubline.sources import csv_files
 from scrubline.sources.tables import EXPORT_COLUMNS
 from tests.helpers import assert_same_rows
 
@@ -72,3 +74,48 @@ def exports_union(spark, base):
     from scrubline.jobs.cleaning import union_all
 
     return union_all(spark, base)
+
+
+def expected_order(spark, base):
+    """Every cleaned record as the CSV files should hold it, with its position, by a plain sort."""
+    from scrubline.jobs.sampling import numbered_records
+    from scrubline.plans.cleaning import clean_records
+
+    rows = [r.asDict() for r in clean_records(numbered_records(spark, base)).drop("file_id", "line_no").collect()]
+    sizes = Counter(r["outcome_type"] for r in rows)
+    rows.sort(key=lambda r: (-sizes[r["outcome_type"]], r["outcome_type"], r["row_id"]))
+    text = lambda v: None if v in (None, "") else v if isinstance(v, (str, int)) else v.strftime("%Y-%m-%d %H:%M:%S")
+    return [{"position": i, **{c: text(v) for c, v in r.items()}} for i, r in enumerate(rows)]
+
+
+@pytest.mark.parametrize("rows_per_file", [700, 10**6])
+def test_ordered_csv_files_list_the_largest_type_first(spark, data_root, tmp_path, monkeypatch, rows_per_file):
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", rows_per_file)
+    base = os.path.join(data_root, "odd")
+    got = exports.ordered_csv_export(spark, base, str(tmp_path)).orderBy("position").collect()
+    assert [r.asDict() for r in got] == expected_order(spark, base)
+    # The same order when the files are simply read one after the other.
+    ids = []
+    for path in sorted(tmp_path.glob("version-*/part-*.csv")):
+        with open(path, encoding="utf-8", newline="") as file:
+            ids += [int(row[0]) for row in list(csv.reader(file))[1:]]
+    assert ids == [r.row_id for r in got]
+
+
+def test_a_failed_export_leaves_the_old_version(spark, tmp_path):
+    rows = spark.range(20).select(F.col("id").alias("row_id"), F.lit("y").alias("x"))
+    write = lambda df: csv_files.write_ordered_csv(df, [-F.col("row_id")], str(tmp_path), 20)
+    write(rows)
+    broken = rows.withColumn("x", F.when(F.col("row_id") == 7, F.raise_error(F.lit("made to fail"))).otherwise("y"))
+    with pytest.raises(Exception, match="made to fail"):
+        write(broken)
+    assert [r.row_id for r in csv_files.read_ordered_csv(spark, str(tmp_path)).orderBy("position").collect()] == list(range(19, -1, -1))
+    write(rows.filter("row_id < 5"))
+    assert csv_files.read_ordered_csv(spark, str(tmp_path)).count() == 5
+
+
+def test_csv_sink_holds_every_cleaned_value(spark, data_root):
+    base = os.path.join(data_root, "odd")
+    expected = sorted(({c: v for c, v in r.items() if c != "position"} for r in expected_order(spark, base)), key=lambda r: r["row_id"])
+    got = [{**r.asDict(), "row_id": int(r.row_id)} for r in exports.csv_sink(spark, base).collect()]
+    assert sorted(got, key=lambda r: r["row_id"]) == expected

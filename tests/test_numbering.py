@@ -28,9 +28,8 @@ def test_dense_number_with_copies_and_blocks(spark):
     assert [tuple(x) for x in got[["file_id", "line_no"]].itertuples(index=False)] == expected
 
 
-def test_dense_number_across_super_blocks(spark, monkeypatch):
-    monkeypatch.setattr(numbering, "SUPER_BLOCK", 2)
-    rows = [(f, l) for f in (2, 1) for l in range(30)] + [(1, 7)] * 3
+def test_dense_number_across_ranges_of_blocks(spark):
+    rows = [(f, l) for f in range(40, 0, -1) for l in range(0, 30, f)] + [(1, 7)] * 3
     out = dense_number(keyed(spark, rows), ["file_id", "line_no"], [F.col("file_id"), F.floor(F.col("line_no") / 4)], "row_id")
     got = out.orderBy("row_id").collect()
     assert [r.row_id for r in got] == list(range(len(rows)))
