@@ -15,19 +15,17 @@ from scrubline.functions import clean_name, null_if_token, split_month_year, spl
 from scrubline.jobs.profiles import DATE_CANDIDATES, DATETIME_CANDIDATES, format_scores
 from scrubline.operators.modes import join_group_table
 from scrubline.operators.numbering import running_scan
+from scrubline.operators.sampling import DEFAULT_SEED, exact_sample
 from scrubline.plans.cleaning import SUBTYPE, TYPE, UNKNOWN, type_modes
 from scrubline.session import materialize, scratch_path
-from scrubline.sources.csv_text import END, HEADER_NAMES, assemble_records, split_fields
-from scrubline.sources.fetch import read_packed_lines
+from scrubline.sources.csv_text import HEADER_NAMES
+from scrubline.sources.headed_csv import parse_lines, quoted, read_file_lines, stack_lines, write_stack
 from scrubline.sources.tables import delivered_files
 
 # The columns that every file must have.
 MAIN_COLUMNS = ("name", "datetime", "month_year", "date_of_birth", TYPE, SUBTYPE)
 MAIN_NAMES = {c: HEADER_NAMES[c] for c in MAIN_COLUMNS}
 
-# Compression by the ending of the file name.
-CODECS = {".gz": "gzip", ".bz2": "bzip2", ".zst": "zstd", ".xz": "xz", ".zip": "zip"}
-
 
 def _parse_as(column: str, chosen: str, candidates: tuple) -> Column:
     """The column's text parsed in the format that ``chosen`` names; null if it does not fit."""
@@ -36,20 +34,7 @@ def _parse_as(column: str, chosen: str, candidates: tuple) -> Column:
 
 def _read_records(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(records, headers, unclosed): numbered records of files with a good header, all headers, open quotes."""
-    texts, unclosed = assemble_records(lines)
-    texts = texts.filter((F.col("first_line_no") == 0) | (F.col("text") != ""))
-    # Spark parses fields by a fixed schema: as many as the widest header may have.
-    likely = texts.filter("first_line_no = 0")
-    for name in MAIN_NAMES.values():
-        likely = likely.filter(F.col("text").contains(name))
-    commas = F.length("text") - F.length(F.replace("text", F.lit(","), F.lit("")))
-    width = (likely.agg(F.max(commas)).first()[0] or 0) + 1
-
-    fields = split_fields(F.col("text"), width)
-    parsed = texts.select("file_id", "first_line_no", fields.alias("fields"))
-    parsed = materialize(
-        parsed.withColumn("fields", F.slice("fields", F.lit(1), F.array_position("fields", F.lit(END)).cast("int") - 1))
-    )
+    parsed, unclosed = parse_lines(lines)
     named_once = F.forall(
         F.array(*map(F.lit, MAIN_NAMES.values())),
         lambda name: F.size(F.filter("header", lambda h: h == name)) == 1,
@@ -74,17 +59,22 @@ def _read_records(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return running_scan(rows, "file_id", "first_line_no", "_one", "record_no"), headers, unclosed
 
 
-def clean_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(records, report) of whole files given as ``file_id``, ``file_name`` and ``content``.
+def clean_files(
+    files: DataFrame, fraction: float | None = None, seed: int = DEFAULT_SEED
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(records, report, headers) of whole files given as ``file_id``, ``file_name`` and ``content``.
 
     ``records`` are cleaned with modes of their own file; columns besides the
     main ones are kept as two arrays, names and values. ``report`` has one row
     per file: the reason it failed, or its number of records, of those kept,
-    and its date formats.
+    and its date formats. ``headers`` has the names of each file's columns.
+
+    With a ``fraction``, exactly that share of each file's records is drawn
+    first, and only these are cleaned, with their own modes. A file is still
+    judged, and its date formats are chosen, by all of its records.
     """
-    codec = F.coalesce(*[F.when(F.lower("file_name").endswith(end), F.lit(name)) for end, name in CODECS.items()])
-    read = materialize(read_packed_lines(files.select("file_id", codec.alias("codec"), "content"), one_member=True))
-    records, headers, unclosed = _read_records(read.filter("error is null").select("file_id", "line_no", "line"))
+    lines, unreadable = read_file_lines(files)
+    records, headers, unclosed = _read_records(lines)
     records = materialize(records)
 
     scores = format_scores(records, keys=("file_id",)).filter("chosen")
@@ -110,7 +100,7 @@ def clean_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.max("datetime_format").alias("datetime_format"),
         F.max("birth_format").alias("birth_format"),
     )
-    unreadable = read.filter("error is not null").select("file_id", F.lit(True).alias("unreadable"))
+    unreadable = unreadable.select("file_id", F.lit(True).alias("unreadable"))
     joined = (
         files.select("file_id", "file_name")
         .join(unreadable, "file_id", "left")
@@ -141,7 +131,10 @@ def clean_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
         )
     )
 
-    kept = dated.filter(known).join(report.filter("reason is null").select("file_id"), "file_id", "left_semi")
+    kept = dated.join(report.filter("reason is null").select("file_id"), "file_id", "left_semi")
+    if fraction is not None:
+        kept = materialize(exact_sample(kept, fraction, seed, id_col="record_no", group_cols=["file_id"]))
+    kept = kept.filter(known)
     filled = join_group_table(kept, type_modes(kept, ("file_id",)), ["file_id", TYPE])
     month, year = split_month_year("month_year", strict=False)
     mode = F.col("_mode")
@@ -158,7 +151,7 @@ def clean_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
         "other_names",
         F.transform("other_values", lambda v: F.coalesce(v, mode)).alias("other_values"),
     )
-    return cleaned, report
+    return cleaned, report, headers.filter("header_ok").select("file_id", "header")
 
 
 def clean_delivered_files(spark: SparkSession, base: str, failed_path: str | None = None) -> DataFrame:
@@ -167,7 +160,7 @@ def clean_delivered_files(spark: SparkSession, base: str, failed_path: str | Non
     The files that failed are written with their reasons to ``failed_path``,
     by default a new folder under the session's shared scratch space.
     """
-    cleaned, report = clean_files(delivered_files(spark, base))
+    cleaned, report, _ = clean_files(delivered_files(spark, base))
     failed = report.filter("reason is not null").select("file_id", "file_name", "reason")
     failed.write.parquet(failed_path or scratch_path(spark, "failed-files"))
     return cleaned
@@ -176,3 +169,18 @@ def clean_delivered_files(spark: SparkSession, base: str, failed_path: str | Non
 def delivered_file_report(spark: SparkSession, base: str) -> DataFrame:
     """One row per delivered file: its records, those kept and its date formats, or why it failed."""
     return clean_files(delivered_files(spark, base))[1]
+
+
+def stack_delivered_files(spark: SparkSession, base: str, left_out_path: str | None = None) -> DataFrame:
+    """Every delivered file's records in one table that has each column of any file.
+
+    The table itself, with one column per name, is written to the session's
+    shared scratch space. This returns its rows with names and values as two
+    arrays. Files that are left out are written with their reasons to
+    ``left_out_path``, by default a new folder in the same place.
+    """
+    stack = write_stack(stack_lines(*read_file_lines(delivered_files(spark, base))))
+    stack.left_out.write.parquet(left_out_path or scratch_path(spark, "left-out-files"))
+    names = F.array(*map(F.lit, stack.names)).cast("array<string>")
+    values = F.array(*map(quoted, stack.columns)).cast("array<string>")
+    return stack.table.select("file_id", "record_no", names.alias("column_names"), values.alias("column_values"))

@@ -25,6 +25,7 @@ from scrubline.functions import (
     try_parse_timestamp,
 )
 from scrubline.functions.dates import try_parse_iso_date, try_parse_iso_timestamp
+from scrubline.functions.inference import count_shapes, shape_type
 from scrubline.jobs.sql import DATETIME_SQL, NULLED_OUTCOMES, TYPE_MODES, TOKEN_LIST, nulled
 from scrubline.operators.modes import group_mode_table, group_modes_table, value_pair_counts
 from scrubline.operators.numbering import number_in_order
@@ -273,11 +274,6 @@ def detect_datetime_format_per_file(spark: SparkSession, base: str) -> DataFrame
     return scores.filter("chosen").select("file_id", "column_name", "format", "parsed", "non_missing")
 
 
-_BIGINT_SHAPE = r"^[+-]?[0-9]+\z"
-_DOUBLE_SHAPE = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|[iI][nN][fF]([iI][nN][iI][tT][yY])?)\z"
-_BOOLEAN_VALUES = ("True", "False", "TRUE", "FALSE", "true", "false")
-
-
 def csv_infer_schema(spark: SparkSession, base: str) -> DataFrame:
     """The type a numeric/boolean-inferring CSV reader would give each text column.
 
@@ -286,27 +282,15 @@ def csv_infer_schema(spark: SparkSession, base: str) -> DataFrame:
     which counts are zero.  Dates are never inferred.
     """
     df = nullify_tokens(outcome_rows(spark, base).select(*EXPORT_COLUMNS))
-    aggs = []
-    for c in EXPORT_COLUMNS:
-        v = F.col(c)
-        is_int = v.rlike(_BIGINT_SHAPE) & v.try_cast("bigint").isNotNull()
-        aggs += [
-            F.count(v).alias(f"n_{c}"),
-            F.count(F.when(~is_int, 1)).alias(f"i_{c}"),
-            F.count(F.when(~v.rlike(_DOUBLE_SHAPE), 1)).alias(f"d_{c}"),
-            F.count(F.when(~v.isin(*_BOOLEAN_VALUES), 1)).alias(f"b_{c}"),
-        ]
-    wide = df.agg(*aggs)
-    cells = []
-    for c in EXPORT_COLUMNS:
-        inferred = (
-            F.when(F.col(f"n_{c}") == 0, "double")
-            .when(F.col(f"i_{c}") == 0, "bigint")
-            .when(F.col(f"d_{c}") == 0, "double")
-            .when(F.col(f"b_{c}") == 0, "boolean")
-            .otherwise("string")
+    wide = df.agg(*[count.alias(f"{kind}_{c}") for c in EXPORT_COLUMNS for kind, count in count_shapes(F.col(c)).items()])
+    cells = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.coalesce(shape_type(lambda kind, c=c: F.col(f"{kind}_{c}")), F.lit("double")).alias("inferred_type"),
+            F.col(f"values_{c}").alias("non_null"),
         )
-        cells.append(F.struct(F.lit(c).alias("column_name"), inferred.alias("inferred_type"), F.col(f"n_{c}").alias("non_null")))
+        for c in EXPORT_COLUMNS
+    ]
     return wide.select(F.inline(F.array(*cells)))
 
 

@@ -51,7 +51,7 @@ def test_every_file_is_cleaned_or_reported(spark):
         "words.csv": (text(day_first.replace("May 2019", "May 2019 x")), "bad_month_year"),
     }
     table = [(i, name, bytearray(content)) for i, (name, (content, _)) in enumerate(files.items())]
-    cleaned, report = clean_files(spark.createDataFrame(table, "file_id long, file_name string, content binary"))
+    cleaned, report, _ = clean_files(spark.createDataFrame(table, "file_id long, file_name string, content binary"))
 
     found = {r.file_name: r for r in report.collect()}
     assert {name: r.reason for name, r in found.items()} == {name: reason for name, (_, reason) in files.items()}
@@ -75,6 +75,6 @@ def test_report_counts_the_cleaned_records(spark, data_root):
     if not os.path.isdir(base):
         pytest.skip("no odd tables")
     files = delivered_files(spark, base)
-    cleaned, report = clean_files(files)
+    cleaned, report, _ = clean_files(files)
     assert report.count() == files.count()
     assert cleaned.count() == (report.agg(F.sum("kept")).first()[0] or 0)
