@@ -11,6 +11,9 @@ independent pseudo-random draw.
   rows of that one bucket are ranked.  No global sort takes place.
 * ``bernoulli_sample`` keeps each row independently with probability ``p``
   in one pass.
+* ``disjoint_sample`` draws any of a series of samples that never share a
+  row, each without knowing the others: a row's place in a keyed permutation
+  is computed from its own number.
 * ``shuffle_positions`` numbers all rows in hash order: a seeded uniform
   permutation.
 """
@@ -21,7 +24,7 @@ from collections.abc import Sequence
 from decimal import Decimal
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scrubline.operators.numbering import block_bits, dense_number, hash_block
@@ -103,6 +106,49 @@ def bernoulli_sample(
     return numbered.filter(u < F.lit(p))
 
 
+def permuted(number: Column, size: int, seed: int = DEFAULT_SEED) -> Column:
+    """The place of ``number`` in a seeded permutation of 0 to ``size - 1``.
+
+    Every round pairs the places ``x`` and ``k - x`` (modulo ``size``) and swaps
+    a pair if a bit that both share, hashed from the larger one, says so.  Each
+    round is a permutation whatever the size, so all rounds together are.
+    """
+    rounds = 5 * max(1, size.bit_length())
+    keys = F.array(*[F.pmod(F.xxhash64(F.lit(seed).cast("bigint"), F.lit(r)), F.lit(size).cast("bigint")) for r in range(rounds)])
+    numbered = F.arrays_zip(keys.alias("key"), F.sequence(F.lit(1), F.lit(rounds)).alias("turn"))
+
+    def swap(place: Column, turn: Column) -> Column:
+        other = F.pmod(turn["key"] - place, F.lit(size).cast("bigint"))
+        bit = F.xxhash64(F.lit(seed).cast("bigint"), turn["turn"], F.greatest(place, other)).bitwiseAND(F.lit(1))
+        return F.when(bit == 1, other).otherwise(place)
+
+    return F.aggregate(numbered, number.cast("bigint"), swap)
+
+
+def disjoint_sample(
+    numbered: DataFrame,
+    n_rows: int,
+    which: Sequence[int] = (0,),
+    fraction: float = DEFAULT_FRACTION,
+    seed: int = DEFAULT_SEED,
+    id_col: str = "row_id",
+) -> DataFrame:
+    """The samples numbered ``which`` of a series without common rows, with ``sample_no``.
+
+    ``numbered`` has the numbers 0 to ``n_rows - 1`` in ``id_col``.  Sample
+    ``s`` takes the places from ``round(s * fraction * n_rows)`` to the start of
+    the next in a seeded permutation, so it is the same whether drawn alone or
+    with others.  One pass, without a sort or a shuffle.
+    """
+    starts = {s: (round(s * Fraction(str(fraction)) * n_rows), round((s + 1) * Fraction(str(fraction)) * n_rows)) for s in which}
+    if any(s < 0 or (s + 1) * Fraction(str(fraction)) > 1 for s in which):
+        raise ValueError("the samples asked for do not fit into the rows")
+    place = permuted(F.col(id_col), max(1, n_rows), seed)
+    sample_no = F.coalesce(*[F.when((F.col("_place") >= a) & (F.col("_place") < b), s) for s, (a, b) in starts.items()])
+    placed = numbered.withColumn("_place", place).withColumn("sample_no", sample_no)
+    return placed.filter("sample_no is not null").drop("_place")
+
+
 def shuffle_positions(
     numbered: DataFrame, seed: int = DEFAULT_SEED, id_col: str = "row_id", position_col: str = "position"
 ) -> DataFrame:

@@ -1,12 +1,16 @@
 """Numbering, sampling and ordering jobs on the sf0.01 tables, checked by brute force."""
 
 import os
+from collections import Counter
+from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from scrubline.jobs import sampling
 from scrubline.jobs.cleaning import CLEAN_RECORDS_SQL
 from scrubline.jobs.sql import NULLED_OUTCOMES
+from scrubline.operators.sampling import permuted
 from tests.helpers import duck
 
 
@@ -65,3 +69,31 @@ def test_order_by_group_size_blocks(spark, sf_dir):
     assert list(got.outcome_type) == want
     again = sampling.order_by_group_size(spark, sf_dir).toPandas().sort_values("position")
     assert list(zip(got.file_id, got.line_no)) == list(zip(again.file_id, again.line_no))
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 97, 1000])
+def test_permuted_numbers_are_a_permutation(spark, size):
+    places = lambda seed: [r[0] for r in spark.range(size).select(permuted(F.col("id"), size, seed)).collect()]
+    assert sorted(places(1)) == list(range(size))
+    assert size < 90 or places(1) != places(2)
+
+
+def test_permuted_numbers_spread_evenly(spark):
+    """Over many seeds, every number lands in every quarter about equally often."""
+    seeds = range(120)
+    rows = spark.range(40).select(*[permuted(F.col("id"), 40, s).alias(f"s{s}") for s in seeds]).collect()
+    for row in rows:
+        quarters = Counter(place // 10 for place in row)
+        assert all(10 <= quarters[q] <= 55 for q in range(4))
+
+
+def test_disjoint_samples_share_no_record_and_can_be_drawn_alone(spark, data_root):
+    base = os.path.join(data_root, "odd")
+    rows = [tuple(r) for r in sampling.disjoint_samples(spark, base).collect()]
+    n = sampling.outcome_rows(spark, base).select("file_id", "line_no").distinct().count()
+    sizes = Counter(s for s, *_ in rows)
+    cut = lambda s: round(Fraction(8 * s, 100) * n)
+    assert sizes == {s: cut(s + 1) - cut(s) for s in range(12)}
+    assert len({tuple(key) for _, *key in rows}) == len(rows)
+    alone = sampling.disjoint_samples(spark, base, which=[7])
+    assert sorted(map(tuple, alone.collect())) == sorted(r for r in rows if r[0] == 7)
