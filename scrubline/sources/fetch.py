@@ -10,9 +10,9 @@ other export text.
 Files on a Hadoop file system (``hdfs://``, ``s3a://``, ``abfss://``,
 ``gs://``, ``file://``...) that are plain, gzip or bzip2 with the matching
 file suffix are read by Spark's own text reader instead: it splits plain
-files across tasks and needs no Python.  Everything else (``http(s)://``,
-zstd, xz, zip, suffixes that do not match the codec) is
-fetched by the Python tasks.  A file that cannot be fetched or decoded
+files across tasks and needs no Python.  Other files there (zstd, xz, zip,
+suffixes that do not match the codec) come as bytes through Spark and are
+unpacked by Python tasks, which also fetch ``http(s)://`` files.  A file that cannot be fetched or decoded
 produces no lines and one row in the failure report.
 """
 
@@ -35,6 +35,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scrubline.session import materialize
 from scrubline.sources.csv_text import parse_export_lines
 
 # The fetch functions run in Python workers: ship this module's code with
@@ -48,11 +49,7 @@ FETCHED_SCHEMA = "file_id bigint, line_no bigint, line string, error string"
 
 
 def _open(uri: str | io.BytesIO):
-    if not isinstance(uri, str):
-        return uri
-    if uri.startswith(("http://", "https://")):
-        return urllib.request.urlopen(uri, timeout=FETCH_TIMEOUT_SECONDS)
-    return open(uri.removeprefix("file://"), "rb")
+    return urllib.request.urlopen(uri, timeout=FETCH_TIMEOUT_SECONDS) if isinstance(uri, str) else uri
 
 
 def _decoded(raw, codec: str | None):
@@ -178,13 +175,16 @@ SPARK_CODEC_SUFFIXES = {"gzip": ".gz", "bzip2": ".bz2"}
 COMPRESSED_SUFFIXES = (".gz", ".bz2", ".zst", ".xz", ".zip", ".deflate", ".lz4", ".snappy")
 
 
+def _on_hadoop(uri: F.Column) -> F.Column:
+    return F.lower(uri).rlike("^(" + "|".join(HADOOP_SCHEMES) + ")")
+
+
 def _read_by_spark(uri: F.Column, codec: F.Column) -> F.Column:
-    on_hadoop = F.lower(uri).rlike("^(" + "|".join(HADOOP_SCHEMES) + ")")
     plain = codec.isNull() & ~F.lower(uri).rlike("(" + "|".join(x.replace(".", r"\.") for x in COMPRESSED_SUFFIXES) + ")$")
     suffixed = F.lit(False)
     for name, suffix in SPARK_CODEC_SUFFIXES.items():
         suffixed = suffixed | ((codec == name) & F.lower(uri).endswith(suffix))
-    return on_hadoop & (plain | suffixed)
+    return _on_hadoop(uri) & (plain | suffixed)
 
 
 def _spark_path(uri: F.Column) -> F.Column:
@@ -208,47 +208,71 @@ def _existing(spark, paths: list[str]) -> list[str]:
     return out
 
 
+def _listed_paths(files: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The listing with the paths that Spark reports, and those of them that exist.
+
+    Spark's readers take paths from the driver and fail if one is missing.
+    """
+    listing = files.withColumn("_path", _spark_path(F.col("file_uri")))
+    return listing, _existing(files.sparkSession, [r["_path"] for r in listing.select("_path").distinct().collect()])
+
+
+def _not_found(listing: DataFrame, found: DataFrame) -> DataFrame:
+    return listing.join(found, "file_id", "left_anti").select("file_id", F.lit("missing or empty file").alias("reason"))
+
+
 def read_listed_with_spark(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(lines, failures) for listed files Spark can read itself.
+    """(lines, failures) for listed files that Spark's text reader decodes.
 
-    Paths are checked for existence first (the same metadata work Spark's
-    file listing does); lines are numbered straight from the scan and only
-    then mapped to the listing's ``file_id`` by path.
+    Lines are numbered straight from the scan and only then mapped to the
+    listing's ``file_id`` by path.
     """
     from scrubline.sources.csv_files import number_text_lines
 
     spark = files.sparkSession
-    listing = files.select("file_id", _spark_path(F.col("file_uri")).alias("_path"))
-    paths = _existing(spark, [r["_path"] for r in listing.select("_path").distinct().collect()])
+    listing, paths = _listed_paths(files)
     if paths:
         raw = spark.read.option("lineSep", "\n").text(paths)
         numbered = number_text_lines(raw, keep_path=True).drop("file_id")
         lines = numbered.join(listing, "_path", "inner").select("file_id", "line_no", "line")
     else:
         lines = spark.createDataFrame([], "file_id bigint, line_no bigint, line string")
-    found = lines.select("file_id").distinct()
-    missing = listing.join(found, "file_id", "left_anti").select(
-        "file_id", F.lit("missing or empty file").alias("reason")
-    )
-    return lines, missing
+    return lines, _not_found(listing, lines.select("file_id").distinct())
+
+
+def read_listed_packed(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(fetched, missing) for listed files on a Hadoop file system that Spark's text reader can't decode.
+
+    Their bytes come through Spark, so any store that it reads will do.
+    """
+    listing, paths = _listed_paths(files)
+    if not paths:
+        return files.sparkSession.createDataFrame([], FETCHED_SCHEMA), _not_found(listing, listing.limit(0))
+    content = files.sparkSession.read.format("binaryFile").load(paths).select(F.col("path").alias("_path"), "content")
+    packed = content.join(listing, "_path")
+    return read_packed_lines(packed), _not_found(listing, packed.select("file_id"))
 
 
 def fetch_export_lines(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(lines, failures) for the files listed in ``files`` (file_id, file_uri, codec).
 
-    Files Spark can read go to its text reader; the rest are spread one
-    file per task, so downloads run in parallel across the cluster.
+    Spark reads what lies on a Hadoop file system; other files are spread one
+    per task, so downloads run in parallel across the cluster.  Each file is
+    downloaded or unpacked once, and its lines are kept.
     """
     listed = files.select("file_id", "file_uri", "codec")
-    direct = listed.filter(_read_by_spark(F.col("file_uri"), F.col("codec")))
-    spark_lines, spark_failures = read_listed_with_spark(direct)
-    listing = listed.filter(~_read_by_spark(F.col("file_uri"), F.col("codec")))
-    n_files = listing.count()
-    spread = listing.repartition(max(1, n_files), "file_id")
-    fetched = spread.mapInPandas(_fetch_partition, FETCHED_SCHEMA)
-    lines = fetched.filter(F.col("error").isNull()).select("file_id", "line_no", "line")
-    failures = fetched.filter(F.col("error").isNotNull()).select("file_id", F.col("error").alias("reason"))
-    return lines.unionByName(spark_lines), failures.unionByName(spark_failures)
+    by_spark = _read_by_spark(F.col("file_uri"), F.col("codec"))
+    on_hadoop = _on_hadoop(F.col("file_uri"))
+    lines, failures = read_listed_with_spark(listed.filter(by_spark))
+    packed, missing = read_listed_packed(listed.filter(on_hadoop & ~by_spark))
+    remote = listed.filter(~on_hadoop)
+    spread = remote.repartition(max(1, remote.count()), "file_id")
+    fetched = materialize(packed.union(spread.mapInPandas(_fetch_partition, FETCHED_SCHEMA)))
+    failed = fetched.filter(F.col("error").isNotNull()).select("file_id", F.col("error").alias("reason"))
+    return (
+        fetched.filter(F.col("error").isNull()).select("file_id", "line_no", "line").unionByName(lines),
+        failed.unionByName(failures).unionByName(missing),
+    )
 
 
 def ingest_listed_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:

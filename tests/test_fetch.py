@@ -2,6 +2,7 @@
 
 import bz2
 import gzip
+import io
 import lzma
 import zipfile
 
@@ -56,7 +57,7 @@ def test_incomplete_and_many_member_files(spark, tmp_path):
     with zipfile.ZipFile(tmp_path / "two.zip", "w") as archive:
         archive.writestr("a.csv", "h\n1\n")
         archive.writestr("b.csv", "h\n2\r3\n")
-    cut = list(_file_lines(1, str(tmp_path / "cut.gz"), "gzip"))
+    cut = list(_file_lines(1, io.BytesIO((tmp_path / "cut.gz").read_bytes()), "gzip"))
     assert len(cut) == 1 and cut[0]["error"][0] and cut[0]["line"][0] is None
-    two = list(_file_lines(2, str(tmp_path / "two.zip"), "zip"))
+    two = list(_file_lines(2, io.BytesIO((tmp_path / "two.zip").read_bytes()), "zip"))
     assert [line for frame in two for line in frame["line"]] == ["h", "1", "2\r3"]
