@@ -44,18 +44,11 @@ def cleaned_lines(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("row.doc_id", *counts, F.length("cleaned").alias("cleaned_chars"), "base_failed", "kept")
 
 
-def token_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Token totals by source and language, after a ledger's first batch of all documents."""
+def token_counts(spark: SparkSession, folder: str, version: str = "word_bpe_49k") -> DataFrame:
+    """The token count of every document, as the token ledger takes changes."""
+    n_tokens = ledger.count_tokens(F.col("text"), tokenizer(f"{version}.json"))
     docs = read(spark, folder, "documents")
-    name = "word_bpe_49k"
-    counted = docs.select(
-        "doc_id", "source", "lang", F.lit(name).alias("version"),
-        ledger.count_tokens(F.col("text"), tokenizer(f"{name}.json")).alias("n_tokens"),
-    )
-    path = scratch_path(spark, "token-ledger")
-    ledger.create_ledger(spark, path)
-    ledger.commit_batch(path, 1, counted)
-    return ledger.token_totals(spark, path)
+    return docs.select("doc_id", "source", "lang", F.lit(version).alias("version"), n_tokens.alias("n_tokens"))
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,10 +84,11 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_placement(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard of every document."""
-    docs = read(spark, folder, "documents")
-    placed = sharding.place(docs, F.col("doc_id"), SHARDS, otherwise=F.col("text"))
-    return placed.select("row.doc_id", "slot", "shard")
+    """The shard of every document, read from the shards' files."""
+    placed = sharding.place(read(spark, folder, "documents"), F.col("doc_id"), SHARDS, otherwise=F.col("text"))
+    path = scratch_path(spark, "shards")
+    name = sharding.write_shards(placed, path, files_per_shard=1)
+    return spark.read.parquet(path).select("doc_id", F.col(name).alias("shard"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

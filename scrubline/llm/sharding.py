@@ -61,7 +61,17 @@ def place(docs: DataFrame, key: Column, shards: Sequence[str], otherwise: Column
     return slotted.join(F.broadcast(table_frame(docs.sparkSession, shards)), "slot").select("row", "slot", "shard")
 
 
-def write_shards(placed: DataFrame, path: str, files_per_shard: int = 8) -> None:
-    """Write the rows that :func:`place` gave out to one folder for each shard."""
+def write_shards(placed: DataFrame, path: str, files_per_shard: int = 8) -> str:
+    """Write the rows that :func:`place` gave out to one folder for each shard.
+
+    The files have the columns of the rows. Returns the name of the column that
+    holds the shard when the folders are read back: ``shard``, or that with
+    underscores behind it if the rows have such a column themselves.
+    """
+    taken = {name.lower() for name in placed.schema["row"].dataType.names}
+    name = "shard"
+    while name in taken:
+        name += "_"
     part = F.pmod(F.xxhash64("row"), F.lit(files_per_shard))
-    placed.repartition("shard", part).select("row.*", "shard").write.partitionBy("shard").parquet(path)
+    placed.repartition("shard", part).select("row.*", F.col("shard").alias(name)).write.partitionBy(name).parquet(path)
+    return name

@@ -17,6 +17,7 @@ system that Spark reads.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -34,6 +35,9 @@ NULL_ID = -(1 << 63)
 
 # Token ids after which a segment ends.
 SEGMENT_IDS = 4_000_000
+# Segments in a file. Their ids take four bytes each at most, so a file stays below the
+# 2 GB that Spark can read at once.
+FILE_SEGMENTS = 100
 
 DIGEST = "part long, place long, doc_id long, n_tokens long, ids_crc32 long"
 
@@ -91,7 +95,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
         .sortWithinPartitions("doc_id")
     )
     packed = ordered.mapInArrow(segments, "segment binary")
-    packed.select(F.col("segment").cast("string")).write.text(path)
+    packed.select(F.col("segment").cast("string")).write.option("maxRecordsPerFile", FILE_SEGMENTS).text(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -105,7 +109,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     def digests(batches: Iterator) -> Iterator:
         for batch in batches:
             for name, content in zip(batch.column("name").to_pylist(), batch.column("content")):
-                part = int(name.split("-")[1])
+                # Spark numbers the tasks that write files, and each task's files.
+                task, number = re.match(r"part-(\d+)-.*-c(\d+)", name).groups()
+                part = (int(task) << 32) + int(number)
                 place = 0
                 for names, lengths, ids in unpack_segments(content.as_py()):
                     ends = np.cumsum(lengths)

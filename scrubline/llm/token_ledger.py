@@ -73,8 +73,11 @@ def commit_batch(path: str, batch: int, changes: DataFrame) -> None:
     """
     spark = changes.sparkSession
     commits = spark.read.schema(TABLES["commits"]).parquet(f"{path}/commits")
-    if not commits.filter(F.col("batch") == batch).isEmpty():
+    last, done = commits.agg(F.max("batch"), F.coalesce(F.bool_or(F.col("batch") == batch), F.lit(False))).first()
+    if done:
         return
+    if last is not None and batch < last:
+        raise ValueError(f"batch {batch} comes after batch {last} was committed")
     attempt = uuid.uuid4().hex
     stamp = (F.lit(batch).cast("long").alias("batch"), F.lit(attempt).alias("attempt"))
     changes = materialize(changes.select("doc_id", *KEYS, F.col("n_tokens").cast("long")))
@@ -83,7 +86,9 @@ def commit_batch(path: str, batch: int, changes: DataFrame) -> None:
     named = named.select("doc_id", "new.source", "new.lang", "version", "new.n_tokens")
     named.select("*", *stamp).write.mode("append").parquet(f"{path}/counts")
 
-    earlier = _committed(spark, path, "counts").join(named.select("doc_id", "version"), ["doc_id", "version"], "left_semi")
+    # Another run may be committing this very batch: only batches before it count as earlier.
+    before = _committed(spark, path, "counts").filter(F.col("batch") < batch)
+    earlier = before.join(named.select("doc_id", "version"), ["doc_id", "version"], "left_semi")
     last = F.max_by(F.struct("source", "lang", "n_tokens"), "batch").alias("old")
     earlier = earlier.groupBy("doc_id", "version").agg(last).select("old.source", "old.lang", "version", "old.n_tokens")
     signed = (

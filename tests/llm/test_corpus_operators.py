@@ -127,6 +127,37 @@ def test_ledger_follows_changes_once(spark, tmp_path):
     assert totals() == {("a", "en", "v1", 1, 1), ("b", "en", "v1", 1, 12), (None, "en", "v1", 1, 7)}
 
 
+def test_ledger_takes_batches_in_order_and_one_of_two_runs(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "ledger")
+    token_ledger.create_ledger(spark, path)
+    change = lambda n: spark.createDataFrame([(i, "a", "en", "v1", n) for i in (1, 2)], "doc_id long, source string, lang string, version string, n_tokens long")
+    token_ledger.commit_batch(path, 2, change(5))
+    with pytest.raises(ValueError, match="comes after"):
+        token_ledger.commit_batch(path, 1, change(4))
+
+    # A second run of batch 3 commits while the first is at work.
+    materialize, inner = token_ledger.materialize, []
+
+    def meanwhile(df):
+        if not inner:
+            inner.append(True)
+            token_ledger.commit_batch(path, 3, change(9))
+        return materialize(df)
+
+    monkeypatch.setattr(token_ledger, "materialize", meanwhile)
+    token_ledger.commit_batch(path, 3, change(9))
+    assert [tuple(r) for r in token_ledger.token_totals(spark, path).collect()] == [("a", "en", "v1", 2, 18)]
+
+
+def test_counted_tokens_are_the_library_s(docs, rows):
+    from tokenizers import Tokenizer
+
+    spec = tokenizer("word_bpe_49k.json")
+    library = Tokenizer.from_str(spec)
+    for text, n in docs.select("text", token_ledger.count_tokens(F.col("text"), spec)).collect():
+        assert n == len(library.encode(text or "", add_special_tokens=False).ids)
+
+
 def test_coder_round_trip_and_damage():
     rng = np.random.default_rng(1)
     for ids in (np.empty(0, int), np.array([7]), rng.zipf(1.3, 70_000) % 49_408, np.array([2**32 - 1, 0, 5])):
@@ -137,9 +168,11 @@ def test_coder_round_trip_and_damage():
         rans.decode(coded[:-4] + bytes([coded[-4] ^ 1]) + coded[-3:])
 
 
-def test_token_files_hold_the_library_s_ids(spark, docs, rows, tmp_path):
+def test_token_files_hold_the_library_s_ids(spark, docs, rows, tmp_path, monkeypatch):
     from tokenizers import Tokenizer
 
+    monkeypatch.setattr(token_files, "SEGMENT_IDS", 300)
+    monkeypatch.setattr(token_files, "FILE_SEGMENTS", 2)
     spec = tokenizer("word_bpe_49k.json")
     library = Tokenizer.from_str(spec)
     once = docs.dropDuplicates(["doc_id"])
@@ -212,6 +245,16 @@ def test_shards_are_even_and_stable(docs, rows):
     assert len(placed) == len(rows) and all(r.shard == names[before[r.slot]] for r in placed)
 
 
+def test_written_shards_hold_every_row_once(spark, docs, rows, tmp_path):
+    clashing = docs.withColumnRenamed("kept", "Shard")
+    placed = sharding.place(clashing, F.col("doc_id"), ["s0", "s1", "s2"])
+    name = sharding.write_shards(placed, str(tmp_path / "shards"))
+    back = spark.read.parquet(str(tmp_path / "shards"))
+    assert name == "shard_" and back.columns == [*clashing.columns, name]
+    key = lambda r: repr(tuple(r))
+    assert sorted(back.collect(), key=key) == sorted(placed.select("row.*", "shard").collect(), key=key)
+
+
 def test_mix_meets_targets(docs, rows, monkeypatch):
     monkeypatch.setattr(mixing, "SHARD_WORDS", 10_000)
     monkeypatch.setattr(mixing, "BLOCK_WORDS", 500)
