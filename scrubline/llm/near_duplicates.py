@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.llm.components import components
@@ -44,6 +44,11 @@ FIRSTS = 3
 BLOCK_NODES = 256
 # Nodes that ask in one block.
 BLOCK_ASKERS = 4096
+# Size of the filter that tells which texts are needed again (4 MB).
+FILTER_BITS = 1 << 25
+# Cells of the rough count of shingles, and the pieces in which tasks add them up.
+CELLS = 1 << 18
+CELL_SLICES = 256
 TEXTS_AT_ONCE = 500
 
 _EMPTY = np.uint64((1 << 64) - 1)
@@ -106,11 +111,41 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
-def _shingles(docs: DataFrame, width: int) -> DataFrame:
-    """The shingle set of every document: ``node`` and ``shingles``."""
+def _marked(ids: DataFrame) -> np.ndarray:
+    """One bit for each of ``FILTER_BITS`` hashes, set where a ``node`` of ``ids`` has it."""
+    place = _filter_place(F.col("node"))
+    chunks = ids.groupBy(F.bitmap_bucket_number(place).alias("chunk")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
+    )
+    found = chunks.collect()  # at most FILTER_BITS bits in all
+    bits = np.zeros(FILTER_BITS, dtype=np.uint8)
+    for chunk, held in found:
+        first = (chunk - 1) * 8 * len(held)
+        own = np.unpackbits(np.frombuffer(held, dtype=np.uint8), bitorder="little")[: FILTER_BITS - first]
+        bits[first : first + len(own)] = own
+    return np.packbits(bits)
+
+
+def _filter_place(node: Column) -> Column:
+    """From 1, as Spark counts the places of its bitmaps."""
+    return F.pmod(F.xxhash64(node), F.lit(FILTER_BITS)) + 1
+
+
+def _shingles(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """The shingle sets of the documents whose id is a ``node`` of ``ids``: ``node`` and ``shingles``.
+
+    A filter of fixed size leaves out nearly all other documents right where
+    they are read, so no text is shuffled.
+    """
+    marked = _marked(ids)
+    place = (_filter_place(F.col("doc_id").cast("long")) - 1).alias("place")
 
     def run(batches: Iterator) -> Iterator:
         for batch in batches:
+            places = batch.column("place").to_numpy()
+            batch = batch.filter(pa.array((marked[places >> 3] >> (7 - (places & 7)).astype(np.uint8)) & 1 == 1))
+            if not len(batch):
+                continue
             at = 0
             for texts in _texts(batch.column("text")):
                 sets = shingle_sets(texts, width)
@@ -119,7 +154,8 @@ def _shingles(docs: DataFrame, width: int) -> DataFrame:
                 yield pa.record_batch([batch.column("doc_id").slice(at, len(sets)), lists], ["node", "shingles"])
                 at += len(sets)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "node long, shingles array<long>")
+    sets = docs.select(F.col("doc_id").cast("long"), "text", place).mapInArrow(run, "node long, shingles array<long>")
+    return sets.join(ids, "node", "left_semi").dropDuplicates(["node"])
 
 
 def _links_in_blocks(rows: DataFrame) -> DataFrame:
@@ -189,20 +225,46 @@ def _in_blocks(asked: DataFrame, askers: DataFrame, sizes: DataFrame, sets: Data
     return materialize(_links_in_blocks(rows.withColumn("block", F.xxhash64("topic", "part", "lot"))))
 
 
+def _frequencies(sets: DataFrame) -> np.ndarray:
+    """About how many sets have a shingle: a count for each of ``CELLS`` lowest bits of shingles."""
+
+    def count(batches: Iterator) -> Iterator:
+        cells = np.zeros(CELLS, dtype=np.int64)
+        for batch in batches:
+            cells += np.bincount(batch.column("shingles").flatten().to_numpy() & (CELLS - 1), minlength=CELLS)
+        slices = [part.tobytes() for part in cells.reshape(CELL_SLICES, -1)]
+        yield pa.record_batch([pa.array(np.arange(CELL_SLICES)), pa.array(slices)], ["slice", "counts"])
+
+    def add_up(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(counts.as_py(), dtype=np.int64) for counts in table.column("counts"))
+        return pa.table({"slice": table.column("slice").slice(0, 1), "counts": pa.array([total.tobytes()])})
+
+    schema = "slice long, counts binary"
+    added = sets.select("shingles").mapInArrow(count, schema).groupBy("slice").applyInArrow(add_up, schema)
+    return np.frombuffer(b"".join(row.counts for row in added.orderBy("slice").collect()), dtype=np.int64)
+
+
 def _rarest(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     """``nodes`` once for each of its rarest shingles, the ``topic``.
 
     Of a set's shingles, in one order for all sets, so many are taken that the others
     are too few for the similarity: two sets that reach it share a shingle taken from both.
+    That holds for any order. One by frequency, of which a rough count will do, leaves
+    the fewest nodes with a topic in common.
     """
-    each = sets.join(nodes.select("node"), "node", "left_semi").select("node", F.explode("shingles").alias("topic"))
-    common = each.groupBy("topic").agg(F.count("*").alias("n")).filter("n > 1")
-    # Shingles of one set only come first in the order and lead to no other set.
-    ranked = each.join(common, "topic").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "topic"))).alias("found"))
-    size = F.size("shingles")
-    taken = size - F.ceil(size * SIMILARITY / 100) + 1 - (size - F.size("found"))
-    first = ranked.join(sets, "node").select("node", F.slice("found", 1, F.greatest(taken, F.lit(0)).cast("int")).alias("found"))
-    return first.select("node", F.explode("found.topic").alias("topic")).join(nodes, "node")
+    frequency = _frequencies(sets)
+
+    def take(batches: Iterator) -> Iterator:
+        for batch in batches:
+            topics = []
+            for shingles in batch.column("shingles"):
+                found = shingles.values.to_numpy()
+                order = np.lexsort((found, frequency[found & (CELLS - 1)]))
+                topics.append(found[order[: len(found) - -(-len(found) * SIMILARITY // 100) + 1]])
+            owners = np.repeat(batch.column("node").to_numpy(), list(map(len, topics)))
+            yield pa.record_batch([pa.array(owners), pa.array(np.concatenate(topics))], ["node", "topic"])
+
+    return sets.select("node", "shingles").mapInArrow(take, "node long, topic long").join(nodes, "node")
 
 
 def _outside_largest(members: DataFrame, own: DataFrame) -> DataFrame:
@@ -231,15 +293,14 @@ def find_groups(docs: DataFrame, width: int = 5) -> DataFrame:
     members = materialize(nodes.join(buckets, "key").select("key", "node", "first").distinct())
 
     involved = members.select("node").distinct()
-    texts = docs.join(involved, docs["doc_id"] == involved["node"], "left_semi").dropDuplicates(["doc_id"])
-    sets = materialize(_shingles(texts, width))
+    sets = materialize(_shingles(docs.filter("doc_id is not null"), involved, width))
 
     firsts = F.sort_array(F.collect_set("first"))  # BANDS at most
     pairs = members.filter("node != first").groupBy("node").agg(F.slice(firsts, 1, FIRSTS).alias("firsts"))
     pairs = pairs.select("node", F.explode("firsts").alias("first"))
     ours, theirs = F.col("o.shingles"), F.col("t.shingles")
-    common = F.size(F.array_intersect(ours, theirs))
-    alike = 100 * common >= SIMILARITY * (F.size(ours) + F.size(theirs) - common)
+    common = F.size(F.array_intersect(ours, theirs)).cast("long")
+    alike = 100 * common >= SIMILARITY * (F.size(ours).cast("long") + F.size(theirs) - common)
     compared = pairs.join(sets.alias("o"), "node").join(sets.alias("t"), F.col("first") == F.col("t.node"))
     links = materialize(compared.filter(alike).select(F.col("o.node").alias("a"), F.col("first").alias("b")))
     groups = components(links)
@@ -258,8 +319,13 @@ def find_groups(docs: DataFrame, width: int = 5) -> DataFrame:
     apart = rest.groupBy("topic").agg(F.min("group").alias("low"), F.max("group").alias("high"))
     unlinked = materialize(rest.join(apart.filter("low != high").select("topic"), "topic", "left_semi").select("node", "group").distinct())
     rest = materialize(_rarest(unlinked, sets))
-    apart = rest.groupBy("topic").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
-    more = _in_blocks(rest, rest, apart.filter("low != high").select("topic", "n"), sets)
+    # Nodes that share one rare shingle mostly share more: of topics with the same nodes, one will do.
+    same_nodes = F.bit_xor(F.xxhash64("node")), F.bit_xor(F.xxhash64("node", F.lit(1)))
+    apart = rest.groupBy("topic").agg(
+        F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"), F.struct(*same_nodes).alias("nodes")
+    )
+    once = apart.filter("low != high").groupBy("n", "nodes").agg(F.min("topic").alias("topic")).select("topic", "n")
+    more = _in_blocks(rest, rest, once, sets)
     if not more.isEmpty():
         groups = components(links.union(more))
 
@@ -272,15 +338,14 @@ def find_groups(docs: DataFrame, width: int = 5) -> DataFrame:
 
 def keep_firsts(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """The rows of ``docs`` that :func:`find_groups` keeps, one of each id; all rows without an id."""
-    dropped = groups.filter("not kept").select(F.col("doc_id").alias("dropped")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"))
+    dropped = groups.filter("not kept").select(F.col("doc_id").alias("id")).distinct()
     # The list of dropped ids grows with the corpus, so it is never broadcast.
-    left = docs.join(dropped.hint("merge"), docs["doc_id"] == F.col("dropped"), "left_anti")
+    left = rows.join(dropped.hint("merge"), "id", "left_anti")
     # Repeated ids are rare; only their rows are moved to be reduced to one.
-    repeated = groups.filter("kept and doc_id is not null").groupBy(F.col("doc_id").alias("repeated")).count()
-    repeated = materialize(repeated.filter("count > 1").select("repeated"))
-    if repeated.isEmpty():
-        return left
-    again = left["doc_id"] == F.col("repeated")
-    return left.join(repeated, again, "left_anti").unionByName(
-        left.join(repeated, again, "left_semi").dropDuplicates(["doc_id"])
-    )
+    repeated = groups.filter("kept and doc_id is not null").groupBy(F.col("doc_id").alias("id")).count()
+    repeated = materialize(repeated.filter("count > 1").select("id"))
+    if not repeated.isEmpty():
+        again = left.join(repeated, "id", "left_semi").dropDuplicates(["id"])
+        left = left.join(repeated, "id", "left_anti").unionByName(again)
+    return left.select("row.*")
