@@ -1,7 +1,9 @@
 """Line-first cleaning: drop poor lines, then documents that lose too much text.
 
-Every line is judged by itself: is it punctuated like prose, is it navigation,
-is it boilerplate? Failing lines go. A document is rejected if too little of
+Every line is judged by itself, by one set of rules for lines of any length:
+is it full of symbols, is it navigation, is it a notice? Single words prove
+nothing, as an article may be about cookies or copyright: labels have to make
+up most of a line, and notices most of its sentences. Failing lines go. A document is rejected if too little of
 its text is left, if it has few words, or if it mostly repeats itself.
 
 All of it is built-in column arithmetic on one row at a time: no shuffle, and
@@ -24,22 +26,38 @@ FEWEST_WORDS = 50
 # Share of a document's characters that has to be left after cleaning.
 LEAST_LEFT = 0.5
 
-# In lines of up to so many characters, one sign of navigation or boilerplate is enough.
-# In longer ones, which may be whole paragraphs, it has to make up a share of the line.
-SHORT_LINE = 240
-# Separators for each word, and sentences with boilerplate for each sentence.
+# A menu has a few separators, so many for each word, or consists of navigation labels for the most part.
+FEWEST_SEPARATORS = 3
 MENU_SEPARATORS = 0.2
-MOST_BOILERPLATE = 0.5
+MOST_LABELS = 0.5
+# Share of a line's sentences that may be notices.
+MOST_NOTICES = 0.5
 SEPARATORS = "[|»›>·•]"
-NAVIGATION = (
-    r"(?i)^\W*(home|menu|log ?in|sign (in|up)|register|search|next|previous|back to top|share|print|"
-    r"read more|skip to content|contact us|about us|subscribe)\b[^.!?]{0,60}$"
-    rf"|(\S+ ?{SEPARATORS} ?){{3}}"
+# Labels of links in English, German, French and Spanish.
+LABELS = (
+    r"(?i)(?<![\w'])(home( ?page)?|menu|log ?(in|out)|sign (in|up|out)|register|search|next|previous|back to top|share|print|read more|"
+    r"skip to content|(about|contact)( us)?|subscribe|sitemap|news|"
+    r"startseite|anmelden|abmelden|registrieren|suche|weiter(lesen)?|zurück|nach oben|teilen|drucken|mehr lesen|kontakt|über uns|menü|impressum|datenschutz|"
+    r"accueil|(se )?(connecter|déconnecter)|connexion|s'inscrire|inscription|recherche[r]?|suivant|précédent|haut de page|partager|imprimer|lire la suite|"
+    r"(nous )?contacter|à propos|actualités|plan du site|"
+    r"inicio|(iniciar|cerrar) sesión|registrarse|buscar|siguiente|anterior|volver arriba|compartir|imprimir|leer más|contacto|sobre nosotros|noticias|menú)(?!\w)"
 )
-BOILERPLATE = (
-    r"(?i)all rights reserved|copyright|©|terms of (use|service)|privacy policy|cookies|javascript|"
-    r"(released|licensed|distributed) under|powered by|lorem ipsum"
+# What only notices say, in any sentence.
+NOTICES = (
+    r"(?i)all rights reserved|alle rechte vorbehalten|tous droits réservés|todos los derechos reservados|"
+    r"(©|\(c\)|copyright) *(©|\(c\))? *(by +)?(19|20)\d\d|"
+    r"\b(use|uses|using|accept|enable|allow|store|reject)( all| of| our)? cookies|cookie (policy|settings|preferences|consent|notice)|"
+    r"(verwende[nt]|nutz(en|t)|akzeptieren)( sie| wir)?( alle)? cookies|(utilis(e|ons)|accepte[rz]?)( des| les| tous les)? cookies|(usa(mos)?|utiliza(mos)?|acept(a|e|ar))( las| todas las)? cookies|"
+    r"(enable|activate|requires|turn on) javascript|javascript (is|must be|seems to be) (disabled|enabled|required|turned)|"
+    r"by (staying|continuing|using|browsing|clicking)\b.{0,60}\byou (agree|accept|consent)|"
+    r"(released|licensed|distributed) under (the|a|an|cc)\b|^\W*powered by|lorem ipsum"
 )
+# What notices speak of, and articles too: it tells a notice only in a sentence of a few words.
+NOTICE_TOPICS = (
+    r"(?i)terms (of (use|service)|and conditions)|privacy policy|copyright|nutzungsbedingungen|datenschutzerklärung|"
+    r"mentions légales|conditions d'utilisation|politique de confidentialité|aviso legal|condiciones de uso|política de privacidad"
+)
+FEW_WORDS = 6
 
 
 def _words(text: Column) -> Column:
@@ -50,16 +68,21 @@ def _words(text: Column) -> Column:
 
 def _keeps_line(line: Column) -> Column:
     """Whether a line passes the punctuation, navigation and boilerplate rules; a blank one does."""
-    size = F.length(line)
-    symbols = F.regexp_count(line, F.lit(SYMBOLS))
-    shouts = F.regexp_count(line, F.lit("!!+"))
-    odd = (symbols > MOST_SYMBOLS * size) | (shouts > 2)
-    short = size <= SHORT_LINE
-    menu = F.regexp_count(line, F.lit(SEPARATORS)) >= MENU_SEPARATORS * F.regexp_count(line, F.lit(r"[^\s|»›>·•]+"))
+    count = lambda pattern: F.regexp_count(line, F.lit(pattern))
+    odd = (count(SYMBOLS) > MOST_SYMBOLS * F.length(line)) | (count("!!+") > 2)
+    words = count(r"[^\s|»›>·•]+")
+    separators = count(SEPARATORS)
+    parted = (separators >= FEWEST_SEPARATORS) & (separators >= MENU_SEPARATORS * words)
+    # What is left of the line without its labels.
+    others = F.regexp_count(F.regexp_replace(line, LABELS, " "), F.lit(r"[\p{L}\p{N}]+"))
+    labels = line.rlike(LABELS) & ~line.rlike(r"[.!?]\s*$") & (others <= (1 - MOST_LABELS) * words)
     sentences = F.split(line, r"(?<=[.!?])\s+")
-    notices = F.size(F.filter(sentences, lambda sentence: sentence.rlike(BOILERPLATE)))
-    notice = line.rlike(BOILERPLATE) & (notices >= MOST_BOILERPLATE * F.size(sentences))
-    return ~F.when(odd, True).when(short, line.rlike(NAVIGATION) | line.rlike(BOILERPLATE)).otherwise(menu | notice)
+    is_notice = lambda s: s.rlike(NOTICES) | s.rlike(NOTICE_TOPICS) & (F.regexp_count(s, F.lit(r"\S+")) <= FEW_WORDS)
+    # Most lines hold no such words at all and are not taken apart.
+    notices = (line.rlike(NOTICES) | line.rlike(NOTICE_TOPICS)) & (
+        F.size(F.filter(sentences, is_notice)) >= MOST_NOTICES * F.size(sentences)
+    )
+    return ~(odd | parted | labels | notices)
 
 
 def clean_lines(docs: DataFrame) -> DataFrame:
