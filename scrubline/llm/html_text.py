@@ -9,9 +9,10 @@ importance, the texts that different pages share are removed; a text that only
 one page has always stays.
 
 Statistics need several pages and can't tell a changing advert from a
-paragraph, so what an element declares comes first: ``article`` and ``main``
+paragraph, so what an element declares counts too: ``article`` and ``main``
 hold the text where a page has them, and elements whose tag, role or class
-names a menu, footer, advert, form, comment section or the like never do.
+names a menu, footer, advert, form, comment section or the like never do. The
+tree is built of what is left by that, and so decides inside articles as well.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -29,6 +31,7 @@ from pyspark.sql.types import StringType
 from scrubline.session import materialize
 
 TEXT_HOLDERS = {"article", "main"}
+LAYOUT_HOLDERS = {"html", "body", "main"}
 BLOCKS = {
     "address", "article", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt", "fieldset",
     "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "li", "main", "ol", "p", "pre",
@@ -54,8 +57,8 @@ LEAST_IMPORTANCE = 0.3
 # A text is shared if it is on two pages and on this share of the pages with its branch,
 # so that a branch has a hundred shared texts at most, however large the host.
 LEAST_SHARED = 0.01
-# Hosts with texts to remove, up to which their list goes to every task.
-FEW_HOSTS = 100_000
+# Hashes of texts to remove, up to which they go to every task (8 MB).
+FEW_HASHES = 1_000_000
 
 
 class PageParser:
@@ -68,12 +71,22 @@ class PageParser:
             re.I | re.S,
         )
         self.names = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+        self.is_comment = re.compile(r"comments?|reply|replies", re.I).fullmatch
         self.is_noise = re.compile(rf"(?:^|[\s_-])(?:{NOISE_NAMES})(?:$|[\s_-])", re.I).search
 
+    def names_noise(self, tag: str, names: str) -> bool:
+        """Whether an element's class, id or role says that it holds no text of the page itself."""
+        if tag in LAYOUT_HOLDERS:
+            return False  # such names, like no-sidebar, describe the layout
+        if tag == "article":
+            return any(map(self.is_comment, names.split()))
+        return bool(self.is_noise(names))
+
     def blocks(self, page: str) -> Iterator[tuple[str, bool, str]]:
         """Each block of text that isn't marked as noise: its style path, whether a text holder has it, its text."""
         # Open elements: tag, style path, in a text holder, noise.
         stack = [("", "", False, False)]
+        opened: Counter[str] = Counter()
         words: list[str] = []
         at = 0
 
@@ -84,6 +97,10 @@ class PageParser:
             if text and not noise:
                 yield path, held, text
 
+        def close(depth: int) -> None:
+            opened.subtract(tag for tag, *_ in stack[depth:])
+            del stack[depth:]
+
         for token in self.tokens.finditer(page):
             if token.start() > at:
                 words.append(page[at : token.start()])
@@ -96,28 +113,27 @@ class PageParser:
             if tag in BLOCKS or tag in NOISE:
                 yield from flush()
             if token[2]:
-                for depth in range(len(stack) - 1, 0, -1):
-                    if stack[depth][0] == tag:
-                        del stack[depth:]
-                        break
+                if opened[tag]:
+                    close(max(depth for depth in range(len(stack)) if stack[depth][0] == tag))
                 continue
             if tag in VOID:
                 continue
             for tags in SIBLINGS:
-                if tag in tags:
+                if tag in tags and any(opened[other] for other in tags):
                     for depth in range(len(stack) - 1, 0, -1):
                         if stack[depth][0] in tags:
-                            del stack[depth:]
+                            close(depth)
                             break
                         if stack[depth][0] in BLOCKS or stack[depth][0] in NOISE:
                             break
             _, path, held, noise = stack[-1]
             names = " ".join(filter(None, (x for found in self.names.findall(token[4]) for x in found))) if token[4] else ""
             held = held or tag in TEXT_HOLDERS
-            noise = noise or tag in NOISE or tag == "header" and not held or bool(names and self.is_noise(names))
+            noise = noise or tag in NOISE or tag == "header" and not held or bool(names and self.names_noise(tag, names))
             if tag in BLOCKS or noise:
                 path = f"{path}/{tag}.{names}" if names else f"{path}/{tag}"
             stack.append((tag, path, held, noise))
+            opened[tag] += 1
         words.append(page[at:])
         yield from flush()
 
@@ -132,26 +148,31 @@ def mark(*parts: str) -> int:
     return int.from_bytes(hashlib.blake2b("\n".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
-def branches_of(blocks: list[tuple[str, bool, str]]) -> dict[str, list[tuple[str, str]]]:
+def main_blocks(parser: PageParser, page: str | None) -> list[tuple[str, str]]:
+    """The style path and text of each block in a page's text holders, or of all its blocks if it has none."""
+    blocks = list(parser.blocks(page or ""))
+    declared = any(held for _, held, _ in blocks)
+    return [(path, text) for path, held, text in blocks if held or not declared]
+
+
+def branches_of(blocks: list[tuple[str, str]]) -> dict[str, list[tuple[str, str]]]:
     """The style path and text of each block by the branch that it is in."""
     branches: dict[str, list[tuple[str, str]]] = {}
-    for path, _, text in blocks:
+    for path, text in blocks:
         branches.setdefault(branch(path), []).append((path, text))
     return branches
 
 
 def _style_rows(pages: DataFrame) -> DataFrame:
-    """The text and layout of every branch of pages without a text holder, and all text of the page, as hashes."""
+    """The text and layout of every branch of every page, and all text of the page, as hashes."""
 
     def run(batches: Iterator) -> Iterator:
         parser = PageParser()
         for batch in batches:
             rows = []
             for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-                blocks = list(parser.blocks(page or ""))
-                if any(held for _, held, _ in blocks):
-                    continue
-                whole = mark(*(text for _, _, text in blocks))
+                blocks = main_blocks(parser, page)
+                whole = mark(*(text for _, text in blocks))
                 for name, inside in branches_of(blocks).items():
                     rows.append((host, name, mark(*(path for path, _ in inside)), mark(name, *(text for _, text in inside)), whole))
             kinds = (pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64())
@@ -190,16 +211,12 @@ def _main_text(page: Column, shared: Column) -> Column:
         for pages, hashes in batches:
             texts = []
             for one, shared_here in zip(pages.to_pylist(), hashes.to_pylist()):
-                blocks = list(parser.blocks(one or ""))
-                if any(held for _, held, _ in blocks):
-                    chosen = [text for _, held, text in blocks if held]
-                else:
-                    low = set()
-                    if shared_here:
-                        marks = {name: mark(name, *(text for _, text in inside)) for name, inside in branches_of(blocks).items()}
-                        low = {name for name, found in marks.items() if found in shared_here}
-                    chosen = [text for path, _, text in blocks if branch(path) not in low]
-                texts.append("\n\n".join(chosen))
+                blocks = main_blocks(parser, one)
+                low = set()
+                if shared_here:
+                    marks = {name: mark(name, *(text for _, text in inside)) for name, inside in branches_of(blocks).items()}
+                    low = {name for name, found in marks.items() if found in shared_here}
+                texts.append("\n\n".join(text for path, text in blocks if branch(path) not in low))
             yield pa.array(texts, pa.string())
 
     return F.arrow_udf(extract, StringType())(page, shared)
@@ -217,9 +234,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     named = pages.select(F.struct("*").alias("row"), host.alias("host"))
     low = materialize(shared_texts(named.select("host", "row.html")))
-    hosts = low.count()
-    if hosts:
-        low = F.broadcast(low) if hosts <= FEW_HOSTS else low
+    hashes = low.agg(F.sum(F.size("shared"))).first()[0]
+    if hashes:
+        low = F.broadcast(low) if hashes <= FEW_HASHES else low
         named = named.join(low, "host", "left")
     else:
         named = named.withColumn("shared", F.array().cast("array<long>"))

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -113,6 +114,27 @@ def test_line_rules_judge_long_lines(spark):
     assert [(r.cleaned, r.kept) for r in sorted(found, key=lambda r: r.row.doc_id)] == [(good, True), ("", False)]
 
 
+def test_line_rules_keep_texts_about_cookies_scripts_and_rights(spark):
+    # Made up for the test: every line has a word that notices and menus also have.
+    recipe = [f"Put the cookies on tray {i} and bake them for {i + 8} minutes, then search for a tin number {i * 3}." for i in range(12)]
+    tutorial = [f"JavaScript copies value {i} into box {i * 5}; the next step prints share number {i + 2} of the home page." for i in range(12)]
+    rights = [f"Chapter {i} asks how copyright law and a privacy policy of {1900 + i} served reader {i * 7} of the time." for i in range(12)]
+    texts = ["\n".join(lines) for lines in (recipe, tutorial, rights)]
+    found = quality_rules.clean_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [(r.cleaned, r.n_lines_removed) for r in sorted(found, key=lambda r: r.row.doc_id)] == [(t, 0) for t in texts]
+
+
+def test_line_rules_know_menus_and_notices_in_several_languages(spark):
+    lines = [
+        "Accueil Actualités Contact Connexion", "Accueil | Actualités | Boutique | Contact", "Tous droits réservés.", "Lire la suite",
+        "Nous utilisons des cookies.", "Startseite Suche Anmelden Impressum", "Alle Rechte vorbehalten", "Inicio Buscar Iniciar sesión",
+        "© 2019 The Mill", "Home News Login", "Terms of use", "Please enable JavaScript.",
+    ]
+    prose = ["La suite de cette histoire se passe au moulin.", "Introduction", "Next Year at the Old Mill by the River"]
+    found = quality_rules.clean_lines(spark.createDataFrame([("\n".join([*lines, *prose]),)], "text string")).first()
+    assert found.cleaned.split("\n") == prose
+
+
 def test_ledger_follows_changes_once(spark, tmp_path):
     path = str(tmp_path / "ledger")
     token_ledger.create_ledger(spark, path)
@@ -227,6 +249,26 @@ def test_page_text(spark):
     assert texts == ["Head & more\n\nOne two three four\n\nFive", "", "", *(f"Text {i}" for i in range(8))]
 
 
+def test_layout_classes_are_no_noise(spark):
+    page = "<body class='no-sidebar'><main class='layout-sidebar'><article class='post has-comments'><p>Text</p><article class='comment'>Nice!</article></article></main>"
+    df = spark.createDataFrame([(page, "http://x.example/")], "html string, url string")
+    assert html_text.extract_text(df).first().text == "Text"
+
+
+def test_what_a_site_repeats_inside_its_articles_goes(spark):
+    page = "<article><h1>Title {0}</h1><p>Text {0}</p><div class=box><p>Join our trip to the mill.</p></div></article>"
+    df = spark.createDataFrame([(page.format(i), f"http://h.example/{i}") for i in range(12)], "html string, url string")
+    assert [r.text for r in html_text.extract_text(df).collect()] == [f"Title {i}\n\nText {i}" for i in range(12)]
+
+
+def test_long_pages_of_unclosed_tags_take_little_time():
+    parser = html_text.PageParser()
+    began = time.process_time()
+    for page in ("<b>x" * 40_000, "<i>x</b>" * 40_000, "<div>" + "<b>x</p>" * 40_000, "<b><li>x" * 20_000):
+        assert list(parser.blocks(page))
+    assert time.process_time() - began < 10
+
+
 def test_copies_of_a_page_take_no_text_from_a_site(spark):
     page = "<body><div class=top>Same site</div><div class=body><p>{}</p></div>"
     said = ["Copied"] * 16 + [f"Text {i}" for i in range(4)]
