@@ -26,10 +26,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.llm.components import components
+from scrubline.llm.id_filter import marked, passes, place
 from scrubline.llm.shingles import mix, shingle_sets
 from scrubline.session import materialize
 
@@ -44,8 +45,6 @@ FIRSTS = 3
 BLOCK_NODES = 256
 # Nodes that ask in one block.
 BLOCK_ASKERS = 4096
-# Size of the filter that tells which texts are needed again (4 MB).
-FILTER_BITS = 1 << 25
 # Cells of the rough count of shingles, and the pieces in which tasks add them up.
 CELLS = 1 << 18
 CELL_SLICES = 256
@@ -111,39 +110,17 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
-def _marked(ids: DataFrame) -> np.ndarray:
-    """One bit for each of ``FILTER_BITS`` hashes, set where a ``node`` of ``ids`` has it."""
-    place = _filter_place(F.col("node"))
-    chunks = ids.groupBy(F.bitmap_bucket_number(place).alias("chunk")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
-    )
-    found = chunks.collect()  # at most FILTER_BITS bits in all
-    bits = np.zeros(FILTER_BITS, dtype=np.uint8)
-    for chunk, held in found:
-        first = (chunk - 1) * 8 * len(held)
-        own = np.unpackbits(np.frombuffer(held, dtype=np.uint8), bitorder="little")[: FILTER_BITS - first]
-        bits[first : first + len(own)] = own
-    return np.packbits(bits)
-
-
-def _filter_place(node: Column) -> Column:
-    """From 1, as Spark counts the places of its bitmaps."""
-    return F.pmod(F.xxhash64(node), F.lit(FILTER_BITS)) + 1
-
-
 def _shingles(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
     """The shingle sets of the documents whose id is a ``node`` of ``ids``: ``node`` and ``shingles``.
 
     A filter of fixed size leaves out nearly all other documents right where
     they are read, so no text is shuffled.
     """
-    marked = _marked(ids)
-    place = (_filter_place(F.col("doc_id").cast("long")) - 1).alias("place")
+    bits = marked(ids)
 
     def run(batches: Iterator) -> Iterator:
         for batch in batches:
-            places = batch.column("place").to_numpy()
-            batch = batch.filter(pa.array((marked[places >> 3] >> (7 - (places & 7)).astype(np.uint8)) & 1 == 1))
+            batch = batch.filter(pa.array(passes(bits, batch.column("place").to_numpy())))
             if not len(batch):
                 continue
             at = 0
@@ -154,7 +131,8 @@ def _shingles(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
                 yield pa.record_batch([batch.column("doc_id").slice(at, len(sets)), lists], ["node", "shingles"])
                 at += len(sets)
 
-    sets = docs.select(F.col("doc_id").cast("long"), "text", place).mapInArrow(run, "node long, shingles array<long>")
+    node = F.col("doc_id").cast("long")
+    sets = docs.select(node, "text", place(node).alias("place")).mapInArrow(run, "node long, shingles array<long>")
     return sets.join(ids, "node", "left_semi").dropDuplicates(["node"])
 
 
