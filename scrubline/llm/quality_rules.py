@@ -58,6 +58,11 @@ NOTICE_TOPICS = (
     r"mentions légales|conditions d'utilisation|politique de confidentialité|aviso legal|condiciones de uso|política de privacidad"
 )
 FEW_WORDS = 6
+# A piece of every notice and topic. Most lines have none and need no closer look.
+TRACES = (
+    r"(?i)cookie|javascript|copyright|©|\(c\)|reserv|réserv|vorbehalten| under |powered|lorem|you (?:agree|accept|consent)|"
+    r"terms |privac|nutzungsb|datenschutze|légales|legal|condi[ct]i|confiden"
+)
 
 
 def _words(text: Column) -> Column:
@@ -70,18 +75,17 @@ def _keeps_line(line: Column) -> Column:
     """Whether a line passes the punctuation, navigation and boilerplate rules; a blank one does."""
     count = lambda pattern: F.regexp_count(line, F.lit(pattern))
     odd = (count(SYMBOLS) > MOST_SYMBOLS * F.length(line)) | (count("!!+") > 2)
+    # Each rule starts with what is cheap to see and rules out most lines.
     words = count(r"[^\s|»›>·•]+")
     separators = count(SEPARATORS)
     parted = (separators >= FEWEST_SEPARATORS) & (separators >= MENU_SEPARATORS * words)
     # What is left of the line without its labels.
     others = F.regexp_count(F.regexp_replace(line, LABELS, " "), F.lit(r"[\p{L}\p{N}]+"))
-    labels = line.rlike(LABELS) & ~line.rlike(r"[.!?]\s*$") & (others <= (1 - MOST_LABELS) * words)
+    is_sentence = F.substring(F.rtrim(line), -1, 1).isin(".", "!", "?")
+    labels = ~is_sentence & line.rlike(LABELS) & (others <= (1 - MOST_LABELS) * words)
     sentences = F.split(line, r"(?<=[.!?])\s+")
     is_notice = lambda s: s.rlike(NOTICES) | s.rlike(NOTICE_TOPICS) & (F.regexp_count(s, F.lit(r"\S+")) <= FEW_WORDS)
-    # Most lines hold no such words at all and are not taken apart.
-    notices = (line.rlike(NOTICES) | line.rlike(NOTICE_TOPICS)) & (
-        F.size(F.filter(sentences, is_notice)) >= MOST_NOTICES * F.size(sentences)
-    )
+    notices = line.rlike(TRACES) & (F.size(F.filter(sentences, is_notice)) >= MOST_NOTICES * F.size(sentences))
     return ~(odd | parted | labels | notices)
 
 
