@@ -1,11 +1,11 @@
-"""Questions about single animals: stays that followed an adoption, and ages."""
+"""Questions about single animals: stays that followed an adoption, ages, and last known details."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scrubline.functions import is_missing, null_if_token, parse_date, parse_timestamp
+from scrubline.functions import is_missing, null_if_token, parse_date, parse_timestamp, strip_non_alnum
 from scrubline.jobs.sql import DATE_SQL, DATETIME_SQL, nulled
 from scrubline.sources.tables import outcome_rows, paper_rows
 
@@ -62,6 +62,26 @@ def age_in_days(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def animal_register(spark: SparkSession, base: str) -> DataFrame:
+    """One row per animal: each detail as last recorded in any export or paper form.
+
+    Records that lack a detail are passed over for it, so a row can combine
+    several.  The placeholder id stands for no single animal and is left out.
+    """
+    details = ["name", "date_of_birth", "animal_type", "sex_upon_outcome", "breed", "color"]
+    columns = ["animal_id", "datetime", "file_id", "line_no", *details]
+    rows = outcome_rows(spark, base).select(*columns).unionByName(paper_rows(spark, base).select(*columns))
+    rows = rows.filter(F.col("animal_id") != PLACEHOLDER_ID).withColumn("at", parse_timestamp("datetime"))
+
+    def last_known(column: str) -> Column:
+        # Nulls sort first, so records without a time count as the oldest.
+        known = F.struct("at", "file_id", "line_no", F.col(column).alias("value"))
+        return F.max(F.when(~is_missing(column), known))["value"].alias(column)
+
+    register = rows.groupBy("animal_id").agg(F.max("at").alias("last_outcome_at"), *[last_known(c) for c in details])
+    return register.withColumns({"name": strip_non_alnum("name"), "date_of_birth": parse_date("date_of_birth")})
+
+
 RETURNS_AFTER_ADOPTION_SQL = f"""
 WITH r AS (
   SELECT DISTINCT file_id, line_no, animal_id, outcome_type, {DATETIME_SQL.format(c=nulled('datetime'))} AS t
@@ -97,3 +117,30 @@ SELECT file_id, line_no, age_days,
     AS days_since_birth
 FROM d
 """
+
+ANIMAL_REGISTER_SQL = f"""
+WITH r AS (
+  SELECT animal_id, datetime, file_id, line_no, name, date_of_birth, animal_type, sex_upon_outcome, breed, color
+  FROM outcome_rows
+  UNION ALL
+  SELECT animal_id, datetime, file_id, line_no, name, date_of_birth, animal_type, sex_upon_outcome, breed, color
+  FROM paper_rows
+),
+n AS (
+  SELECT animal_id, {DATETIME_SQL.format(c=nulled('datetime'))} AS t, file_id, line_no, {nulled('name')} AS name,
+    {nulled('date_of_birth')} AS date_of_birth, {nulled('animal_type')} AS animal_type,
+    {nulled('sex_upon_outcome')} AS sex_upon_outcome, {nulled('breed')} AS breed, {nulled('color')} AS color
+  FROM r WHERE animal_id <> 'A000000'
+),
+o AS (
+  SELECT *, row_number() OVER (PARTITION BY animal_id ORDER BY t NULLS FIRST, file_id, line_no) AS place FROM n
+)
+SELECT animal_id, max(t) AS last_outcome_at,
+  regexp_replace(arg_max(name, place) FILTER (WHERE name IS NOT NULL), '[^a-zA-Z0-9]', '', 'g') AS name,
+  {DATE_SQL.format(c='arg_max(date_of_birth, place) FILTER (WHERE date_of_birth IS NOT NULL)')} AS date_of_birth,
+  arg_max(animal_type, place) FILTER (WHERE animal_type IS NOT NULL) AS animal_type,
+  arg_max(sex_upon_outcome, place) FILTER (WHERE sex_upon_outcome IS NOT NULL) AS sex_upon_outcome,
+  arg_max(breed, place) FILTER (WHERE breed IS NOT NULL) AS breed,
+  arg_max(color, place) FILTER (WHERE color IS NOT NULL) AS color
+FROM o GROUP BY animal_id
+"""

@@ -39,6 +39,11 @@ def clean_records_as_described(spark: SparkSession, base: str) -> DataFrame:
     return cleaning.clean_records_as_described(outcome_rows(spark, base))
 
 
+def cleaning_rule_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Cell by cell, what ``clean_records_as_described`` gives in place of ``clean_records``."""
+    return cleaning.rule_changes(outcome_rows(spark, base))
+
+
 def clean_each_export(spark: SparkSession, base: str) -> DataFrame:
     """Every export file cleaned on its own: modes are taken per file and type."""
     return cleaning.clean_records(outcome_rows(spark, base), group_keys=("file_id",))
@@ -196,6 +201,20 @@ SELECT file_id, line_no, animal_id,
 FROM n LEFT JOIN modes USING (outcome_type)
 """
 
+_CHANGED_CELLS = " UNION ALL ".join(
+    f"SELECT file_id, line_no, '{c}' AS column_name, c.{c} AS coded, d.{c} AS described "
+    f"FROM c JOIN d USING (file_id, line_no) WHERE c.{c} IS DISTINCT FROM d.{c}"
+    for c in [*[c for c in EXPORT_COLUMNS if c not in ("datetime", "date_of_birth", "month_year")], "month", "year"]
+)
+
+CLEANING_RULE_CHANGES_SQL = f"""
+WITH c AS (SELECT DISTINCT * FROM ({CLEAN_RECORDS_SQL})),
+d AS (SELECT DISTINCT * FROM ({CLEAN_RECORDS_AS_DESCRIBED_SQL}))
+{_CHANGED_CELLS}
+UNION ALL
+SELECT file_id, line_no, 'record', NULL, 'Unknown' FROM d ANTI JOIN c USING (file_id, line_no)
+"""
+
 CLEAN_EACH_EXPORT_SQL = f"""
 WITH n AS ({NULLED_OUTCOMES}),
 kept AS (SELECT * FROM n WHERE coalesce(outcome_type, 'Unknown') <> 'Unknown'),

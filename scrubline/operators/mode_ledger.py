@@ -18,15 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.sources.versions import complete_folders
-
-
-def _batches(spark: SparkSession, ledger: str) -> dict[int, str]:
-    """The folder of every complete batch; of two runs of one batch, the first by name counts."""
-    folders: dict[int, str] = {}
-    for name in complete_folders(spark, f"{ledger}/batch-*"):
-        folders.setdefault(int(name.split("-")[1]), f"{ledger}/{name}")
-    return folders
+from scrubline.sources.versions import complete_batches
 
 
 def commit(spark: SparkSession, ledger: str, batch: int, rows: DataFrame, withdrawn: DataFrame | None = None) -> bool:
@@ -36,7 +28,7 @@ def commit(spark: SparkSession, ledger: str, batch: int, rows: DataFrame, withdr
     are in ``rows`` too.  Returns False, and does nothing, if the batch is
     complete already; a new batch must have a higher number than all others.
     """
-    done = _batches(spark, ledger)
+    done = complete_batches(spark, ledger)
     if batch in done:
         return False
     if done and batch < max(done):
@@ -58,7 +50,7 @@ def current_modes(spark: SparkSession, ledger: str) -> DataFrame:
 
     Null groups and groups without any value are left out.
     """
-    done = _batches(spark, ledger)
+    done = complete_batches(spark, ledger)
     if not done:
         return spark.createDataFrame([], "group string, mode string, mode_count long, group_rows long")
     pairs = spark.read.parquet(*done.values()).filter("group is not null").groupBy("group", "value").agg(F.sum("n").alias("n"))

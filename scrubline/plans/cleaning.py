@@ -38,6 +38,7 @@ from scrubline.functions import (
     trim_whitespace,
 )
 from scrubline.operators.modes import group_mode_table, join_group_table
+from scrubline.session import materialize
 
 UNKNOWN = "Unknown"
 TYPE = "outcome_type"
@@ -139,20 +140,22 @@ def clean_records(
     df: DataFrame,
     fill_scope: str = "all",
     group_keys: Sequence[str] = (),
+    modes: DataFrame | None = None,
 ) -> DataFrame:
     """The whole cleaning job: null tokens, names, dates, then types and mode fill.
 
     Output columns: the input columns with ``month_year`` replaced by
-    ``month`` and ``year`` at the end.
+    ``month`` and ``year`` at the end.  ``modes`` may be given as for
+    ``fill_from_type_mode``.
     """
     df = nullify_tokens(df)
     kept, _ = split_unknown_types(df)
     staged = clean_dates(clean_names(kept))
-    return fill_from_type_mode(staged, group_keys, fill_scope)
+    return fill_from_type_mode(staged, group_keys, fill_scope, modes=modes)
 
 
 def clean_records_as_described(
-    df: DataFrame, blank_names: str = ID_NAME_PATTERN, keep_unknown: bool = True
+    df: DataFrame, blank_names: str = ID_NAME_PATTERN, keep_unknown: bool = True, modes: DataFrame | None = None
 ) -> DataFrame:
     """The milder cleaning: real names and unknown types stay, only missing subtypes are filled.
 
@@ -169,7 +172,41 @@ def clean_records_as_described(
     )
     if not keep_unknown:
         named = named.filter(F.col(TYPE) != UNKNOWN)
-    return fill_from_type_mode(clean_dates(named), fill_scope="target")
+    return fill_from_type_mode(clean_dates(named), fill_scope="target", modes=modes)
+
+
+def rule_changes(df: DataFrame, keys: Sequence[str] = ("file_id", "line_no")) -> DataFrame:
+    """The text cells that differ between ``clean_records`` and ``clean_records_as_described``.
+
+    Columns: ``keys``, ``column_name``, and the cell by either rule, ``coded``
+    and ``described``.  A record of unknown type, which only the second rule
+    keeps, is one row with ``column_name`` 'record'.  Copies of a record count
+    for the modes, but their changes are listed once.
+
+    Both rules run on the same row, side by side, so no record is joined to
+    itself, and only changed cells are shuffled.
+    """
+    nulled = nullify_tokens(df)
+    kept, dropped = split_unknown_types(nulled)
+    # Known types have the same modes under both rules.
+    modes = materialize(type_modes(kept))
+    # Cleaning fills and changes text columns only, so a struct passes through it.
+    raw = kept.withColumn("_raw", F.struct(*[c for c in kept.columns if c not in keys]))
+    described = clean_records_as_described(raw, modes=modes)
+    cells = [c for c in _string_columns(described) if c not in keys]
+    both = clean_records(described.select(*keys, F.struct(*cells).alias("_described"), "_raw.*"), modes=modes)
+    compared = F.array(
+        *[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("coded"), F.col("_described")[c].alias("described"))
+            for c in cells
+        ]
+    )
+    changed = F.filter(compared, lambda cell: ~cell["coded"].eqNullSafe(cell["described"]))
+    changes = both.select(*keys, F.inline(changed))
+    gained = dropped.select(
+        *keys, F.lit("record").alias("column_name"), F.lit(None).cast("string").alias("coded"), F.lit(UNKNOWN).alias("described")
+    )
+    return changes.union(gained).distinct()
 
 
 def dropped_unknown_types(df: DataFrame) -> DataFrame:

@@ -43,11 +43,11 @@ def test_corrections_equal_a_full_recount(spark, tmp_path):
 
 def test_two_runs_of_one_batch_count_once(spark, tmp_path, monkeypatch):
     rows = spark.createDataFrame([(1, "a", "x"), (1, "a", "x")], SCHEMA)
-    known = mode_ledger._batches
-    monkeypatch.setattr(mode_ledger, "_batches", lambda *_: {})  # neither run sees the other
+    known = mode_ledger.complete_batches
+    monkeypatch.setattr(mode_ledger, "complete_batches", lambda *_: {})  # neither run sees the other
     mode_ledger.commit(spark, str(tmp_path), 1, rows)
     mode_ledger.commit(spark, str(tmp_path), 1, rows)
-    monkeypatch.setattr(mode_ledger, "_batches", known)
+    monkeypatch.setattr(mode_ledger, "complete_batches", known)
     assert [tuple(r) for r in mode_ledger.current_modes(spark, str(tmp_path)).collect()] == [("a", "x", 2, 2)]
 
 
