@@ -1,19 +1,17 @@
-"""Exact top-k search by inner product with cover trees over queries and data.
+"""Exact top-k search by inner product with balls around the data.
 
 Vectors are dealt to blocks, and every block of queries meets every block of
-data once. There both sides get a cover tree: a node has a centre and a radius
-that covers everything below it. The two trees are searched together, best
-pairs of nodes first. No vector below one node can score more with one below
-another than the product of the centres plus what the radii allow; a pair is
-dropped when that is under the worst k-th score of the queries in it. Each
-query's best of all blocks are then merged.
+data once. There the data are split into balls, each with a centre and a radius
+that covers its vectors. No vector of a ball can score more with a query than
+the centre does plus what the radius allows. Each query first meets the ball
+that promises most, then only those that may still beat its worst k-th score;
+all queries that meet a ball do so in one product of matrices. Each query's
+best of all blocks are then merged.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,36 +23,21 @@ from scrubline.session import materialize
 # Most vectors in a block, and least number of blocks that the data are dealt to.
 BLOCK_VECTORS = 16_384
 LEAST_BLOCKS = 24
-LEAF = 32
-# A child node covers points within this share of its parent's radius.
-SHRINK = 0.8
-
-
-class Node:
-    """A node of a cover tree over rows of a matrix; ``rows`` are all rows below it."""
-
-    def __init__(self, points: np.ndarray, rows: np.ndarray) -> None:
-        self.rows = rows
-        self.centre = points[rows[0]]
-        away = np.sqrt(((points[rows] - self.centre) ** 2).sum(axis=1))
-        self.radius = float(away.max())
-        self.length = float(np.sqrt((self.centre**2).sum()))
-        self.children: list[Node] = []
-        if len(rows) <= LEAF or self.radius == 0:
-            return
-        loose = []
-        while len(rows):
-            near = away <= SHRINK * self.radius
-            if near.sum() > 1:
-                self.children.append(Node(points, rows[near]))
-            else:
-                near[0] = True
-                loose.append(rows[0])
-            rows = rows[~near]
-            if len(rows):
-                away = np.sqrt(((points[rows] - points[rows[0]]) ** 2).sum(axis=1))
-        # Points far from all others share leaves.
-        self.children += [Node(points, np.array(loose[at : at + LEAF])) for at in range(0, len(loose), LEAF)]
+# Most queries, and most vectors of a ball, in one product of matrices.
+AT_ONCE = 1024
+
+
+def balls(points: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Split ``points`` by the nearest of some of them: the rows of each ball, the centres and the radii."""
+    some = np.unique(np.linspace(0, len(points) - 1, int(len(points) ** 0.5) + 1).astype(int))
+    centres = np.unique(points[some], axis=0)
+    half = (centres**2).sum(axis=1) / 2
+    lots = [points[at : at + AT_ONCE] for at in range(0, len(points), AT_ONCE)]
+    own = np.concatenate([np.argmax(lot @ centres.T - half, axis=1) for lot in lots])
+    away = np.sqrt(((points - centres[own]) ** 2).sum(axis=1))
+    order = np.argsort(own, kind="stable")
+    used, starts = np.unique(own[order], return_index=True)
+    return np.split(order, starts[1:]), centres[used], np.maximum.reduceat(away[order], starts)
 
 
 def top_k(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, data_ids: np.ndarray, k: int) -> Iterator:
@@ -62,44 +45,55 @@ def top_k(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, data_ids
 
     Yields ``(query id, data id, score)``, fewer than ``k`` for a query if the data are few.
     """
-    lowest = np.iinfo(np.int64).min
-    scores = np.full((len(queries), k), lowest)
-    ids = np.zeros((len(queries), k), dtype=np.int64)
     # Products of integers are exact in floating point below 2^53, and much faster.
-    largest = np.abs(queries).max() * np.abs(data).max() * data.shape[1]
+    largest = int(np.abs(queries).max()) * int(np.abs(data).max()) * data.shape[1]
     kind = np.float64 if largest < 2**53 else np.int64
     left, right = queries.astype(kind), data.astype(kind)
+    lowest = kind(-(2**63))
+    scores = np.full((len(queries), k), lowest)
+    ids = np.zeros((len(queries), k), dtype=np.int64)
 
-    def bound(q: Node, d: Node) -> float:
-        most = q.centre @ d.centre + q.radius * d.length + d.radius * q.length + q.radius * d.radius
-        return most + 1e-9 * (q.length + q.radius) * (d.length + d.radius) + 1e-6
-
-    roots = [Node(side.astype(np.float64), np.arange(len(side))) for side in (queries, data)]
-    order = count()
-    heap = [(-bound(*roots), next(order), *roots)]
-    while heap:
-        most, _, q, d = heapq.heappop(heap)
-        if -most < scores[q.rows, -1].min():
-            continue
-        if q.children and (q.radius >= d.radius or not d.children):
-            pairs = [(child, d) for child in q.children]
-        elif d.children:
-            pairs = [(q, child) for child in d.children]
-        else:
-            found = (left[q.rows] @ right[d.rows].T).astype(np.int64)
-            found[query_ids[q.rows][:, None] == data_ids[d.rows][None, :]] = lowest
-            every = np.concatenate([scores[q.rows], found], axis=1)
-            names = np.concatenate([ids[q.rows], np.broadcast_to(data_ids[d.rows], found.shape)], axis=1)
-            best = np.lexsort((names, -every.astype(np.float64) if kind is np.float64 else ~every), axis=1)[:, :k]
-            scores[q.rows] = np.take_along_axis(every, best, axis=1)
-            ids[q.rows] = np.take_along_axis(names, best, axis=1)
-            continue
-        for pair in pairs:
-            heapq.heappush(heap, (-bound(*pair), next(order), *pair))
+    def meet(asking: np.ndarray, rows: np.ndarray) -> None:
+        """Put the best of ``rows`` among what the queries ``asking`` have found."""
+        found, names = left[asking] @ right[rows].T, data_ids[rows]
+        own = np.flatnonzero(np.isin(query_ids[asking], names))
+        found[own] = np.where(query_ids[asking[own]][:, None] == names, lowest, found[own])
+        worst = scores[asking, -1][:, None]
+        better = (found > worst) | ((found == worst) & (names < ids[asking, -1][:, None]))
+        if len(rows) > k:
+            many = np.flatnonzero(better.sum(axis=1) > k)
+            better[many] &= found[many] >= np.partition(found[many], -k, axis=1)[:, -k, None]
+        better &= found > lowest
+        query, row = np.nonzero(better)
+        changed = np.unique(query)
+        # What these queries had before and what is better, in order; the first k of each stay.
+        query = np.concatenate([np.repeat(changed, k), query])
+        score = np.concatenate([scores[asking[changed]].ravel(), found[better]])
+        name = np.concatenate([ids[asking[changed]].ravel(), names[row]])
+        order = np.lexsort((name, -score if kind is np.float64 else ~score, query))
+        starts = np.searchsorted(query[order], changed)
+        first = order[starts[:, None] + np.arange(k)]
+        scores[asking[changed]], ids[asking[changed]] = score[first], name[first]
+
+    points, asked = data.astype(np.float64), queries.astype(np.float64)
+    members, centres, radii = balls(points)
+    length = np.sqrt((asked**2).sum(axis=1))[:, None]
+    reach = np.sqrt((centres**2).sum(axis=1)) + radii
+    for at in range(0, len(queries), AT_ONCE):
+        lot = np.arange(at, min(at + AT_ONCE, len(queries)))
+        most = asked[lot] @ centres.T + length[lot] * radii + 1e-9 * length[lot] * reach + 1e-6
+        first = most.argmax(axis=1)
+        for promising in (True, False):
+            for ball, rows in enumerate(members):
+                for part in range(0, len(rows), AT_ONCE):
+                    wanted = (first == ball) == promising
+                    asking = lot[wanted & (most[:, ball] >= scores[lot, -1])]
+                    if len(asking):
+                        meet(asking, rows[part : part + AT_ONCE])
     for row, name in enumerate(query_ids.tolist()):
         for score, other in zip(scores[row].tolist(), ids[row].tolist()):
             if score > lowest:
-                yield name, other, score
+                yield name, other, int(score)
 
 
 def whole_numbers(vector: Column, scale: int = 1024) -> Column:

@@ -238,6 +238,16 @@ def test_nearest_matches_brute_force(spark):
     assert not found
 
 
+def test_nearest_takes_scattered_vectors_in_large_products():
+    rng = np.random.default_rng(3)
+    data, queries = rng.integers(-300, 300, (16_000, 64)), rng.integers(-300, 300, (1_000, 64))
+    began = time.monotonic()
+    found = list(nearest.top_k(queries, np.arange(1_000) + 50_000, data, np.arange(16_000), 10))
+    assert time.monotonic() - began < 30  # Takes about a second.
+    best = np.sort(queries @ data.T, axis=1)[:, :-11:-1]
+    assert [score for _, _, score in found] == best.ravel().tolist()
+
+
 def test_page_text(spark):
     page = (
         "<html><head><title>T</title><script>var t='</p>';</script></head><body><nav><a>Menu</a></nav><div class='ad'>Buy</div>"
