@@ -9,20 +9,20 @@ written twice.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scrubline.functions import clean_name, null_if_token, nullify_tokens, parse_timestamp
 from scrubline.plans import cleaning
+from scrubline.session import materialize
 from scrubline.streaming import state
-from scrubline.streaming.source import outcome_stream, run_until_caught_up
+from scrubline.streaming.source import ARRIVAL, arriving_stream, outcome_stream, run_until_caught_up
 
 TYPE, SUBTYPE = "outcome_type", "outcome_subtype"
 DEFAULT_DELAY_DAYS = 30
 
-# Landed files per micro-batch for streams whose result does not depend on
-# how arrivals are grouped.  Streams that compare event times with the
-# watermark of each arrival read one file per batch.
+# Landed files per micro-batch.  Every batch has a fixed cost, in time and in
+# what its tasks report, so few large ones catch up soonest.
 FILES_PER_BATCH = 16
 
 
@@ -142,7 +142,7 @@ def stream_late_rows(
         state.write_version(late.select("file_id", "line_no", "event_time", "watermark"), sink, batch_id)
         _write_max_event(spark, newest, wm_path, batch_id)
 
-    run_until_caught_up(outcome_stream(spark, landing).writeStream.foreachBatch(process), checkpoint)
+    run_until_caught_up(outcome_stream(spark, landing, 1).writeStream.foreachBatch(process), checkpoint)
     return state.read_versions(
         spark, sink, "file_id bigint, line_no bigint, event_time timestamp_ntz, watermark timestamp_ntz"
     ).drop(state.BATCH_COL)
@@ -187,7 +187,7 @@ def stream_monthly_outcome_counts(
         state.write_version(merged.filter(~F.col("_done")).drop("_done"), open_path, batch_id)
         _write_max_event(spark, newest, wm_path, batch_id)
 
-    run_until_caught_up(outcome_stream(spark, landing).writeStream.foreachBatch(process), checkpoint)
+    run_until_caught_up(outcome_stream(spark, landing, 1).writeStream.foreachBatch(process), checkpoint)
     finalized = state.read_versions(spark, sink, _MONTHLY_DDL).drop(state.BATCH_COL)
     return finalized.unionByName(state.read_latest(spark, open_path, _MONTHLY_DDL))
 
@@ -195,7 +195,22 @@ def stream_monthly_outcome_counts(
 _PAIR_DDL = "outcome_type string, outcome_subtype string, n bigint"
 
 
-def stream_clean_records(spark: SparkSession, landing: str, sink: str, checkpoint: str) -> DataFrame:
+def _modes_by_arrival(pairs: DataFrame) -> DataFrame:
+    """Each type's mode after every arrival that has the type, from (arrival, type, subtype, n) counts.
+
+    Counts only grow, so the best of all counts reached so far is the mode.
+    """
+    so_far = Window.partitionBy(TYPE, SUBTYPE).orderBy(ARRIVAL).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reached = pairs.withColumn("n", F.sum("n").over(so_far))
+    best = F.min(F.when(F.col(SUBTYPE).isNotNull(), F.struct((-F.col("n")).alias("neg"), F.col(SUBTYPE).alias("v"))))
+    of_type = Window.partitionBy(TYPE).orderBy(ARRIVAL).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per_type = reached.groupBy(ARRIVAL, TYPE).agg(best.alias("_b"))
+    return per_type.select(ARRIVAL, TYPE, F.min("_b").over(of_type)["v"].alias("_mode"))
+
+
+def stream_clean_records(
+    spark: SparkSession, landing: str, sink: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Records cleaned as they arrive, filled from the type modes of all rows seen so far.
 
     The (type, subtype) counts seen so far are versioned state; each
@@ -206,18 +221,19 @@ def stream_clean_records(spark: SparkSession, landing: str, sink: str, checkpoin
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = nullify_tokens(batch)
-        pairs = rows.filter(F.col(TYPE).isNotNull()).groupBy(TYPE, SUBTYPE).agg(F.count(F.lit(1)).alias("n"))
+        pairs = rows.filter(F.col(TYPE).isNotNull()).groupBy(ARRIVAL, TYPE, SUBTYPE).agg(F.count(F.lit(1)).alias("n"))
+        # Earlier batches count as one arrival before all others: nulls sort first.
         prior = state.read_before(spark, counts_path, _PAIR_DDL, batch_id)
-        merged = pairs.unionByName(prior).groupBy(TYPE, SUBTYPE).agg(F.sum("n").alias("n"))
-        merged.cache()
-        modes = _weighted_modes(merged).select(TYPE, F.col("mode").alias("_mode"))
+        pairs = materialize(pairs.unionByName(prior, allowMissingColumns=True))
+        modes = _modes_by_arrival(pairs).filter(F.col(ARRIVAL).isNotNull())
         kept, _ = cleaning.split_unknown_types(rows)
         staged = cleaning.clean_dates(cleaning.clean_names(kept))
-        state.write_version(cleaning.fill_from_type_mode(staged, modes=modes), sink, batch_id)
-        state.write_version(merged, counts_path, batch_id)
-        merged.unpersist()
+        cleaned = cleaning.fill_from_type_mode(staged, group_keys=(ARRIVAL,), modes=modes)
+        state.write_version(cleaned.drop(ARRIVAL), sink, batch_id)
+        state.write_version(pairs.groupBy(TYPE, SUBTYPE).agg(F.sum("n").alias("n")), counts_path, batch_id)
 
-    run_until_caught_up(outcome_stream(spark, landing).writeStream.foreachBatch(process), checkpoint)
+    stream = arriving_stream(spark, landing, files_per_batch)
+    run_until_caught_up(stream.writeStream.foreachBatch(process), checkpoint)
     return spark.read.parquet(sink).drop(state.BATCH_COL)
 
 

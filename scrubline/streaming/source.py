@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -14,7 +15,11 @@ OUTCOME_SCHEMA = T.StructType(
 )
 
 
-def outcome_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+# Which landed file a row came with; later files are greater.
+ARRIVAL = "arrival"
+
+
+def outcome_stream(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
     """Outcome rows from parquet files landing under ``landing``, oldest file first."""
     return (
         spark.readStream.schema(OUTCOME_SCHEMA)
@@ -24,6 +29,12 @@ def outcome_stream(spark: SparkSession, landing: str, files_per_batch: int = 1)
     )
 
 
+def arriving_stream(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
+    """The rows of :func:`outcome_stream` with their ``arrival``."""
+    arrival = F.struct("_metadata.file_modification_time", "_metadata.file_path").alias(ARRIVAL)
+    return outcome_stream(spark, landing, files_per_batch).select("*", arrival)
+
+
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, path: str | None = None) -> None:
     """Process everything available now, in as many batches as the source dictates, then stop.
 

@@ -105,3 +105,22 @@ def test_clean_records_uses_modes_seen_so_far(spark, tmp_path):
     got = {(r.file_id, r.line_no): r.outcome_subtype for r in out.collect()}
     # The first arrival only knew Foster; the second saw Offsite twice by then.
     assert got == {(1, 0): "Foster", (1, 1): "Foster", (2, 0): "Offsite", (2, 1): "Offsite", (2, 2): "Offsite"}
+
+
+def land_all(spark, tmp_path):
+    for i in range(len(FILES)):
+        land(spark, str(tmp_path / "landing"), i)
+    return f"{tmp_path}/landing/arrival=*/*.parquet", str(tmp_path / "sink"), str(tmp_path / "ckpt")
+
+
+def batches(folder):
+    return sum(name.startswith("batch_id=") for name in os.listdir(folder))
+
+
+def test_clean_records_of_files_in_one_batch(spark, tmp_path):
+    src, sink, ckpt = land_all(spark, tmp_path)
+    out = jobs.stream_clean_records(spark, src, sink, ckpt)
+    got = sorted((r.file_id, r.line_no, r.outcome_subtype) for r in out.collect())
+    # File 1 only knew Foster; Offsite is most common once file 3 is there.
+    assert got == [(1, 0, "Foster"), (1, 1, "Foster"), (1, 1, "Foster"), (2, 0, "Partner"), (3, 0, "Offsite"), (3, 1, "Offsite")]
+    assert batches(sink) == 1
