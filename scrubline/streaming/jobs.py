@@ -111,13 +111,17 @@ def _previous_max_event(spark: SparkSession, wm_path: str, batch_id: int):
 
 
 def _flag_late(spark: SparkSession, batch: DataFrame, batch_id: int, wm_path: str, delay_days: int):
-    """(rows with event_time and watermark, greatest event time so far) for one arrival."""
+    """(rows with event_time and the watermark of their arrival, greatest event time so far) for one batch."""
     seen = _previous_max_event(spark, wm_path, batch_id)
-    watermark = _wall_clock(seen) - F.make_dt_interval(days=F.lit(delay_days))
-    rows = _event_rows(batch).withColumn("watermark", watermark)
-    batch_max = rows.agg(F.max("event_time")).first()[0]
+    rows = _event_rows(batch)
+    # One row per landed file of the batch.
+    arrivals = materialize(rows.groupBy(ARRIVAL).agg(F.max("event_time").alias("newest")))
+    earlier = F.max("newest").over(Window.orderBy(ARRIVAL).rowsBetween(Window.unboundedPreceding, -1))
+    watermark = F.greatest(earlier, _wall_clock(seen)) - F.make_dt_interval(days=F.lit(delay_days))
+    flagged = rows.join(F.broadcast(arrivals.select(ARRIVAL, watermark.alias("watermark"))), ARRIVAL)
+    batch_max = arrivals.agg(F.max("newest")).first()[0]
     newest = max([t for t in (seen, batch_max) if t is not None], default=None)
-    return rows, newest
+    return flagged, newest
 
 
 def _write_max_event(spark: SparkSession, newest, wm_path: str, batch_id: int) -> None:
@@ -126,7 +130,12 @@ def _write_max_event(spark: SparkSession, newest, wm_path: str, batch_id: int) -
 
 
 def stream_late_rows(
-    spark: SparkSession, landing: str, sink: str, checkpoint: str, delay_days: int = DEFAULT_DELAY_DAYS
+    spark: SparkSession,
+    landing: str,
+    sink: str,
+    checkpoint: str,
+    delay_days: int = DEFAULT_DELAY_DAYS,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Rows whose event time is behind the watermark of their arrival.
 
@@ -142,7 +151,8 @@ def stream_late_rows(
         state.write_version(late.select("file_id", "line_no", "event_time", "watermark"), sink, batch_id)
         _write_max_event(spark, newest, wm_path, batch_id)
 
-    run_until_caught_up(outcome_stream(spark, landing, 1).writeStream.foreachBatch(process), checkpoint)
+    stream = arriving_stream(spark, landing, files_per_batch)
+    run_until_caught_up(stream.writeStream.foreachBatch(process), checkpoint)
     return state.read_versions(
         spark, sink, "file_id bigint, line_no bigint, event_time timestamp_ntz, watermark timestamp_ntz"
     ).drop(state.BATCH_COL)
@@ -152,7 +162,12 @@ _MONTHLY_DDL = "outcome_year int, outcome_month int, outcome_type string, record
 
 
 def stream_monthly_outcome_counts(
-    spark: SparkSession, landing: str, sink: str, checkpoint: str, delay_days: int = DEFAULT_DELAY_DAYS
+    spark: SparkSession,
+    landing: str,
+    sink: str,
+    checkpoint: str,
+    delay_days: int = DEFAULT_DELAY_DAYS,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Counts per (event month, type) over rows that are not late, finalized by watermark.
 
@@ -187,7 +202,8 @@ def stream_monthly_outcome_counts(
         state.write_version(merged.filter(~F.col("_done")).drop("_done"), open_path, batch_id)
         _write_max_event(spark, newest, wm_path, batch_id)
 
-    run_until_caught_up(outcome_stream(spark, landing, 1).writeStream.foreachBatch(process), checkpoint)
+    stream = arriving_stream(spark, landing, files_per_batch)
+    run_until_caught_up(stream.writeStream.foreachBatch(process), checkpoint)
     finalized = state.read_versions(spark, sink, _MONTHLY_DDL).drop(state.BATCH_COL)
     return finalized.unionByName(state.read_latest(spark, open_path, _MONTHLY_DDL))
 

@@ -117,6 +117,14 @@ def batches(folder):
     return sum(name.startswith("batch_id=") for name in os.listdir(folder))
 
 
+def test_late_rows_of_files_in_one_batch(spark, tmp_path):
+    src, sink, ckpt = land_all(spark, tmp_path)
+    out = jobs.stream_late_rows(spark, src, sink, ckpt)
+    got = sorted((r.file_id, r.line_no, str(r.watermark)) for r in out.collect())
+    assert got == [(2, 0, "2020-02-01 10:00:00"), (3, 0, "2020-05-02 10:00:00")]
+    assert batches(sink) == 1
+
+
 def test_clean_records_of_files_in_one_batch(spark, tmp_path):
     src, sink, ckpt = land_all(spark, tmp_path)
     out = jobs.stream_clean_records(spark, src, sink, ckpt)
