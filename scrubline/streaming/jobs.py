@@ -197,7 +197,7 @@ def stream_monthly_outcome_counts(
         else:
             new_wm = _wall_clock(newest) - F.make_dt_interval(days=F.lit(delay_days))
             done = month_end <= new_wm
-        merged = merged.withColumn("_done", done)
+        merged = materialize(merged.withColumn("_done", done))
         state.write_version(merged.filter("_done").drop("_done"), sink, batch_id)
         state.write_version(merged.filter(~F.col("_done")).drop("_done"), open_path, batch_id)
         _write_max_event(spark, newest, wm_path, batch_id)

@@ -125,6 +125,14 @@ def test_late_rows_of_files_in_one_batch(spark, tmp_path):
     assert batches(sink) == 1
 
 
+def test_monthly_counts_of_files_in_one_batch(spark, tmp_path):
+    src, sink, ckpt = land_all(spark, tmp_path)
+    out = jobs.stream_monthly_outcome_counts(spark, src, sink, ckpt)
+    got = sorted((r.outcome_year, r.outcome_month, r.outcome_type or "", r.records) for r in out.collect())
+    assert got == [(2020, 2, "Unknown", 1), (2020, 3, "Adoption", 3), (2020, 5, "Adoption", 1), (2020, 6, "", 1)]
+    assert batches(sink) == 1
+
+
 def test_clean_records_of_files_in_one_batch(spark, tmp_path):
     src, sink, ckpt = land_all(spark, tmp_path)
     out = jobs.stream_clean_records(spark, src, sink, ckpt)
