@@ -23,7 +23,7 @@ DEFAULT_DELAY_DAYS = 30
 
 # Landed files per micro-batch.  Every batch has a fixed cost, in time and in
 # what its tasks report, so few large ones catch up soonest.
-FILES_PER_BATCH = 16
+FILES_PER_BATCH = 256
 
 
 def stream_clean_names_dates(
