@@ -142,12 +142,23 @@ def test_clean_records_of_files_in_one_batch(spark, tmp_path):
     assert batches(sink) == 1
 
 
-def test_group_mode_takes_many_files_in_one_batch(spark, tmp_path):
-    src, sink, ckpt = f"{tmp_path}/landing/arrival=*/*.parquet", str(tmp_path / "sink"), str(tmp_path / "ckpt")
+def land_forty(spark, tmp_path):
     ddl = ", ".join(f"{c} {'bigint' if c in ('file_id', 'line_no') else 'string'}" for c in COLS)
     rows = [record(i, 0, "03/01/2020 10:00:00 AM", "Adoption", "Foster" if i % 3 else "Offsite") for i in range(40)]
     spark.createDataFrame(rows, ddl).repartition(40).write.parquet(str(tmp_path / "landing" / "arrival=000"))
     assert len([f for f in os.listdir(tmp_path / "landing" / "arrival=000") if f.endswith(".parquet")]) > 16
+    return f"{tmp_path}/landing/arrival=*/*.parquet", str(tmp_path / "sink"), str(tmp_path / "ckpt")
+
+
+def test_group_mode_takes_many_files_in_one_batch(spark, tmp_path):
+    src, sink, ckpt = land_forty(spark, tmp_path)
     out = jobs.stream_group_mode(spark, src, sink, ckpt)
     assert [tuple(r) for r in out.collect()] == [("Adoption", "Foster", 26, 40)]
     assert batches(sink) == 1
+
+
+def test_type_counts_take_many_files_in_one_batch(spark, tmp_path):
+    src, sink, ckpt = land_forty(spark, tmp_path)
+    out = jobs.stream_type_counts(spark, src, sink, ckpt)
+    assert [tuple(r) for r in out.collect()] == [("Adoption", 40)]
+    assert batches(sink) == 1
