@@ -61,3 +61,17 @@ def test_exact_size_after_each_export_file(spark, data_root, scale):
     arrival = {file_id: number for number, file_id in enumerate(counts.file_id, start=1)}
     assert (stays.entered >= stays.file_id.map(arrival)).all()
     assert not stays.duplicated(["file_id", "line_no", "entered"]).any()
+
+
+def test_files_added_at_once_match_a_fresh_sort_after_each(spark, tmp_path):
+    schema = "file_id long, line_no long"
+    files = [spark.createDataFrame([(i, n) for n in range(size)], schema) for i, size in enumerate(SIZES)]
+    numbered = [df.withColumn("number", F.lit(number)) for number, df in enumerate(files, start=1)]
+    store = str(tmp_path / "store")
+    growing.add_files(spark, store, range(1, 4), numbered[0].union(numbered[1]).union(numbered[2]), fraction=0.3, seed=0)
+    growing.add_files(spark, store, range(4, 6), numbered[3].union(numbered[4]), fraction=0.3, seed=0)
+    stays = growing.sample_stays(spark, store).collect()
+    for number, sample in enumerate(samples_by_sorting(spark, files, 0.3, 0), start=1):
+        inside = [(r.file_id, r.line_no) for r in stays if r.entered <= number <= r.last_in]
+        assert len(inside) == len(set(inside)) and set(inside) == sample
+    assert len(os.listdir(store)) == 2 and growing.files_added(spark, store) == 5
