@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scrubline.session import materialize
+from scrubline.session import materialize_sized
 
 
 def _keys(group: str | Sequence[str]) -> list[str]:
@@ -95,7 +95,7 @@ def join_group_table(
     shuffles and adaptive execution splits the partitions of hot groups.
     """
     keys = _keys(group)
-    small = materialize(table)
+    small = materialize_sized(table)
     renamed = small.select(*[F.col(k).alias(f"_k_{k}") for k in keys], *[c for c in small.columns if c not in keys])
     cond = [df[k].eqNullSafe(renamed[f"_k_{k}"]) for k in keys]
     out = df.join(renamed, cond, how)

@@ -38,3 +38,12 @@ def test_broadcast_when_small_and_shuffle_beyond(spark):
     assert {r[1] for r in hot} == {"p", "q"} and len(hot) == 20000
     df.unpersist()
 
+
+
+def test_small_mode_table_is_broadcast_however_large_its_source(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        # The plan before it runs: no record is shuffled by its type.
+        assert "BroadcastHashJoin" in plan_of(fill_from_type_mode(skewed(spark)))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
