@@ -38,7 +38,7 @@ from scrubline.functions import (
     trim_whitespace,
 )
 from scrubline.operators.modes import group_mode_table, join_group_table
-from scrubline.session import materialize
+from scrubline.session import materialize_sized
 
 UNKNOWN = "Unknown"
 TYPE = "outcome_type"
@@ -189,7 +189,7 @@ def rule_changes(df: DataFrame, keys: Sequence[str] = ("file_id", "line_no")) ->
     nulled = nullify_tokens(df)
     kept, dropped = split_unknown_types(nulled)
     # Known types have the same modes under both rules.
-    modes = materialize(type_modes(kept))
+    modes = materialize_sized(type_modes(kept))
     # Cleaning fills and changes text columns only, so a struct passes through it.
     raw = kept.withColumn("_raw", F.struct(*[c for c in kept.columns if c not in keys]))
     described = clean_records_as_described(raw, modes=modes)
