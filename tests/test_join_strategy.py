@@ -1,8 +1,10 @@
 """The mode join leaves the choice between broadcast and shuffle to Spark, with the same result."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from scrubline.plans.cleaning import fill_from_type_mode
+from scrubline.plans.cleaning import clean_categories, clean_records, clean_records_as_described, fill_from_type_mode
+from scrubline.sources.tables import EXPORT_COLUMNS
 
 
 def skewed(spark):
@@ -47,3 +49,19 @@ def test_small_mode_table_is_broadcast_however_large_its_source(spark):
         assert "BroadcastHashJoin" in plan_of(fill_from_type_mode(skewed(spark)))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+CLEANINGS = {
+    "clean_categories": clean_categories,
+}
+
+
+@pytest.mark.parametrize("name", CLEANINGS)
+def test_cleaning_shuffles_no_records_by_type(spark, name):
+    others = {c: F.lit(None).cast("string") for c in EXPORT_COLUMNS if not c.startswith("outcome_")}
+    records = skewed(spark).withColumns(others)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        assert "BroadcastHashJoin" in plan_of(CLEANINGS[name](records))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
