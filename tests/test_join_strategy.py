@@ -53,6 +53,7 @@ def test_small_mode_table_is_broadcast_however_large_its_source(spark):
 
 CLEANINGS = {
     "clean_categories": clean_categories,
+    "clean_records_as_described": clean_records_as_described,
 }
 
 
