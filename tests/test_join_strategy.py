@@ -54,6 +54,7 @@ def test_small_mode_table_is_broadcast_however_large_its_source(spark):
 CLEANINGS = {
     "clean_categories": clean_categories,
     "clean_records_as_described": clean_records_as_described,
+    "clean_records_target_scope": lambda df: clean_records(df, fill_scope="target"),
 }
 
 
