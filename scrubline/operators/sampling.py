@@ -20,12 +20,15 @@ independent pseudo-random draw.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from decimal import Decimal
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from scrubline.operators.numbering import block_bits, dense_number, hash_block
 from scrubline.session import materialize
@@ -106,23 +109,42 @@ def bernoulli_sample(
     return numbered.filter(u < F.lit(p))
 
 
+def _hashed(numbers: np.ndarray, seed: np.ndarray) -> np.ndarray:
+    """Spark's ``xxhash64`` of 64-bit integers behind what ``seed`` is the hash of."""
+    turned = lambda x, bits: (x << np.uint64(bits)) | (x >> np.uint64(64 - bits))
+    mixed = seed + np.uint64(0x27D4EB2F165667C5 + 8) ^ turned(numbers * np.uint64(0xC2B2AE3D27D4EB4F), 31) * np.uint64(0x9E3779B185EBCA87)
+    mixed = turned(mixed, 27) * np.uint64(0x9E3779B185EBCA87) + np.uint64(0x85EBCA77C2B2AE63)
+    mixed = (mixed ^ mixed >> np.uint64(33)) * np.uint64(0xC2B2AE3D27D4EB4F)
+    mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0x165667B19E3779F9)
+    return mixed ^ mixed >> np.uint64(32)
+
+
 def permuted(number: Column, size: int, seed: int = DEFAULT_SEED) -> Column:
     """The place of ``number`` in a seeded permutation of 0 to ``size - 1``.
 
     Every round pairs the places ``x`` and ``k - x`` (modulo ``size``) and swaps
     a pair if a bit that both share, hashed from the larger one, says so.  Each
-    round is a permutation whatever the size, so all rounds together are.
+    round is a permutation whatever the size, so all rounds together are.  A task
+    takes many numbers through a round at once.
     """
     rounds = 5 * max(1, size.bit_length())
-    keys = F.array(*[F.pmod(F.xxhash64(F.lit(seed).cast("bigint"), F.lit(r)), F.lit(size).cast("bigint")) for r in range(rounds)])
-    numbered = F.arrays_zip(keys.alias("key"), F.sequence(F.lit(1), F.lit(rounds)).alias("turn"))
-
-    def swap(place: Column, turn: Column) -> Column:
-        other = F.pmod(turn["key"] - place, F.lit(size).cast("bigint"))
-        bit = F.xxhash64(F.lit(seed).cast("bigint"), turn["turn"], F.greatest(place, other)).bitwiseAND(F.lit(1))
-        return F.when(bit == 1, other).otherwise(place)
-
-    return F.aggregate(numbered, number.cast("bigint"), swap)
+    # What is the same for all numbers: a round's key, and the hash of seed and round.
+    seeded = F.xxhash64(F.lit(seed).cast("bigint"), F.col("id").cast("int")).alias("key")
+    shared = F.xxhash64(F.lit(seed).cast("bigint"), (F.col("id") + 1).cast("int")).alias("behind")
+    turns = [(row.key % size, row.behind) for row in SparkSession.active().range(rounds).select("id", seeded, shared).orderBy("id").collect()]
+
+    def place(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for numbers in batches:
+            places = numbers.to_numpy(zero_copy_only=False).astype(np.int64)
+            for key, behind in turns:
+                others = key - places
+                others += (others < 0) * size
+                swap = _hashed(np.maximum(places, others).view(np.uint64), np.array([behind]).view(np.uint64)) & np.uint64(1)
+                places = np.where(swap.astype(bool), others, places)
+            yield pa.array(places)
+
+    # Spark computes a function again for a filter on its result, unless it might then differ.
+    return F.arrow_udf(place, LongType()).asNondeterministic()(number.cast("bigint"))
 
 
 def disjoint_sample(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scrubline.jobs import sampling
 from scrubline.jobs.cleaning import CLEAN_RECORDS_SQL
 from scrubline.jobs.sql import NULLED_OUTCOMES
-from scrubline.operators.sampling import permuted
+from scrubline.operators.sampling import disjoint_sample, permuted
 from tests.helpers import duck
 
 
@@ -87,6 +87,11 @@ def test_permuted_numbers_spread_evenly(spark):
         assert all(10 <= quarters[q] <= 55 for q in range(4))
 
 
+def test_places_are_computed_once_for_many_numbers_at_a_time(spark):
+    plan = disjoint_sample(spark.range(50).toDF("row_id"), 50, which=[0, 3])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_disjoint_samples_share_no_record_and_can_be_drawn_alone(spark, data_root):
     base = os.path.join(data_root, "odd")
     rows = [tuple(r) for r in sampling.disjoint_samples(spark, base).collect()]
