@@ -371,6 +371,19 @@ def test_classifier_knows_words_and_repeats(spark, monkeypatch):
     assert all(joined[i].perplexity == pytest.approx(found[i].perplexity) for i in found) and len(joined) == len(texts)
 
 
+def test_classifier_learns_from_every_trusted_text(spark):
+    rng = random.Random(3)
+    # Made up for the test: each text has a sentence of words that no other trusted text has.
+    own = lambda i: " ".join(f"w{i}x{k}" for k in range(10))
+    mixed = [f"{prose(rng, 60)} {own(i)}" for i in range(50)]
+    texts = [*mixed, *map(own, range(40)), own(99)]
+    df = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    found = {r.row.doc_id: r for r in perplexity.classify(df, spark.range(40).toDF("doc_id")).collect()}
+    assert all(found[i].perplexity < 0.9 * found[90].perplexity for i in range(50, 90))
+    # The threshold is for new texts, though the model knows the trusted ones by heart.
+    assert all(found[i].kept for i in range(40)) and sum(found[i].kept for i in range(40, 50)) >= 9
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicates.find_groups(none).isEmpty()
