@@ -396,6 +396,19 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
     assert token_files.read_token_files(spark, str(tmp_path / "t")).isEmpty()
 
 
+def test_pipeline_keeps_the_words_of_every_trusted_text(spark, tmp_path):
+    import corpus_pipeline
+
+    rng = random.Random(3)
+    # Made up for the test: each text has a sentence of words that no other trusted text has.
+    own = lambda i: " ".join(f"w{i}x{k}" for k in range(10))
+    texts = [*(f"{prose(rng, 60)} {own(i)}" for i in range(40)), *map(own, range(41))]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    spark.range(40).selectExpr("id AS doc_id", "1 AS quality").write.parquet(str(tmp_path / "labels.parquet"))
+    kept = corpus_pipeline.keep_trusted_style(spark, docs, str(tmp_path))
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(80))
+
+
 def test_pipeline(spark, data_root):
     import corpus_pipeline
 
