@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
@@ -40,6 +41,13 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
 
 
+def token_bytes(spec: dict) -> dict[int, bytes]:
+    """The bytes that each id of a tokenizer file stands for."""
+    byte_of = {letter: b for b, letter in enumerate(byte_letters())}
+    pieces = {i: bytes(map(byte_of.__getitem__, token)) for token, i in spec["model"]["vocab"].items()}
+    return pieces | {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+
+
 class ByteBpe:
     """The vocabulary and merges of one tokenizer file."""
 
@@ -49,7 +57,6 @@ class ByteBpe:
         spec = json.loads(tokenizer_json)
         ids = spec["model"]["vocab"]
         letters = byte_letters()
-        byte_of = {letter: b for b, letter in enumerate(letters)}
         self.first_ids = [ids[letter] for letter in letters]
         # A pair of neighbours maps to its rank, shifted to leave room for a
         # position: one integer then orders the queue by rank and place.
@@ -59,8 +66,7 @@ class ByteBpe:
             self.ranks[ids[left], ids[right]] = rank << 32
             self.merges.append((ids[left], ids[right], ids[left + right]))
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.pieces = {i: bytes(map(byte_of.__getitem__, token)) for token, i in ids.items()}
-        self.pieces |= {i: text.encode() for text, i in self.special.items()}
+        self.pieces = token_bytes(spec)
         self.find_words = regex.compile(WORDS).findall
         self.find_inner_space = re.compile(r"\s ").search
         by_length = sorted(self.special, key=len, reverse=True)
@@ -153,8 +159,26 @@ def encode_text(text: Column, tokenizer_json: str) -> Column:
 def decode_ids(ids: Column, tokenizer_json: str) -> Column:
     """The text that every array of token ids stands for; a null array gives a null text."""
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = ByteBpe(tokenizer_json)
+        pieces = token_bytes(json.loads(tokenizer_json))
+        table = pa.array([pieces.get(i) for i in range(max(pieces) + 1)], pa.large_binary())
         for lists in batches:
-            yield pa.array([bpe.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in lists], pa.string())
+            yield _joined(lists, table)
 
     return F.arrow_udf(decode, StringType())(ids)
+
+
+def _joined(lists: pa.ListArray, table: pa.Array) -> pa.Array:
+    """For each list of ids the bytes that ``table`` has for them, in one text; bytes that are not UTF-8 become U+FFFD."""
+    found = table.take(lists.flatten())
+    if found.null_count:
+        raise ValueError("an id is not in the vocabulary")
+    # The bytes of all tokens lie one behind the other, so a text is what lies between two of them.
+    _, offsets, content = found.buffers()
+    ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(lists), 0).to_numpy()])
+    starts = np.frombuffer(offsets, dtype=np.int64, count=found.offset + len(found) + 1)[found.offset + ends] if len(found) else ends
+    valid = None if lists.null_count == 0 else pa.array(lists.is_valid()).buffers()[1]
+    texts = pa.Array.from_buffers(pa.large_binary(), len(lists), [valid, pa.py_buffer(starts.astype(np.int64)), content])
+    try:
+        return texts.cast(pa.large_string()).cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([None if t is None else t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
