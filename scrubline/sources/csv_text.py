@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from scrubline.functions.nulls import NULL_TOKENS
 from scrubline.operators.numbering import running_scan
-from scrubline.session import materialize
+from scrubline.session import materialize, materialize_sized
 from scrubline.sources.tables import EXPORT_COLUMNS
 
 # The names that an export file's header gives the columns.
@@ -69,11 +69,11 @@ def split_fields(text, width: int = len(EXPORT_COLUMNS)) -> F.Column:
     return F.transform(F.array(fields), lambda f: F.when(F.array_contains(f, END), f))[0]
 
 
-def assemble_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def assemble_records(lines: DataFrame, unique: bool = False) -> tuple[DataFrame, DataFrame]:
     """Physical lines (file_id, line_no, line) to logical records (file_id, first_line_no, text).
 
     Also returns the files whose last quote never closes, with the line
-    where it opens.
+    where it opens.  ``unique`` promises that no line comes twice.
 
     Only lines with an odd number of quotes change whether the next line is
     inside a quoted field, and they are rare: the i-th such line of a file
@@ -83,7 +83,7 @@ def assemble_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     line numbers, and only multi-line records are grouped.  Every other line
     is a record by itself and never leaves its task.
     """
-    once = lines.dropDuplicates(["file_id", "line_no"])
+    once = lines if unique else lines.dropDuplicates(["file_id", "line_no"])
     text = F.regexp_replace(F.col("line"), r"\r\z", "")
     text = F.when(F.col("line_no") == 0, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
     quotes = F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
@@ -110,9 +110,9 @@ def assemble_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.explode(F.sequence(F.col("_open"), F.col("_close"))).alias("line_no"),
         F.col("_open").alias("_first"),
     )
-    # Enclosed lines are the few lines of multi-line records; adaptive
-    # execution broadcasts that table on its measured size.
-    owned = clean.join(enclosed, ["file_id", "line_no"], "left")
+    # Enclosed lines are the few lines of multi-line records; kept with its
+    # real size, their table is sent to the lines if small.
+    owned = clean.join(materialize_sized(enclosed), ["file_id", "line_no"], "left")
 
     single = owned.filter(F.col("_first").isNull()).select(
         "file_id", F.col("line_no").alias("first_line_no"), "text"

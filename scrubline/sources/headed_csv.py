@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from scrubline.functions import null_if_token
 from scrubline.functions.inference import count_shapes, shape_type, widest_type
 from scrubline.operators.numbering import running_scan
-from scrubline.session import materialize, scratch_path
+from scrubline.session import materialize, materialize_sized, scratch_path
 from scrubline.sources.csv_text import END, assemble_records, split_fields
 from scrubline.sources.fetch import read_packed_lines
 
@@ -35,17 +35,18 @@ def read_file_lines(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return lines, read.filter("error is not null").select("file_id", F.col("error").alias("reason"))
 
 
-def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_lines(lines: DataFrame, unique: bool = False) -> tuple[DataFrame, DataFrame]:
     """(parsed, unclosed): every record's fields, and the files with a quote that never closes.
 
     ``parsed`` has ``file_id``, ``first_line_no`` (0: the header) and
-    ``fields``, null for a record too wide to be one of its file.
+    ``fields``, null for a record too wide to be one of its file.  ``unique``
+    promises that no line comes twice.
     """
-    texts, unclosed = assemble_records(lines)
+    texts, unclosed = assemble_records(lines, unique)
     texts = texts.filter((F.col("first_line_no") == 0) | (F.col("text") != ""))
     commas = F.length("text") - F.length(F.replace("text", F.lit(","), F.lit("")))
     width = F.coalesce(*[F.when(commas < w, w) for w in WIDTHS])
-    widths = materialize(texts.filter("first_line_no = 0").select("file_id", width.alias("width")))
+    widths = materialize_sized(texts.filter("first_line_no = 0").select("file_id", width.alias("width")))
     # At most one row for each of the widths.
     present = [row.width for row in widths.filter("width is not null").distinct().collect()] or [WIDTHS[0]]
     # One row per file; adaptive execution broadcasts it on its measured size.
@@ -55,7 +56,9 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return materialize(parsed.withColumn("fields", held)), unclosed
 
 
-def read_records(lines: DataFrame, unreadable: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+def read_records(
+    lines: DataFrame, unreadable: DataFrame | None = None, unique: bool = False
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(records, headers, faults) of files given as ``file_id``, ``line_no`` and ``line``.
 
     ``records`` has ``file_id``, ``record_no`` from 0 and ``values``, one for
@@ -63,10 +66,10 @@ def read_records(lines: DataFrame, unreadable: DataFrame | None = None) -> tuple
     null.  ``headers`` has ``file_id`` and ``header``.  ``faults`` has the files
     that give nothing, with the reason.
     """
-    parsed, unclosed = parse_lines(lines)
+    parsed, unclosed = parse_lines(lines, unique)
     # An unnamed column has the empty text as its name.
     names = F.transform("fields", lambda name: F.coalesce(name, F.lit("")))
-    headers = parsed.filter("first_line_no = 0").select("file_id", names.alias("header"))
+    headers = materialize_sized(parsed.filter("first_line_no = 0").select("file_id", names.alias("header")))
     rows = parsed.filter("first_line_no > 0").join(headers, "file_id")
     too_wide = rows.filter("fields is null or size(fields) > size(header)").select("file_id")
     faults = (
@@ -75,9 +78,9 @@ def read_records(lines: DataFrame, unreadable: DataFrame | None = None) -> tuple
     )
     if unreadable is not None:
         faults = faults.union(unreadable.select("file_id", F.lit("unreadable")))
-    faults = materialize(faults.groupBy("file_id").agg(F.max("reason").alias("reason")))
+    faults = materialize_sized(faults.groupBy("file_id").agg(F.max("reason").alias("reason")))
 
-    headers = materialize(headers.join(faults, "file_id", "left_anti"))
+    headers = materialize_sized(headers.join(faults, "file_id", "left_anti"))
     good = parsed.filter("first_line_no > 0").join(headers, "file_id").withColumn("_one", F.lit(1))
     numbered = running_scan(good, "file_id", "first_line_no", "_one", "record_no")
     values = F.transform("header", lambda _, i: null_if_token(F.get("fields", i)))
@@ -116,16 +119,16 @@ def quoted(column: str) -> Column:
     return F.col("`" + column.replace("`", "``") + "`")
 
 
-def stack_lines(lines: DataFrame, unreadable: DataFrame | None = None) -> Stack:
+def stack_lines(lines: DataFrame, unreadable: DataFrame | None = None, unique: bool = False) -> Stack:
     """Stack files, given as ``file_id``, ``line_no`` and ``line``, by the names of their columns.
 
     The table has every column that any file names, in order of first
     appearance by ``file_id``.  Repeated records stay.  Null tokens are null,
-    as is what a record or its file lacks.
+    as is what a record or its file lacks.  ``unique`` promises that no line comes twice.
     """
-    records, headers, faults = read_records(lines, unreadable)
+    records, headers, faults = read_records(lines, unreadable, unique)
     repeated = headers.filter("size(array_distinct(header)) < size(header)")
-    left_out = materialize(faults.union(repeated.select("file_id", F.lit("repeated_name"))))
+    left_out = materialize_sized(faults.union(repeated.select("file_id", F.lit("repeated_name"))))
     headers = headers.join(left_out, "file_id", "left_anti")
 
     places = headers.select("file_id", F.posexplode("header").alias("place", "name"))

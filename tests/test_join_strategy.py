@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scrubline.plans.cleaning import clean_categories, clean_records, clean_records_as_described, fill_from_type_mode
+from scrubline.sources.csv_files import read_export_lines
 from scrubline.sources.tables import EXPORT_COLUMNS
 
 
@@ -67,3 +68,14 @@ def test_cleaning_shuffles_no_records_by_type(spark, name):
         assert "BroadcastHashJoin" in plan_of(CLEANINGS[name](records))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_lines_of_files_stay_where_they_are_read(spark, tmp_path):
+    (tmp_path / "lines.csv").write_text("".join(f"{i},a line of a file\n" for i in range(5000)))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        lines = read_export_lines(spark, str(tmp_path))
+        assert "BroadcastHashJoin" in plan_of(lines)
+        assert lines.filter("line != concat(line_no, ',a line of a file')").count() == 0 and lines.count() == 5000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
