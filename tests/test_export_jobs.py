@@ -119,3 +119,15 @@ def test_csv_sink_holds_every_cleaned_value(spark, data_root):
     expected = sorted(({c: v for c, v in r.items() if c != "position"} for r in expected_order(spark, base)), key=lambda r: r["row_id"])
     got = [{**r.asDict(), "row_id": int(r.row_id)} for r in exports.csv_sink(spark, base).collect()]
     assert sorted(got, key=lambda r: r["row_id"]) == expected
+
+
+def test_records_are_numbered_without_moving_them(spark, data_root):
+    from scrubline.jobs.sampling import numbered_records
+
+    # As for tables too large to be sent whole.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = numbered_records(spark, os.path.join(data_root, "odd"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scrubline.operators import numbering
-from scrubline.operators.numbering import dense_number, running_scan
+from scrubline.operators.numbering import dense_number, number_in_place, running_scan
 from scrubline.operators.sampling import bernoulli_sample, exact_sample, sample_size, shuffle_positions
 
 
@@ -117,3 +117,15 @@ def test_number_in_order_matches_sort(spark):
     expected = sorted(rows, key=lambda r: (-r[1], r[0]))
     assert list(got.pos) == list(range(1, 501))
     assert list(zip(got.k, got.c)) == expected
+
+
+@pytest.mark.parametrize("sent_blocks", [0, 1 << 14])
+def test_number_in_place_matches_a_sort(spark, monkeypatch, sent_blocks):
+    monkeypatch.setattr(numbering, "SENT_BLOCKS", sent_blocks)
+    rnd = random.Random(11)
+    rows = [(f, l) for f in (5, 2) for l in [0, 7, 8, 32767, 32768, *rnd.sample(range(100_000), 300)]]
+    rows += [(5, 7)] * 5 + [(2, 32768)] * 2 + [(2, 8)] + [(None, 3), (2, None)]
+    rnd.shuffle(rows)
+    got = number_in_place(keyed(spark, rows).repartition(4), "file_id", "line_no", "row_id").orderBy("row_id").collect()
+    in_order = sorted(rows, key=lambda r: [-1 if x is None else x for x in r])
+    assert [(r.row_id, (r.file_id, r.line_no)) for r in got] == [(i, r) for i, r in enumerate(in_order) if None not in r]
