@@ -17,7 +17,7 @@ from scrubline.operators.modes import join_group_table
 from scrubline.operators.numbering import running_scan
 from scrubline.operators.sampling import DEFAULT_SEED, exact_sample
 from scrubline.plans.cleaning import SUBTYPE, TYPE, UNKNOWN, type_modes
-from scrubline.session import materialize, scratch_path
+from scrubline.session import materialize, materialize_sized, scratch_path
 from scrubline.sources.csv_text import HEADER_NAMES
 from scrubline.sources.headed_csv import parse_lines, quoted, read_file_lines, stack_lines, write_stack
 from scrubline.sources.tables import delivered_files
@@ -34,7 +34,7 @@ def _parse_as(column: str, chosen: str, candidates: tuple) -> Column:
 
 def _read_records(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(records, headers, unclosed): numbered records of files with a good header, all headers, open quotes."""
-    parsed, unclosed = parse_lines(lines)
+    parsed, unclosed = parse_lines(lines, unique=True)
     named_once = F.forall(
         F.array(*map(F.lit, MAIN_NAMES.values())),
         lambda name: F.size(F.filter("header", lambda h: h == name)) == 1,
@@ -82,8 +82,9 @@ def clean_files(
     formats = scores.groupBy("file_id").agg(
         chosen("datetime").alias("datetime_format"), chosen("date_of_birth").alias("birth_format")
     )
-    # One row per file; adaptive execution broadcasts it on its measured size.
-    dated = records.join(materialize(formats), "file_id").withColumns(
+    # One row per file; kept with its real size, it is sent to the records.
+    formats = materialize_sized(formats)
+    with_dates = lambda rows: rows.join(formats, "file_id").withColumns(
         {
             "outcome_time": _parse_as("datetime", "datetime_format", DATETIME_CANDIDATES),
             "birth_time": _parse_as("date_of_birth", "birth_format", DATE_CANDIDATES),
@@ -91,7 +92,7 @@ def clean_files(
     )
     bad_date = F.expr("datetime is not null and outcome_time is null or date_of_birth is not null and birth_time is null")
     known = F.coalesce(F.col(TYPE), F.lit(UNKNOWN)) != UNKNOWN
-    checks = dated.groupBy("file_id").agg(
+    checks = with_dates(records).groupBy("file_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(known).alias("kept"),
         F.max("too_wide").alias("too_wide"),
@@ -131,10 +132,10 @@ def clean_files(
         )
     )
 
-    kept = dated.join(report.filter("reason is null").select("file_id"), "file_id", "left_semi")
+    kept = records.join(materialize_sized(report.filter("reason is null").select("file_id")), "file_id", "left_semi")
     if fraction is not None:
         kept = materialize(exact_sample(kept, fraction, seed, id_col="record_no", group_cols=["file_id"]))
-    kept = kept.filter(known)
+    kept = with_dates(kept.filter(known))
     filled = join_group_table(kept, type_modes(kept, ("file_id",)), ["file_id", TYPE])
     month, year = split_month_year("month_year", strict=False)
     mode = F.col("_mode")
@@ -179,7 +180,7 @@ def stack_delivered_files(spark: SparkSession, base: str, left_out_path: str | N
     arrays. Files that are left out are written with their reasons to
     ``left_out_path``, by default a new folder in the same place.
     """
-    stack = write_stack(stack_lines(*read_file_lines(delivered_files(spark, base))))
+    stack = write_stack(stack_lines(*read_file_lines(delivered_files(spark, base)), unique=True))
     stack.left_out.write.parquet(left_out_path or scratch_path(spark, "left-out-files"))
     names = F.array(*map(F.lit, stack.names)).cast("array<string>")
     values = F.array(*map(quoted, stack.columns)).cast("array<string>")

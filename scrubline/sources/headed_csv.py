@@ -23,15 +23,24 @@ from scrubline.sources.fetch import read_packed_lines
 # Spark parses fields by a schema of fixed width; each file takes the first of these that holds its header.
 WIDTHS = (32, 256, 2_048, 16_384)
 
+# Neighbouring lines of a file that stay together when its lines are spread over tasks.
+SPREAD_LINES = 1 << 12
+
 # Compression by the ending of the file name.
 CODECS = {".gz": "gzip", ".bz2": "bzip2", ".zst": "zstd", ".xz": "xz", ".zip": "zip"}
 
 
 def read_file_lines(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(lines, unreadable) of whole files given as ``file_id``, ``file_name`` and ``content``."""
+    """(lines, unreadable) of whole files given as ``file_id``, ``file_name`` and ``content``.
+
+    No line comes twice, even if a file does. A file is unpacked by one task; its lines are spread over many.
+    """
     codec = F.coalesce(*[F.when(F.lower("file_name").endswith(end), F.lit(name)) for end, name in CODECS.items()])
-    read = materialize(read_packed_lines(files.select("file_id", codec.alias("codec"), "content"), one_member=True))
+    read = read_packed_lines(files.select("file_id", codec.alias("codec"), "content"), one_member=True)
+    read = materialize(read.repartition("file_id", F.floor(F.col("line_no") / SPREAD_LINES)))
     lines = read.filter("error is null").select("file_id", "line_no", "line")
+    if not files.groupBy("file_id").count().filter("count > 1").isEmpty():
+        lines = lines.dropDuplicates(["file_id", "line_no"])
     return lines, read.filter("error is not null").select("file_id", F.col("error").alias("reason"))
 
 

@@ -78,3 +78,13 @@ def test_report_counts_the_cleaned_records(spark, data_root):
     cleaned, report, _ = clean_files(files)
     assert report.count() == files.count()
     assert cleaned.count() == (report.agg(F.sum("kept")).first()[0] or 0)
+
+
+def test_lines_of_a_file_that_comes_twice_are_read_once(spark):
+    from scrubline.sources.headed_csv import read_file_lines
+
+    files = [(1, "a.csv", b"x,y\n1,2\n1,2\n"), (2, "b.csv", b"x\n3\n")]
+    files = spark.createDataFrame([*files, files[0]], "file_id long, file_name string, content binary")
+    lines, unreadable = read_file_lines(files)
+    assert sorted(map(tuple, lines.collect())) == [(1, 0, "x,y"), (1, 1, "1,2"), (1, 2, "1,2"), (2, 0, "x"), (2, 1, "3")]
+    assert unreadable.isEmpty()
