@@ -21,65 +21,73 @@ PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{L}\p{N}]+"
 REMEMBERED_PARTS = 1_000_000
 
 
-class WordTokenizer:
-    """``encode`` gives the ids of a UTF-8 text as little-endian unsigned 32-bit integers."""
+class _Words(dict):
+    """The ids of words as the tokenizer cuts them, each found once."""
 
-    def __init__(self, tokenizer_json: str) -> None:
+    def __init__(self, library) -> None:
+        super().__init__()
+        self.tokenize = library.model.tokenize
+        self.packed = [i.to_bytes(4, "little") for i in range(library.get_vocab_size())]
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = b"".join([self.packed[t.id] for t in self.tokenize(word)])
+        return ids
+
+
+class _Parts(dict):
+    """The ids of texts without ASCII white space or special tokens, each found once.
+
+    Parts with other signs or capitals share the ids of their words.
+    """
+
+    def __init__(self, library) -> None:
         import regex
-        from tokenizers import Tokenizer
 
-        self.library = Tokenizer.from_str(tokenizer_json)
-        self.library.no_padding()
-        self.library.no_truncation()
-        self.tokenize = self.library.model.tokenize
+        super().__init__()
+        self.library, self.words = library, _Words(library)
         self.find_parts = regex.compile(PARTS).findall
         self.letters = byte_letters()
-        self.packed = [i.to_bytes(4, "little") for i in range(self.library.get_vocab_size())]
-        self.special = [
-            token.content.encode() for token in self.library.get_added_tokens_decoder().values()
-        ]
-        self.known: dict[bytes, bytes] = {}
-        self.words: dict[str, bytes] = {}
 
-    def _encode_part(self, part: bytes) -> bytes:
-        """The ids of a text without ASCII white space or special tokens."""
+    def __missing__(self, part: bytes) -> bytes:
+        if len(self) >= REMEMBERED_PARTS:
+            self.clear()
+            self.words.clear()
         text = part.decode()
         if text.isprintable() and max(text) < "\u0250":  # ASCII and the Latin letters
-            words = self.find_parts(normalize("NFC", text).lower())
+            text = normalize("NFC", text).lower()
+            # Letters alone are one word.
+            words = [text] if text.isalpha() else self.find_parts(text)
             if not part.isascii():
                 letter = self.letters.__getitem__
                 words = ["".join(map(letter, word.encode())) for word in words]
         else:
             normal = self.library.normalizer.normalize_str(text)
             words = [word for word, _ in self.library.pre_tokenizer.pre_tokenize_str(normal)]
-        return b"".join(map(self._encode_word, words))
-
-    def _encode_word(self, word: str) -> bytes:
-        """The ids of one word as the tokenizer cuts them; parts with other signs or capitals share it."""
-        ids = self.words.get(word)
-        if ids is None:
-            ids = self.words[word] = b"".join([self.packed[t.id] for t in self.tokenize(word)])
+        ids = self[part] = b"".join(map(self.words.__getitem__, words))
         return ids
 
+
+class WordTokenizer:
+    """``encode`` gives the ids of a UTF-8 text as little-endian unsigned 32-bit integers."""
+
+    def __init__(self, tokenizer_json: str) -> None:
+        from tokenizers import Tokenizer
+
+        self.library = Tokenizer.from_str(tokenizer_json)
+        self.library.no_padding()
+        self.library.no_truncation()
+        self.special = [
+            token.content.encode() for token in self.library.get_added_tokens_decoder().values()
+        ]
+        self.known = _Parts(self.library)
+
     def encode(self, text: bytes) -> bytes:
         import numpy as np
 
         if any(token in text for token in self.special):
             ids = self.library.encode(text.decode(), add_special_tokens=False).ids
             return np.array(ids, dtype="<u4").tobytes()
-        parts = text.split()
-        known = self.known
-        try:
-            return b"".join(map(known.__getitem__, parts))
-        except KeyError:
-            pass
-        if len(known) >= REMEMBERED_PARTS:
-            known.clear()
-            self.words.clear()
-        for part in set(parts):
-            if part not in known:
-                known[part] = self._encode_part(part)
-        return b"".join(map(known.__getitem__, parts))
+        return b"".join(map(self.known.__getitem__, text.split()))
 
 
 def shared_tokenizer(spark: SparkSession, tokenizer_json: str) -> Callable[[], WordTokenizer]:

@@ -1,9 +1,11 @@
 """The corpus operators against brute force, other libraries and exact round trips, on rows made up here."""
 
+import gc
 import os
 import random
 import re
 import time
+import weakref
 import zlib
 
 import numpy as np
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 from scrubline.llm import (
     bpe, html_text, mixing, near_duplicates, nearest, perplexity, quality_rules, rans, sharding, token_files, token_ledger,
+    word_tokens,
 )
 from scrubline.llm.queries import tokenizer
 
@@ -180,6 +183,23 @@ def test_counted_tokens_are_the_library_s(docs, rows):
         assert n == len(library.encode(text or "", add_special_tokens=False).ids)
 
 
+def test_word_tokenizer_forgets_parts_and_is_freed_at_once(monkeypatch):
+    monkeypatch.setattr(word_tokens, "REMEMBERED_PARTS", 3)
+    words = word_tokens.WordTokenizer(tokenizer("word_bpe_49k.json"))
+    text = "Don't stop, \u0130stanbul! stop Caf\u00e9s 42x stop \u4e2d\u6587 don't" * 3
+    ids = words.library.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(words.encode(text.encode()), "<u4").tolist() == ids
+    assert len(words.known) <= 3
+    # A worker that gets another tokenizer must not keep the parts of this one.
+    left = weakref.ref(words.known)
+    gc.disable()
+    try:
+        del words
+        assert left() is None
+    finally:
+        gc.enable()
+
+
 def test_coder_round_trip_and_damage():
     rng = np.random.default_rng(1)
     for ids in (np.empty(0, int), np.array([7]), rng.zipf(1.3, 70_000) % 49_408, np.array([2**32 - 1, 0, 5])):

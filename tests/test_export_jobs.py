@@ -121,13 +121,15 @@ def test_csv_sink_holds_every_cleaned_value(spark, data_root):
     assert sorted(got, key=lambda r: r["row_id"]) == expected
 
 
-def test_records_are_numbered_without_moving_them(spark, data_root):
+def test_records_are_numbered_without_moving_them(spark, tmp_path):
     from scrubline.jobs.sampling import numbered_records
 
+    rows = spark.range(50).select(F.lit(1).cast("long").alias("file_id"), F.col("id").alias("line_no"), *[F.lit("x").alias(c) for c in EXPORT_COLUMNS])
+    rows.write.parquet(str(tmp_path / "outcome_rows.parquet"))
     # As for tables too large to be sent whole.
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = numbered_records(spark, os.path.join(data_root, "odd"))._jdf.queryExecution().executedPlan().toString()
+        plan = numbered_records(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
