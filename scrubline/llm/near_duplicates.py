@@ -18,6 +18,8 @@ similarity of ``SIMILARITY`` percent or more; a group is what such links connect
    rarest shingles. Two sets of 80 % similarity always do, while texts that have only
    a template in common seldom do. So any two nodes that meet in a bucket are linked
    through others, compared, or known to be less alike.
+7. In blocks, nodes are first compared by short signatures. Whole sets are only moved
+   there for nodes that these find close to another one.
 """
 
 from __future__ import annotations
@@ -26,11 +28,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scrubline.llm.components import components
-from scrubline.llm.id_filter import marked, passes, place
+from scrubline.llm.id_filter import marked, may_match, passes, place
 from scrubline.llm.shingles import mix, shingle_sets
 from scrubline.session import materialize
 
@@ -49,6 +51,8 @@ BLOCK_ASKERS = 4096
 CELLS = 1 << 18
 CELL_SLICES = 256
 TEXTS_AT_ONCE = 500
+# Bytes in which two signatures agree at least: of pairs of 80 % similarity, one in fifty million has fewer.
+LEAST_EQUAL = 165
 
 _EMPTY = np.uint64((1 << 64) - 1)
 _VALUE = np.uint64((1 << 44) - 1)
@@ -111,8 +115,9 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _shingles(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
-    """The shingle sets of the documents whose id is a ``node`` of ``ids``: ``node`` and ``shingles``.
+    """The shingle sets of the documents whose id is a ``node`` of ``ids``: ``node``, ``shingles`` and ``signature``.
 
+    A signature has the lowest byte of each coordinate of the set's sketch.
     A filter of fixed size leaves out nearly all other documents right where
     they are read, so no text is shuffled.
     """
@@ -128,14 +133,58 @@ def _shingles(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
                 sets = shingle_sets(texts, width)
                 ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(ends, np.concatenate(sets).view(np.int64))
-                yield pa.record_batch([batch.column("doc_id").slice(at, len(sets)), lists], ["node", "shingles"])
+                short = pa.array([sketch(s).astype(np.uint8).tobytes() if len(s) else bytes(BINS) for s in sets])
+                yield pa.record_batch([batch.column("doc_id").slice(at, len(sets)), lists, short], ["node", "shingles", "signature"])
                 at += len(sets)
 
     node = F.col("doc_id").cast("long")
-    sets = docs.select(node, "text", place(node).alias("place")).mapInArrow(run, "node long, shingles array<long>")
+    sets = docs.select(node, "text", place(node).alias("place")).mapInArrow(run, "node long, shingles array<long>, signature binary")
     return sets.join(ids, "node", "left_semi").dropDuplicates(["node"])
 
 
+def _close_in_blocks(rows: DataFrame) -> DataFrame:
+    """Those of ``rows`` whose signature is close to one that they are compared with in their block.
+
+    ``rows``: ``block``, ``asks``, ``node``, ``group`` and ``signature``, which is left out of the result.
+    """
+    names = ["block", "asks", "node", "group"]
+
+    def run(batches: Iterator) -> Iterator:
+        # A block's asked nodes come first.
+        block, members, groups, signatures, close = None, [], None, None, None
+
+        def answered() -> list[tuple]:
+            return [] if close is None else [(block, False, *members[i][:2]) for i in np.flatnonzero(close)]
+
+        for batch in batches:
+            found = []
+            for now, asks, node, group, own in zip(*(batch.column(c).to_pylist() for c in [*names, "signature"])):
+                if now != block:
+                    found.extend(answered())
+                    block, members, close = now, [], None
+                if not asks:
+                    members.append((node, group, own))
+                elif members:
+                    if close is None:
+                        groups = np.array([m[1] for m in members])
+                        signatures = np.frombuffer(b"".join(m[2] for m in members), np.uint8).reshape(-1, BINS)
+                        close = np.zeros(len(members), dtype=bool)
+                    equal = np.count_nonzero(signatures == np.frombuffer(own, np.uint8), axis=1)
+                    hits = (equal >= LEAST_EQUAL) & (groups != group)
+                    if hits.any():
+                        close |= hits
+                        found.append((now, True, node, group))
+            yield _rows(found)
+        yield _rows(answered())
+
+    def _rows(found: list[tuple]) -> pa.RecordBatch:
+        types = (pa.int64(), pa.bool_(), pa.int64(), pa.int64())
+        return pa.record_batch([pa.array([x[k] for x in found], t) for k, t in enumerate(types)], names)
+
+    together = rows.repartition("block").sortWithinPartitions("block", "asks")
+    return together.select(*names, "signature").mapInArrow(run, "block long, asks boolean, node long, group long")
+
+
 def _links_in_blocks(rows: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` from each asking node to the other groups in its block, one per group.
 
@@ -199,8 +248,10 @@ def _in_blocks(asked: DataFrame, askers: DataFrame, sizes: DataFrame, sets: Data
     columns = ["topic", "part", "lot", "asks", "node", "group"]
     held = asked.join(sizes, "topic").select("*", dealt(n_parts).alias("part"), every(n_lots).alias("lot"), F.lit(False).alias("asks"))
     put = askers.join(sizes, "topic").select("*", every(n_parts).alias("part"), dealt(n_lots).alias("lot"), F.lit(True).alias("asks"))
-    rows = held.select(columns).unionByName(put.select(columns)).join(sets, "node")
-    return materialize(_links_in_blocks(rows.withColumn("block", F.xxhash64("topic", "part", "lot"))))
+    rows = held.select(columns).unionByName(put.select(columns)).withColumn("block", F.xxhash64("topic", "part", "lot"))
+    close = materialize(_close_in_blocks(rows.join(sets.select("node", "signature"), "node")))
+    needed = may_match(sets.select("node", "shingles"), "node", close.select("node"))
+    return materialize(_links_in_blocks(close.join(needed, "node")))
 
 
 def _frequencies(sets: DataFrame) -> np.ndarray:
@@ -267,8 +318,10 @@ def find_groups(docs: DataFrame, width: int = 5) -> DataFrame:
     same = ["n_shingles", "sum", "other"]
     classes = materialize(full.groupBy(*same).agg(F.min("doc_id").alias("node")))
     nodes = full.join(classes, [*same]).filter("doc_id = node").select("node", F.explode("keys").alias("key"))
-    buckets = nodes.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first < last")
-    members = materialize(nodes.join(buckets, "key").select("key", "node", "first").distinct())
+    # Most buckets hold one node. A window finds the others while the keys are moved only once.
+    bucket = Window.partitionBy("key")
+    met = nodes.select("key", "node", F.min("node").over(bucket).alias("first"), F.max("node").over(bucket).alias("last"))
+    members = materialize(met.filter("first < last").select("key", "node", "first").distinct())
 
     involved = members.select("node").distinct()
     sets = materialize(_shingles(docs.filter("doc_id is not null"), involved, width))

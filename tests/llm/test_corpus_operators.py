@@ -81,6 +81,19 @@ def test_texts_with_one_template_are_not_all_compared(spark, monkeypatch):
     assert sum(rows) < 20 * len(texts)
 
 
+def test_only_close_texts_have_their_sets_compared_in_blocks(spark, monkeypatch):
+    rng = random.Random(8)
+    # Made up for the test: texts with about half of their sentences in common, and one more that is close to the first.
+    pool = [" ".join(f"w{i}x{k}" for k in range(6)) for i in range(200)]
+    texts = [" ".join(s for s in pool if rng.random() < 0.7) for _ in range(60)]
+    texts.append(texts[0] + " more")
+    rows, link = [], near_duplicates._links_in_blocks
+    monkeypatch.setattr(near_duplicates, "_links_in_blocks", lambda df: rows.append(df.count()) or link(df))
+    found = near_duplicates.find_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 2).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 60 for i in range(61)}
+    assert sum(rows) < len(texts)
+
+
 def test_line_rules_count_as_stated(docs, rows):
     found = {r.row.doc_id: r for r in quality_rules.clean_lines(docs).collect()}
     for doc_id, text, *_ in rows:
