@@ -51,11 +51,14 @@ def parse_lines(lines: DataFrame, unique: bool = False) -> tuple[DataFrame, Data
     ``fields``, null for a record too wide to be one of its file.  ``unique``
     promises that no line comes twice.
     """
-    texts, unclosed = assemble_records(lines, unique)
+    texts, unclosed, headers = assemble_records(lines, unique)
     texts = texts.filter((F.col("first_line_no") == 0) | (F.col("text") != ""))
     commas = F.length("text") - F.length(F.replace("text", F.lit(","), F.lit("")))
     width = F.coalesce(*[F.when(commas < w, w) for w in WIDTHS])
-    widths = materialize_sized(texts.filter("first_line_no = 0").select("file_id", width.alias("width")))
+    # Only a header that spans several lines has to be looked up among all records.
+    if not headers.filter("open").isEmpty():
+        headers = texts.filter("first_line_no = 0")
+    widths = materialize_sized(headers.select("file_id", width.alias("width")))
     # At most one row for each of the widths.
     present = [row.width for row in widths.filter("width is not null").distinct().collect()] or [WIDTHS[0]]
     # One row per file; adaptive execution broadcasts it on its measured size.

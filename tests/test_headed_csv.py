@@ -71,6 +71,35 @@ def test_delivered_files_stack_as_with_the_csv_module(spark, data_root, scale):
     assert all(r.column_names == names for r in found)
 
 
+def parsed_lines(spark, *files):
+    """Records by file and line, and how often the lines were read."""
+    rows = [(i, n, line) for i, text in enumerate(files) for n, line in enumerate(text.split("\n"))]
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    lines = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), "file_id long, line_no long, line string")
+    parsed, unclosed = headed_csv.parse_lines(lines, unique=True)
+    fields = {(r.file_id, r.first_line_no): r.fields for r in parsed.collect()}
+    return fields, {r.file_id for r in unclosed.collect()}, reads.value / len(rows)
+
+
+def test_lines_are_read_once_for_their_quotes_and_once_for_their_fields(spark):
+    fields, unclosed, reads = parsed_lines(spark, 'a,"b,c"\n1,2\n\n3', "\n4", "d")
+    assert fields == {(0, 0): ["a", "b,c"], (0, 1): ["1", "2"], (0, 3): ["3"], (1, 0): [None], (1, 1): ["4"], (2, 0): ["d"]}
+    assert not unclosed and reads == 2
+
+
+def test_wide_header_over_several_lines_sets_the_width(spark):
+    names = [f"c{i}" for i in range(40)]
+    wide = ",".join(names[:20]) + ',"over\ntwo lines",' + ",".join(names[20:])
+    fields, unclosed, _ = parsed_lines(spark, wide + "\n" + ",".join(names), "a,b\n1,2", 'a\n"never closed')
+    assert fields[0, 0] == [*names[:20], "over\ntwo lines", *names[20:]] and fields[0, 2] == names
+    assert fields[1, 0] == ["a", "b"] and fields[1, 1] == ["1", "2"] and unclosed == {2}
+
+
 def test_names_that_spark_takes_for_the_same_stay_apart(spark):
     wide = ",".join(f"c{i}" for i in range(300))
     stack = stacked(spark, "Note,note,a.b`c,file_id\n1,2,3,4\n5\n", "x,Note\nNA,7\n", f"{wide}\n" + "9," * 299 + "8\n", "a,a\n1,2\n", "a\n1,2\n", 'a\n"1\n', "")
