month_year_mismatch: parse each outcome time once to compare it

Symptom: The report took some 30 microseconds of CPU per record, though it only compares two texts.
Evidence: In the plan, the filter held the whole parse of the outcome time three times, and each parse rewrites the text three times. Spark parses anew wherever a filter names the time.
Fix: The expected text is formatted from the time in one expression, and the filter names it once.
Effect: at 1 GB of input CPU 993 -> 221 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 81 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5031 -> 1215 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.10 -> 2.10 GB, longest task 82 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 944 -> 306 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 78 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -34,8 +34,6 @@ from scrubline.sources.tables import EXPORT_COLUMNS, export_files, outcome_rows
 
 TYPE, SUBTYPE = "outcome_type", "outcome_subtype"
 
-MONTH_ABBREVIATIONS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
-
 
 def _typed(spark: SparkSession, base: str, *extra: str) -> DataFrame:
     """Type and subtype with null tokens as nulls, plus ``extra`` columns as read."""
@@ -213,12 +211,10 @@ def split_width_violations(spark: SparkSession, base: str) -> DataFrame:
 
 def month_year_mismatch(spark: SparkSession, base: str) -> DataFrame:
     """Records whose month-year text disagrees with their outcome time, or is incomplete."""
-    df = outcome_rows(spark, base).select("file_id", "line_no", "datetime", "month_year")
-    t = parse_timestamp("datetime")
-    abbr = F.element_at(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.month("t"))
-    found = df.select("file_id", "line_no", t.alias("t"), F.col("month_year").alias("found")).filter("t is not null")
-    out = found.withColumn("expected", F.concat_ws(" ", abbr, F.date_format("t", "yyyy")))
-    return out.filter(~F.col("found").eqNullSafe(F.col("expected"))).select("file_id", "line_no", "expected", "found")
+    expected = F.date_format(parse_timestamp("datetime"), "MMM yyyy")
+    out = outcome_rows(spark, base).select("file_id", "line_no", expected.alias("expected"), F.col("month_year").alias("found"))
+    # Spark parses the time anew wherever a filter names it, so this one names it once. No expected text is empty.
+    return out.filter(F.coalesce("found", F.lit("")) != F.col("expected"))
 
 
 # Candidate formats per date column, in preference order, with their parsers.
