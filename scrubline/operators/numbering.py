csv_sink: find each record's number from a few bits instead of thousands

Symptom: Numbering the records cost more CPU than reading and cleaning them, in both scans of the whole table.
Evidence: Each record counted up to 4 KB of bits before its own, and to tell single records from copies a sum was worked out twice per record.
Fix: The bitmaps are cut once into slices of 512 bytes that know the number they start with. Positions with one record have a bitmap of their own, so one bit tells them from copies.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1547 -> 1338 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 7.20 -> 7.20 GB, longest task 78 -> 55 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 7957 -> 5018 s, shuffle 2.44 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 43.56 -> 43.56 GB, longest task 86 -> 46 s, peak JVM execution memory of a task 1342 -> 1342 MB; with hot keys, at 1 GB of input CPU 1684 -> 1107 s, shuffle 0.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 7.20 -> 7.20 GB, longest task 81 -> 46 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -37,6 +37,9 @@ EXPAND_CHUNK = 1 << 20
 BITMAP = 1 << 15
 SENT_BLOCKS = 1 << 14
 
+# Positions in a slice of a bitmap, as rows look them up.
+SLICE = 1 << 12
+
 
 def number_runs(
     df: DataFrame,
@@ -145,38 +148,53 @@ def number_in_place(df: DataFrame, key: str, position: str, id_col: str) -> Data
     rows equal in both columns are copies, which get consecutive numbers. Rows without
     a key or position are counted, but left out.
 
-    How many rows each position has is kept as bitmaps, one for each binary digit of
-    that number. A row's own number follows from the bits before its position. Only
-    rows with copies are moved, to tell these apart.
+    The positions with one row are kept as bitmaps, and how many rows the others have
+    as a bitmap for each binary digit of that number. A row's own number follows from
+    the bits before its position. The bitmaps are cut into slices that know the number
+    they start with, so that a row counts few bits. Only rows with copies are moved, to
+    tell these apart.
     """
     block, bit = F.floor(F.col(position) / BITMAP), F.pmod(F.col(position), F.lit(BITMAP))
     counts = df.groupBy(key, position).agg(F.count(F.lit(1)).alias("_n")).select(key, block.alias("_block"), bit.alias("_bit"), "_n")
+    # The digits of a number of copies; null stands for a single row.
+    digits = F.filter(F.sequence(F.lit(0), F.lit(62)), lambda digit: F.call_function("getbit", F.col("_n"), digit) == 1)
     counts = materialize(
-        counts.withColumn("_digit", F.explode(F.when(F.col("_n") == 1, F.array(F.lit(0))).otherwise(
-            F.filter(F.sequence(F.lit(0), F.lit(62)), lambda digit: F.call_function("getbit", F.col("_n"), digit) == 1)
-        ))).groupBy(key, "_block", "_digit").agg(
-            F.bitmap_construct_agg("_bit").alias("_bits"), F.sum(F.expr("shiftleft(1L, _digit)")).alias("_rows")
-        )
+        counts.withColumn("_digit", F.explode(F.when(F.col("_n") == 1, F.array(F.lit(None).cast("int"))).otherwise(digits)))
+        .groupBy(key, "_block", "_digit")
+        .agg(F.bitmap_construct_agg("_bit").alias("_bits"), F.sum(F.expr("shiftleft(1L, coalesce(_digit, 0))")).alias("_rows"))
     )
     offsets = block_offsets(counts.withColumnRenamed("_rows", "_n"), [key, "_block"], 0)
-    digits = counts.groupBy(key, "_block").agg(F.collect_list(F.struct("_digit", "_bits")).alias("_digits"))
-    blocks = materialize(digits.join(offsets, [key, "_block"]))
-    if blocks.count() <= SENT_BLOCKS:
-        blocks = F.broadcast(blocks)
+    bitmaps = counts.groupBy(key, "_block").agg(
+        F.coalesce(F.max(F.when(F.col("_digit").isNull(), F.col("_bits"))), F.lit(bytes(BITMAP // 8))).alias("_once"),
+        F.collect_list(F.when(F.col("_digit").isNotNull(), F.struct("_digit", "_bits"))).alias("_digits"),
+    )
+    blocks = materialize(bitmaps.join(offsets, [key, "_block"]))
 
-    whole, rest = F.floor(F.col("_bit") / 8).cast("int"), (F.col("_bit") % 8).cast("int")
-    byte = lambda d: F.conv(F.hex(F.substring(d["_bits"], whole + 1, F.lit(1))), 16, 10).cast("int")
     shifted = lambda n, by: F.call_function("shiftleft", n, by)
-    add_up = lambda ones: F.aggregate("_digits", F.lit(0).cast("long"), lambda sum, d: sum + shifted(ones(d).cast("long"), d["_digit"]))
-    here = add_up(lambda d: F.call_function("getbit", byte(d), rest))
-    before = add_up(
-        lambda d: F.bitmap_count(F.substring(d["_bits"], F.lit(1), whole)) + F.bit_count(byte(d).bitwiseAND(shifted(F.lit(1), rest) - 1))
+    add_up = lambda ones: F.aggregate("_digits", F.lit(0).cast("long"), lambda sum, d: sum + shifted(ones(d["_bits"]).cast("long"), d["_digit"]))
+    first = F.col("_slice") * (SLICE // 8)
+    earlier = lambda bits: F.bitmap_count(F.substring(bits, F.lit(1), first))
+    cut = lambda bits: F.substring(bits, first + 1, F.lit(SLICE // 8))
+    slices = blocks.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(BITMAP // SLICE - 1)))).select(
+        key,
+        (F.col("_block") * (BITMAP // SLICE) + F.col("_slice")).alias("_block"),
+        (F.col("_boff") + earlier(F.col("_once")) + add_up(earlier)).alias("_boff"),
+        cut(F.col("_once")).alias("_once"),
+        F.transform("_digits", lambda d: d.withField("_bits", cut(d["_bits"]))).alias("_digits"),
     )
-    placed = df.withColumns({"_block": block, "_bit": bit}).join(blocks, [key, "_block"]).withColumn("_n", here)
-    number = (F.col("_boff") + before).alias("_start")
-    single = placed.filter("_n = 1").select(number.alias(id_col), *df.columns)
-    copied = placed.filter("_n > 1").select(*df.columns, number, "_n").dropDuplicates([key, position])
-    return single.unionByName(expand_runs(copied, id_col))
+    if blocks.count() <= SENT_BLOCKS:
+        slices = F.broadcast(slices)
+
+    whole, rest = F.floor(F.col("_bit") / 8).cast("int"), (F.col("_bit") % 8).cast("int")
+    byte = lambda bits: F.conv(F.hex(F.substring(bits, whole + 1, F.lit(1))), 16, 10).cast("int")
+    here = lambda bits: F.call_function("getbit", byte(bits), rest)
+    before = lambda bits: F.bitmap_count(F.substring(bits, F.lit(1), whole)) + F.bit_count(byte(bits).bitwiseAND(shifted(F.lit(1), rest) - 1))
+    at = {"_block": F.floor(F.col(position) / SLICE), "_bit": F.pmod(F.col(position), F.lit(SLICE))}
+    placed = df.withColumns(at).join(slices, [key, "_block"])
+    number = F.col("_boff") + before(F.col("_once")) + add_up(before)
+    single = placed.filter(here(F.col("_once")) == 1).select(number.alias(id_col), *df.columns)
+    copied = placed.filter(here(F.col("_once")) == 0).select(*df.columns, number.alias("_start"), add_up(here).alias("_n"))
+    return single.unionByName(expand_runs(copied.dropDuplicates([key, position]), id_col))
 
 
 def hash_block(h: Column, bits: int) -> Column:

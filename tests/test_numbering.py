@@ -129,3 +129,13 @@ def test_number_in_place_matches_a_sort(spark, monkeypatch, sent_blocks):
     got = number_in_place(keyed(spark, rows).repartition(4), "file_id", "line_no", "row_id").orderBy("row_id").collect()
     in_order = sorted(rows, key=lambda r: [-1 if x is None else x for x in r])
     assert [(r.row_id, (r.file_id, r.line_no)) for r in got] == [(i, r) for i, r in enumerate(in_order) if None not in r]
+
+
+def test_single_rows_are_told_from_copies_by_one_bit(spark):
+    rows = [(1, line) for line in range(4090, 4100)] + [(1, 4095)] * 3 + [(1, 4096)]
+    numbered = number_in_place(keyed(spark, rows), "file_id", "line_no", "row_id")
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    filters = [step for step in plan.splitlines() if " Filter " in step or "BroadcastHashJoin" in step]
+    # How many copies there are is added up for copied rows only, not to sort out all rows.
+    assert any("getbit" in step for step in filters) and not any("aggregate(" in step for step in filters)
+    assert [(r.row_id, r.line_no) for r in numbered.orderBy("row_id").collect()] == [(i, line) for i, (_, line) in enumerate(sorted(rows))]
