@@ -139,3 +139,11 @@ def test_single_rows_are_told_from_copies_by_one_bit(spark):
     # How many copies there are is added up for copied rows only, not to sort out all rows.
     assert any("getbit" in step for step in filters) and not any("aggregate(" in step for step in filters)
     assert [(r.row_id, r.line_no) for r in numbered.orderBy("row_id").collect()] == [(i, line) for i, (_, line) in enumerate(sorted(rows))]
+
+
+def test_rows_are_read_again_for_copies_only_if_there_are_any(spark):
+    rows = [(1, line) for line in (0, 5, 4096)] + [(2, 3), (2, None), (None, 1)]
+    numbered = number_in_place(keyed(spark, rows), "file_id", "line_no", "row_id")
+    assert "Union" not in numbered._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in numbered.orderBy("row_id").collect()] == [(1, 1, 0), (2, 1, 5), (3, 1, 4096), (5, 2, 3)]
+    assert number_in_place(keyed(spark, []), "file_id", "line_no", "row_id").count() == 0
